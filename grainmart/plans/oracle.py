@@ -1,2 +1,30 @@
-def oracle_queries():
-    return {}
+"""Reference SQL for the queries whose result plain SQL can state.
+
+Each query's SQL is the shared head ``sql/order_facts.sql`` (staging,
+collapses and facts over the raw tables) followed by ``sql/<query>.sql``.
+It is written in the literal, line-grain form, independent of the Spark
+plans, and is used by the tests to check them with DuckDB.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+HEAD = "order_facts.sql"
+
+
+def reference_sql(name: str) -> str:
+    head = (SQL_DIR / HEAD).read_text()
+    body = (SQL_DIR / f"{name}.sql").read_text()
+    return head.rstrip() + "\n" + body
+
+
+# Reference SQL that covers only part of a query's columns (free-text notes left out).
+PARTIAL = {"business_check_counts": "business_checks", "referential_check_counts": "referential_checks"}
+
+
+def oracle_queries() -> dict[str, str]:
+    """Reference SQL per query name, for queries whose every column the SQL states."""
+    return {p.stem: reference_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))
+            if p.name != HEAD and p.stem not in PARTIAL}

@@ -1,0 +1,50 @@
+-- Reference result of cast_audit, continuing the WITH list of order_facts.sql.
+SELECT 'market_orders.order_purchase_timestamp' AS column_checked,
+  count(*) FILTER (WHERE NOT (col IS NULL OR trim(col) = '') AND (CASE WHEN regexp_full_match(trim(col), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN TRY_CAST(trim(col) AS TIMESTAMP) END) IS NULL) AS failed_casts,
+  count(*) FILTER (WHERE col IS NULL OR trim(col) = '') AS blank_source
+FROM (SELECT order_purchase_timestamp AS col FROM market_orders)
+UNION ALL
+SELECT 'market_orders.order_delivered_customer_date' AS column_checked,
+  count(*) FILTER (WHERE NOT (col IS NULL OR trim(col) = '') AND (CASE WHEN regexp_full_match(trim(col), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN TRY_CAST(trim(col) AS TIMESTAMP) END) IS NULL) AS failed_casts,
+  count(*) FILTER (WHERE col IS NULL OR trim(col) = '') AS blank_source
+FROM (SELECT order_delivered_customer_date AS col FROM market_orders)
+UNION ALL
+SELECT 'market_orders.order_estimated_delivery_date' AS column_checked,
+  count(*) FILTER (WHERE NOT (col IS NULL OR trim(col) = '') AND (CASE WHEN regexp_full_match(trim(col), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN TRY_CAST(trim(col) AS TIMESTAMP) END) IS NULL) AS failed_casts,
+  count(*) FILTER (WHERE col IS NULL OR trim(col) = '') AS blank_source
+FROM (SELECT order_estimated_delivery_date AS col FROM market_orders)
+UNION ALL
+SELECT 'market_orders.order_approved_at' AS column_checked,
+  count(*) FILTER (WHERE NOT (col IS NULL OR trim(col) = '') AND (CASE WHEN regexp_full_match(trim(col), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN TRY_CAST(trim(col) AS TIMESTAMP) END) IS NULL) AS failed_casts,
+  count(*) FILTER (WHERE col IS NULL OR trim(col) = '') AS blank_source
+FROM (SELECT order_approved_at AS col FROM market_orders)
+UNION ALL
+SELECT 'market_orders.order_delivered_carrier_date' AS column_checked,
+  count(*) FILTER (WHERE NOT (col IS NULL OR trim(col) = '') AND (CASE WHEN regexp_full_match(trim(col), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN TRY_CAST(trim(col) AS TIMESTAMP) END) IS NULL) AS failed_casts,
+  count(*) FILTER (WHERE col IS NULL OR trim(col) = '') AS blank_source
+FROM (SELECT order_delivered_carrier_date AS col FROM market_orders)
+UNION ALL
+SELECT 'order_items.price' AS column_checked,
+  count(*) FILTER (WHERE NOT (col IS NULL OR trim(col) = '') AND (CASE WHEN regexp_full_match(trim(col), '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(round(TRY_CAST(trim(col) AS DECIMAL(38,10)), 2) AS DECIMAL(12,2)) END) IS NULL) AS failed_casts,
+  count(*) FILTER (WHERE col IS NULL OR trim(col) = '') AS blank_source
+FROM (SELECT price AS col FROM order_items)
+UNION ALL
+SELECT 'order_items.freight_value' AS column_checked,
+  count(*) FILTER (WHERE NOT (col IS NULL OR trim(col) = '') AND (CASE WHEN regexp_full_match(trim(col), '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(round(TRY_CAST(trim(col) AS DECIMAL(38,10)), 2) AS DECIMAL(12,2)) END) IS NULL) AS failed_casts,
+  count(*) FILTER (WHERE col IS NULL OR trim(col) = '') AS blank_source
+FROM (SELECT freight_value AS col FROM order_items)
+UNION ALL
+SELECT 'order_payments.payment_value' AS column_checked,
+  count(*) FILTER (WHERE NOT (col IS NULL OR trim(col) = '') AND (CASE WHEN regexp_full_match(trim(col), '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(round(TRY_CAST(trim(col) AS DECIMAL(38,10)), 2) AS DECIMAL(12,2)) END) IS NULL) AS failed_casts,
+  count(*) FILTER (WHERE col IS NULL OR trim(col) = '') AS blank_source
+FROM (SELECT payment_value AS col FROM order_payments)
+UNION ALL
+SELECT 'order_reviews.review_score' AS column_checked,
+  count(*) FILTER (WHERE NOT (col IS NULL OR trim(col) = '') AND (CASE WHEN regexp_full_match(trim(col), '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(round(TRY_CAST(trim(col) AS DECIMAL(38,10)), 0) AS SMALLINT) END) IS NULL) AS failed_casts,
+  count(*) FILTER (WHERE col IS NULL OR trim(col) = '') AS blank_source
+FROM (SELECT review_score AS col FROM order_reviews)
+UNION ALL
+SELECT 'geolocation.geolocation_lat' AS column_checked,
+  count(*) FILTER (WHERE NOT (col IS NULL OR trim(col) = '') AND (CASE WHEN regexp_full_match(trim(col), '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(trim(col) AS DOUBLE) END) IS NULL) AS failed_casts,
+  count(*) FILTER (WHERE col IS NULL OR trim(col) = '') AS blank_source
+FROM (SELECT geolocation_lat AS col FROM geolocation)

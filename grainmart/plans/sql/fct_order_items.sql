@@ -1,0 +1,2 @@
+-- Reference result of fct_order_items, continuing the WITH list of order_facts.sql.
+SELECT * FROM fct_order_items

@@ -1,0 +1,2 @@
+-- Reference result of fct_orders, continuing the WITH list of order_facts.sql.
+SELECT * FROM fct_orders

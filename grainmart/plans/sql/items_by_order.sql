@@ -1,0 +1,2 @@
+-- Reference result of items_by_order, continuing the WITH list of order_facts.sql.
+SELECT * FROM items_by_order

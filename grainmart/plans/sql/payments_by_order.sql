@@ -1,0 +1,2 @@
+-- Reference result of payments_by_order, continuing the WITH list of order_facts.sql.
+SELECT * FROM payments_by_order

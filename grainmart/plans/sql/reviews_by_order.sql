@@ -1,0 +1,2 @@
+-- Reference result of reviews_by_order, continuing the WITH list of order_facts.sql.
+SELECT * FROM reviews_by_order

@@ -1,0 +1,2 @@
+-- Reference result of stg_sellers, continuing the WITH list of order_facts.sql.
+SELECT * FROM stg_sellers
