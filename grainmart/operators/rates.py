@@ -41,28 +41,30 @@ def rate_with_ci(counts: DataFrame, benchmark: DataFrame, key: str, successes: s
         round_half("benchmark", 2).alias("national_rate_pct"), decided.alias("verdict"))
 
 
-def cohort_repeat_within(events: DataFrame, person: str, ts: str, days: int = 90,
-                         z: float = Z_95) -> DataFrame:
-    """New people per first-purchase month and how many bought again within ``days``.
+def first_and_repeat(events: DataFrame, person: str, ts: str, days: int = 90) -> DataFrame:
+    """Per person: first instant, whether a later event falls within ``days`` of it, and the last instant.
 
-    A repeat is an event strictly after the person's first instant and at
-    most ``days`` later. Two aggregates and one join on the person key: the
-    first-purchase side has one row per person, and adaptive execution splits
-    the partition of a person with very many events.
+    Two aggregates and one join on the person key (NULL persons form one
+    person): the first-purchase side has one row per person, and adaptive
+    execution splits the partition of a person with very many events.
     """
-    firsts = events.groupBy(person).agg(F.min(ts).alias("_first"))
-    later = F.col(ts) > F.col("_first")
-    within = F.col(ts) <= F.col("_first") + F.expr(f"INTERVAL {int(days)} DAYS")
-    e = events.alias("e")
-    f = firsts.alias("f")
+    firsts = events.groupBy(person).agg(F.min(ts).alias("first_at"))
+    later = F.col(ts) > F.col("first_at")
+    within = F.col(ts) <= F.col("first_at") + F.expr(f"INTERVAL {int(days)} DAYS")
+    e, f = events.alias("e"), firsts.alias("f")
     joined = e.join(f, F.col(f"e.{person}").eqNullSafe(F.col(f"f.{person}")), "inner")
-    per_person = joined.groupBy(F.col(f"f.{person}").alias(person)).agg(
-        F.first("_first").alias("_first"),
-        F.max((later & within).cast("int")).alias("_repeated"))
-    cohorts = per_person.groupBy(F.trunc(F.to_date("_first"), "month").alias("cohort_month")).agg(
+    return joined.groupBy(F.col(f"f.{person}").alias(person)).agg(
+        F.first("first_at").alias("first_at"),
+        F.coalesce(F.max((later & within).cast("int")), F.lit(0)).alias("repeated"),
+        F.max(F.col(f"e.{ts}")).alias("last_at"))
+
+
+def cohorts_from_people(people: DataFrame, days: int = 90, z: float = Z_95) -> DataFrame:
+    """New people per first-purchase month, repeats within ``days``, Wilson bounds and completeness."""
+    cohorts = people.groupBy(F.trunc(F.to_date("first_at"), "month").alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("n_new_customers"),
-        F.count_if(F.col("_repeated") == 1).alias("n_repeated_within_90d"))
-    last = events.agg(F.max(ts).alias("_last"))
+        F.count_if(F.col("repeated") == 1).alias("n_repeated_within_90d"))
+    last = people.agg(F.max("last_at").alias("_last"))
     lower, upper = wilson_bounds("n_repeated_within_90d", "n_new_customers", z)
     complete_at = F.date_add(F.add_months("cohort_month", 1), int(days)).cast("timestamp_ntz")
     return attach_scalars(cohorts, last).select(
@@ -70,3 +72,13 @@ def cohort_repeat_within(events: DataFrame, person: str, ts: str, days: int = 90
         pct("n_repeated_within_90d", "n_new_customers").alias("repeat_rate_90d_pct"),
         round_half(lower, 2).alias("ci_lower_pct"), round_half(upper, 2).alias("ci_upper_pct"),
         (complete_at <= F.col("_last")).alias("is_complete"))
+
+
+def cohort_repeat_within(events: DataFrame, person: str, ts: str, days: int = 90,
+                         z: float = Z_95) -> DataFrame:
+    """New people per first-purchase month and how many bought again within ``days``.
+
+    A repeat is an event strictly after the person's first instant and at
+    most ``days`` later.
+    """
+    return cohorts_from_people(first_and_repeat(events, person, ts, days), days, z)
