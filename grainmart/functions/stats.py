@@ -50,8 +50,9 @@ def wilson_bounds(successes: Column | str, trials: Column | str, z: float = Z_95
     denom = F.lit(1.0) + z2 / n
     centre = (p + z2 / (F.lit(2.0) * n)) / denom
     half = F.lit(z) / denom * F.sqrt(p * (F.lit(1.0) - p) / n + z2 / (F.lit(4.0) * n * n))
-    lower = F.greatest(F.lit(0.0), F.lit(100.0) * (centre - half))
-    upper = F.least(F.lit(100.0), F.lit(100.0) * (centre + half))
+    # greatest/least skip NULLs, so keep the no-trials case NULL explicitly.
+    lower = F.when(n.isNotNull(), F.greatest(F.lit(0.0), F.lit(100.0) * (centre - half)))
+    upper = F.when(n.isNotNull(), F.least(F.lit(100.0), F.lit(100.0) * (centre + half)))
     return lower, upper
 
 
