@@ -12,18 +12,26 @@ the jobs that read them.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
-    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    A cluster must name it (``spark.checkpoint.dir``): every executor writes
+    there. Only a local-mode session, whose executors all share one machine,
+    may run without it; it then gets a fresh scratch folder of its own.
+    """
+    sc = spark.sparkContext
+    folder = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        raise ValueError("spark.checkpoint.dir is not set: name a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set: name a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="grainmart-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
