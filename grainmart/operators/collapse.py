@@ -70,17 +70,18 @@ def modal_value(df: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
 
 
 def exact_quantile_by_key(df: DataFrame, key: str, values: Sequence[str], q: float = 0.5,
-                          buckets: int = 64) -> DataFrame:
+                          buckets: int = 256, window_limit: int = 4096) -> DataFrame:
     """Exact interpolated quantile of each value column per key (NULLs ignored).
 
-    A rank search that never gathers a key's values in one place:
+    Works on distinct values, never on a key's raw rows:
 
     1. distinct (key, value) counts, combined map-side (repeated points collapse);
-    2. per key: the count and ``buckets - 1`` cut points from a fixed-size
-       mergeable sketch;
-    3. per (key, bucket) counts and their running sum (at most ``buckets`` rows
-       per key) locate the bucket holding each of the two middle ranks;
-    4. only the distinct values of those buckets are ranked exactly.
+    2. per key: the distinct count ``d``;
+    3. a key with at most ``window_limit`` distinct values takes Spark's exact
+       ``percentile`` weighted by the counts, whose buffer then holds at most
+       ``window_limit`` entries;
+    4. a larger (hot) key is split (``_bucketed_quantile``) so that no task
+       holds all of its values.
 
     Quantile q of n values is v[f] + (v[f+1] - v[f]) * frac with
     position (n - 1) * q = f + frac (0-based), as ``percentile`` computes it.
@@ -89,33 +90,48 @@ def exact_quantile_by_key(df: DataFrame, key: str, values: Sequence[str], q: flo
         F.struct(F.lit(v).alias("measure"), F.col(v).cast("double").alias("x")) for v in values])).alias("m")) \
         .select(key, "m.measure", "m.x").where(F.col("x").isNotNull())
     counted = long.groupBy(key, "measure", "x").agg(F.count(F.lit(1)).alias("c"))
-    probs = [i / buckets for i in range(1, buckets)]
-    stats = counted.groupBy(key, "measure").agg(
-        F.sum("c").alias("n"), F.percentile_approx("x", probs, 100 * buckets).alias("cuts"))
+    sizes = counted.groupBy(key, "measure").agg(F.count(F.lit(1)).alias("d"))
+    small = (counted.join(sizes.where(F.col("d") <= window_limit).drop("d"), [key, "measure"])
+             .groupBy(key, "measure").agg(F.percentile("x", q, F.col("c")).alias("value")))
+    hot = counted.join(sizes.where(F.col("d") > window_limit).drop("d"), [key, "measure"])
+    result = small.unionByName(_bucketed_quantile(hot, key, q, buckets))
+    # Keys whose values are all NULL have no row here; callers left-join onto their key list.
+    return result.groupBy(key).agg(*[F.max(F.when(F.col("measure") == v, F.col("value"))).alias(v) for v in values])
+
+
+def _bucketed_quantile(counted: DataFrame, key: str, q: float, buckets: int) -> DataFrame:
+    """Exact quantile per (key, measure) from distinct (x, c) rows by a rank search.
+
+    ``buckets - 1`` cut points from a fixed-size mergeable sketch split each
+    key's distinct values; per (key, bucket) counts and their running sum (at
+    most ``buckets`` rows per key) locate the bucket holding each of the two
+    middle ranks, and only the distinct values of those buckets are ranked.
+    """
+    ranks = counted.groupBy(key, "measure").agg(
+        F.sum("c").alias("n"), F.percentile_approx("x", [i / buckets for i in range(1, buckets)],
+                                                   100 * buckets).alias("cuts"))
     pos = (F.col("n") - 1) * F.lit(q)
-    stats = stats.select(key, "measure", "n", "cuts", (F.floor(pos) + 1).alias("r1"), (F.ceil(pos) + 1).alias("r2"),
+    ranks = ranks.select(key, "measure", "cuts", (F.floor(pos) + 1).alias("r1"), (F.ceil(pos) + 1).alias("r2"),
                          (pos - F.floor(pos)).alias("frac"))
-    placed = counted.join(stats, [key, "measure"]).withColumn(
-        "b", F.size(F.filter("cuts", lambda cut: cut < F.col("x"))))
-    per_bucket = placed.groupBy(key, "measure", "b").agg(
-        F.sum("c").alias("bc"), F.first("r1").alias("r1"), F.first("r2").alias("r2"))
-    running = Window.partitionBy(key, "measure").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-    per_bucket = per_bucket.withColumn("cum", F.sum("bc").over(running)).withColumn("start", F.col("cum") - F.col("bc"))
+
     def holds(rank: str, lo: str, hi: str) -> Column:
         return (F.col(lo) < F.col(rank)) & (F.col(rank) <= F.col(hi))
 
-    targets = per_bucket.where(holds("r1", "start", "cum") | holds("r2", "start", "cum")).select(key, "measure", "b", "start")
-    inside = placed.join(targets, [key, "measure", "b"])
+    placed = counted.join(ranks, [key, "measure"]).withColumn(
+        "b", F.size(F.filter("cuts", lambda cut: cut < F.col("x")))).drop("cuts")
+    per_bucket = placed.groupBy(key, "measure", "b").agg(
+        F.sum("c").alias("bc"), F.first("r1").alias("r1"), F.first("r2").alias("r2"))
+    running = Window.partitionBy(key, "measure").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    per_bucket = per_bucket.withColumn("end", F.sum("bc").over(running)).withColumn("start", F.col("end") - F.col("bc"))
+    targets = per_bucket.where(holds("r1", "start", "end") | holds("r2", "start", "end")).select(key, "measure", "b", "start")
     within = Window.partitionBy(key, "measure", "b").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    inside = inside.withColumn("cum", F.col("start") + F.sum("c").over(within)).withColumn(
-        "first", F.col("cum") - F.col("c"))
+    inside = placed.join(targets, [key, "measure", "b"]).withColumn(
+        "cum", F.col("start") + F.sum("c").over(within)).withColumn("first", F.col("cum") - F.col("c"))
     picked = inside.groupBy(key, "measure").agg(
         F.max(F.when(holds("r1", "first", "cum"), F.col("x"))).alias("v1"),
         F.max(F.when(holds("r2", "first", "cum"), F.col("x"))).alias("v2"),
         F.first("frac").alias("frac"))
-    result = picked.select(key, "measure", (F.col("v1") + (F.col("v2") - F.col("v1")) * F.col("frac")).alias("value"))
-    # Keys whose values are all NULL have no row here; callers left-join onto their key list.
-    return result.groupBy(key).agg(*[F.max(F.when(F.col("measure") == v, F.col("value"))).alias(v) for v in values])
+    return picked.select(key, "measure", (F.col("v1") + (F.col("v2") - F.col("v1")) * F.col("frac")).alias("value"))
 
 
 def exact_median_by_key(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

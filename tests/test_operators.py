@@ -9,7 +9,7 @@ from grainmart.operators.collapse import collapse_latest, dominant_value, exact_
 from grainmart.operators.reshape import pivot_top_n
 
 
-def test_exact_median_matches_brute_force(spark):
+def _median_rows():
     rng = random.Random(7)
     rows = []
     for key, size in [("hot", 3000), ("a", 1), ("b", 2), ("c", 7), ("d", 40)]:
@@ -17,8 +17,13 @@ def test_exact_median_matches_brute_force(spark):
             v = None if rng.random() < 0.05 else round(rng.uniform(-50, 50), rng.choice([0, 1, 3]))
             rows.append((key, v, rng.choice([1.0, 2.0, None])))
     rows.append(("empty", None, None))
+    return rows
+
+
+def _check_medians(spark, **options):
+    rows = _median_rows()
     df = spark.createDataFrame(rows, "k string, v double, w double")
-    got = {r.k: (r.v, r.w) for r in exact_quantile_by_key(df, "k", ["v", "w"], 0.5, buckets=8).collect()}
+    got = {r.k: (r.v, r.w) for r in exact_quantile_by_key(df, "k", ["v", "w"], 0.5, **options).collect()}
     for key in {r[0] for r in rows}:
         for idx, col in ((1, "v"), (2, "w")):
             vals = [r[idx] for r in rows if r[0] == key and r[idx] is not None]
@@ -29,10 +34,20 @@ def test_exact_median_matches_brute_force(spark):
                 assert abs(value - statistics.median(vals)) < 1e-9, (key, col)
 
 
+def test_exact_median_matches_brute_force(spark):
+    _check_medians(spark)
+
+
+def test_exact_median_splits_hot_key_into_buckets(spark):
+    # The hot key has far more distinct values than the limit, so it takes the bucketed rank search.
+    _check_medians(spark, buckets=8, window_limit=100)
+
+
 def test_exact_p90_interpolates(spark):
     df = spark.createDataFrame([("k", float(x)) for x in [1, 2, 3, 4, 10]], "k string, v double")
     # position 0.9 * 4 = 3.6 -> 4 + 0.6 * (10 - 4)
     assert abs(exact_quantile_by_key(df, "k", ["v"], 0.9).first().v - 7.6) < 1e-9
+    assert abs(exact_quantile_by_key(df, "k", ["v"], 0.9, buckets=4, window_limit=1).first().v - 7.6) < 1e-9
 
 
 def test_dominant_value_ties_and_nulls(spark):
