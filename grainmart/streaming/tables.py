@@ -42,7 +42,7 @@ def _by_order(batch: DataFrame, log: dict[str, DataFrame]) -> DataFrame:
 
 def order_fact_table(spark: SparkSession, root: str, geolocation: DataFrame,
                      customers: DataFrame | None = None) -> IncrementalTable:
-    """The order fact, upserted per touched order.
+    """The order fact, upserted per touched order and partitioned by purchase month.
 
     ``geolocation`` is the staged gazetteer; ``customers`` optionally gives
     raw customer records held as a table (streamed customer rows override them).
@@ -73,7 +73,16 @@ def order_fact_table(spark: SparkSession, root: str, geolocation: DataFrame,
                Source("order_items", SOURCES["order_items"].columns, _by_order),
                Source("order_payments", SOURCES["order_payments"].columns, _by_order),
                Source("order_reviews", SOURCES["order_reviews"].columns, _by_order)]
-    return IncrementalTable(spark, root, "order_id", "string", sources, compute)
+    return IncrementalTable(spark, root, "order_id", "string", sources, compute, partition_of=purchase_month)
+
+
+def purchase_month(fct: DataFrame) -> F.Column:
+    """Order-fact partition: purchase month as yyyymm (0 without a purchase time).
+
+    Updates (deliveries, reviews) come mostly for recent orders, so a batch
+    rewrites the few recent months it touches and carries the rest over.
+    """
+    return F.coalesce(F.date_format("purchased_at", "yyyyMM").cast("int"), F.lit(0))
 
 
 # -- latest review per order -------------------------------------------------------------

@@ -1,18 +1,27 @@
 """Keyed incremental tables: apply batches of new source rows by upsert.
 
-A batch is applied in four steps:
+A batch is applied in five steps:
 
 1. its rows are appended to a per-source log (one folder per batch),
-2. the keys it touches are derived (directly, or through rows already logged),
+2. the keys it touches are derived (directly, or through rows already logged)
+   and written once,
 3. the result rows of only those keys are recomputed from the whole log with
-   the same batch functions that build the table from scratch,
-4. a new table version is written: the previous version without the touched
-   keys, plus the recomputed rows.
-
-A commit marker is written last. A batch whose marker exists is skipped, so
-replaying a batch (after a restart, or twice by mistake) changes nothing, and
-a batch that failed half way is redone in a fresh attempt folder whose files
-nobody reads until its marker exists. Nothing is ever deleted.
+   the same batch functions that build the table from scratch, and written,
+4. the partitions to rewrite are found: those of the recomputed rows and those
+   where the previous version holds a touched key (a scan of two columns),
+5. only those partitions are rewritten: their previous rows without the
+   touched keys, plus the recomputed rows. Every other partition is carried
+   over by reference in the version's manifest (partition -> folder).
+
+A table's partition of a row is a small integer: a hash bucket of the key by
+default, or a column the caller picks for locality (the order fact uses the
+purchase month, so updates of recent orders rewrite recent months only).
+
+A commit marker holding the manifest is written last. A batch whose marker
+exists is skipped, so replaying a batch (after a restart, or twice by
+mistake) changes nothing, and a batch that failed half way is redone in a
+fresh attempt folder whose files nobody reads until its marker exists.
+Nothing is ever deleted.
 
 Structured Streaming drives the same object from ``foreachBatch``: the epoch
 id is the batch id and the stream's checkpoint remembers the source offsets.
@@ -24,7 +33,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -47,6 +56,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 BATCH_COLUMN = "_batch"
+PART_COLUMN = "_part"
+
+
+def key_bucket(key: str, buckets: int) -> Callable[[DataFrame], Column]:
+    """Partition rows by a hash bucket of their key."""
+    return lambda df: F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 def semi_join(df: DataFrame, keys: DataFrame, key: str, anti: bool = False) -> DataFrame:
@@ -76,16 +91,20 @@ class IncrementalTable:
 
     ``compute(log, keys)`` must return the table's rows for the given keys
     (a one-column DataFrame named ``key``) from the complete source log.
+    ``partition_of(rows)`` gives each row's partition, an integer computed
+    from the row's own columns (default: one of ``buckets`` key-hash buckets).
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, key_type: str, sources: list[Source],
-                 compute: Callable[[dict[str, DataFrame], DataFrame], DataFrame]):
+                 compute: Callable[[dict[str, DataFrame], DataFrame], DataFrame],
+                 partition_of: Callable[[DataFrame], Column] | None = None, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.key_type = key_type
         self.sources = {s.name: s for s in sources}
         self.compute = compute
+        self.partition_of = partition_of or key_bucket(key, buckets)
 
     # -- committed state ------------------------------------------------------
     def committed(self) -> dict[int, str]:
@@ -102,12 +121,19 @@ class IncrementalTable:
     def _log_path(self, source: str, batch: int, attempt: str) -> str:
         return f"{self.root}/log/{source}/batch={batch:012d}/attempt={attempt}"
 
-    def _table_path(self, batch: int, attempt: str) -> str:
-        return f"{self.root}/table/batch={batch:012d}/attempt={attempt}"
+    def _work_path(self, kind: str, batch: int, attempt: str) -> str:
+        return f"{self.root}/{kind}/batch={batch:012d}/attempt={attempt}"
+
+    def _commit_path(self, batch: int, attempt: str) -> str:
+        return self._work_path("commits", batch, attempt)
 
     def _empty(self, schema: str) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
+    def manifest(self, batch: int, attempt: str) -> dict[int, str]:
+        """Partition -> folder of one committed version (one row per partition)."""
+        return {r.part: r.path for r in self.spark.read.parquet(self._commit_path(batch, attempt)).collect()}
+
     def log(self, extra: dict[int, str] | None = None) -> dict[str, DataFrame]:
         """Every logged row of every source, over committed batches (plus ``extra``)."""
         batches = dict(self.committed())
@@ -122,13 +148,18 @@ class IncrementalTable:
     def _no_keys(self) -> DataFrame:
         return self._empty(f"{self.key} {self.key_type}")
 
+    def _read(self, manifest: dict[int, str]) -> DataFrame | None:
+        paths = [manifest[p] for p in sorted(manifest)]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def current(self) -> DataFrame:
-        """The latest committed version (empty, with the table's columns, before any batch)."""
+        """The latest committed version (empty, with the table's columns, before any row)."""
         batches = self.committed()
-        if not batches:
-            return self.compute(self.log(), self._no_keys())
-        b = max(batches)
-        return self.spark.read.parquet(self._table_path(b, batches[b]))
+        table = None
+        if batches:
+            b = max(batches)
+            table = self._read(self.manifest(b, batches[b]))
+        return table if table is not None else self.compute(self.log(), self._no_keys())
 
     # -- applying a batch -------------------------------------------------------
     def apply(self, batch: int, rows: dict[str, DataFrame]) -> DataFrame:
@@ -151,15 +182,37 @@ class IncrementalTable:
             touched = keys if touched is None else touched.unionByName(keys)
         if touched is None:
             touched = self._no_keys()
-        touched = touched.distinct()
+        touched_path = self._work_path("touched", batch, attempt)
+        touched.distinct().write.mode("errorifexists").parquet(touched_path)
+        touched = self.spark.read.schema(f"{self.key} {self.key_type}").parquet(touched_path)
+
+        fresh_path = self._work_path("fresh", batch, attempt)
         fresh = self.compute(log, touched)
-        if previous is None:
-            base = self.compute(log, self._no_keys())
-        else:
-            base = self.spark.read.parquet(self._table_path(previous, committed[previous]))
-        kept = semi_join(base, touched, self.key, anti=True)
-        kept.select(*fresh.columns).unionByName(fresh).write.mode("errorifexists") \
-            .parquet(self._table_path(batch, attempt))
-        self.spark.createDataFrame([(batch, attempt)], "batch bigint, attempt string") \
-            .write.mode("errorifexists").parquet(f"{self.root}/commits/batch={batch:012d}/attempt={attempt}")
+        fresh.write.mode("errorifexists").parquet(fresh_path)
+        fresh = self.spark.read.schema(fresh.schema).parquet(fresh_path)
+
+        base = {} if previous is None else self.manifest(previous, committed[previous])
+        prev = self._read(base)
+        parts_df = fresh.select(self.partition_of(fresh).alias(PART_COLUMN))
+        if prev is not None:
+            held = semi_join(prev.select(self.key, self.partition_of(prev).alias(PART_COLUMN)), touched, self.key)
+            parts_df = parts_df.unionByName(held.select(PART_COLUMN))
+        # At most one row per partition of the table.
+        parts = {r[0] for r in parts_df.distinct().collect()}
+
+        out = fresh
+        rewritten = {p: base[p] for p in parts if p in base}
+        if rewritten:
+            kept = semi_join(self._read(rewritten), touched, self.key, anti=True)
+            out = kept.select(*fresh.columns).unionByName(fresh)
+        table_path = self._work_path("table", batch, attempt)
+        # Rebalance: adaptive execution packs small partitions into few files and splits large ones.
+        (out.withColumn(PART_COLUMN, self.partition_of(out)).hint("rebalance", PART_COLUMN)
+         .write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(table_path))
+        manifest = {p: path for p, path in base.items() if p not in parts}
+        for name in list_children(self.spark, table_path):
+            if name.startswith(f"{PART_COLUMN}="):
+                manifest[int(name.split("=", 1)[1])] = f"{table_path}/{name}"
+        self.spark.createDataFrame(sorted(manifest.items()), "part int, path string").coalesce(1) \
+            .write.mode("errorifexists").parquet(self._commit_path(batch, attempt))
         return self.current()
