@@ -73,3 +73,25 @@ def test_review_stream_resumes_without_loss_or_repeats(spark):
     expected = order_plans.reviews_by_order(staging.stg_order_reviews(reviews))
     assert same_rows(table.current(), expected)
     assert {r.order_id: r.review_id for r in table.current().collect()}["o2"] == "r2b"
+
+
+def test_batch_rewrites_only_touched_partitions(spark):
+    from grainmart.streaming.upsert import IncrementalTable, Source
+
+    def compute(log, keys):
+        rows = log["events"].join(keys, "k", "left_semi")
+        return rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+
+    table = IncrementalTable(spark, tempfile.mkdtemp(prefix="grainmart-parts-"), "k", "string",
+                             [Source("events", ("k",), lambda batch, log: batch.select("k"))], compute,
+                             buckets=8)
+    events = lambda keys: spark.createDataFrame([(k,) for k in keys], "k string")
+    table.apply(0, {"events": events([f"key{i}" for i in range(40)] + ["key1"])})
+    before = table.manifest(0, table.committed()[0])
+    table.apply(1, {"events": events(["key1", "new"])})
+    after = table.manifest(1, table.committed()[1])
+    keys = events(["key1", "new"])
+    touched = {r[0] for r in keys.select(table.partition_of(keys)).collect()}
+    assert {p for p in after if after[p] != before.get(p)} == touched
+    got = {r.k: r.n for r in table.current().collect()}
+    assert got["key1"] == 3 and got["new"] == 1 and got["key7"] == 1 and len(got) == 41
