@@ -103,9 +103,9 @@ def business_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quality_report(*(_audit(spark, source_dir, n) for n in
-                                    ("cast_audit", "key_checks", "referential_checks", "business_checks"))
-                                  ).orderBy("section_order", "entry_order")
+    audits = ("cast_audit", "key_checks", "referential_checks", "business_checks")
+    built = _p(spark, source_dir).together(*[lambda n=n: _audit(spark, source_dir, n) for n in audits])
+    return quality.quality_report(*built).orderBy("section_order", "entry_order")
 
 
 def _any_table(p: Pipeline, name: str) -> DataFrame:

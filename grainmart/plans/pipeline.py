@@ -9,6 +9,8 @@ than recomputing the joins, and each job's lineage starts at a written table.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +45,8 @@ class Pipeline:
         self.store = store or TableStore(spark)
         self.built: dict[str, DataFrame] = {}
         self.order: list[tuple[str, str]] = []
-        self._lock = threading.RLock()
+        self._lock = threading.Lock()
+        self._table_locks: dict[str, threading.RLock] = {}
 
     # -- raw -------------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -62,13 +65,27 @@ class Pipeline:
 
     # -- generic materialisation ------------------------------------------
     def table(self, layer: str, name: str, build) -> DataFrame:
+        """Build and write a table once; concurrent callers of the same name wait for it."""
         with self._lock:
+            lock = self._table_locks.setdefault(name, threading.RLock())
+        with lock:
             if name not in self.built:
                 bucket = "order_id" if name in ORDER_GRAIN else None
-                self.built[name] = self.store.write(layer, name, build(), bucket_by=bucket)
-                self.order.append((layer, name))
+                written = self.store.write(layer, name, build(), bucket_by=bucket)
+                with self._lock:
+                    self.built[name] = written
+                    self.order.append((layer, name))
             return self.built[name]
 
+    def together(self, *builds: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Build independent tables at the same time, as concurrent Spark jobs.
+
+        Small stages leave most executor slots idle; submitting independent
+        writes together keeps the cluster busy. Results come back in order.
+        """
+        with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+            return [f.result() for f in [pool.submit(b) for b in builds]]
+
     def stg(self, name: str) -> DataFrame:
         source, fn = STAGING[name]
         return self.table("stg", name, lambda: fn(self.raw(source)))
@@ -87,14 +104,14 @@ class Pipeline:
                           lambda: order_plans.reviews_by_order(self.stg("stg_order_reviews")))
 
     def fct_orders(self) -> DataFrame:
-        return self.table("mart", "fct_orders", lambda: order_plans.fct_orders(
-            self.stg("stg_orders"), self.stg("stg_customers"), self.items_by_order(),
-            self.payments_by_order(), self.reviews_by_order(), self.stg("stg_geolocation")))
+        return self.table("mart", "fct_orders", lambda: order_plans.fct_orders(*self.together(
+            lambda: self.stg("stg_orders"), lambda: self.stg("stg_customers"), self.items_by_order,
+            self.payments_by_order, self.reviews_by_order, lambda: self.stg("stg_geolocation"))))
 
     def fct_order_items(self) -> DataFrame:
-        return self.table("mart", "fct_order_items", lambda: order_plans.fct_order_items(
-            self.stg("stg_order_items"), self.fct_orders(), self.stg("stg_products"),
-            self.stg("stg_category_translation"), self.stg("stg_sellers")))
+        return self.table("mart", "fct_order_items", lambda: order_plans.fct_order_items(*self.together(
+            lambda: self.stg("stg_order_items"), self.fct_orders, lambda: self.stg("stg_products"),
+            lambda: self.stg("stg_category_translation"), lambda: self.stg("stg_sellers"))))
 
 
 _PIPELINES: dict[tuple[str, str, str], Pipeline] = {}

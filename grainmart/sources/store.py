@@ -13,6 +13,7 @@ the jobs that read them.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,15 +50,17 @@ class TableStore:
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.database = f"grainmart_{self.run_id}"
         self._created_db = False
+        self._db_lock = threading.Lock()
         self.tables: dict[str, tuple[str, str, str | None]] = {}
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     def _ensure_db(self) -> None:
-        if not self._created_db:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/catalog'")
-            self._created_db = True
+        with self._db_lock:
+            if not self._created_db:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/catalog'")
+                self._created_db = True
 
     def write(self, layer: str, name: str, df: DataFrame, bucket_by: str | None = None,
               cluster: bool = True) -> DataFrame:
