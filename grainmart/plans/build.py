@@ -62,35 +62,45 @@ def kpi_builders(p: Pipeline) -> list[tuple[str, Callable[[], DataFrame]]]:
 
 
 def layered_build(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Rebuild every layer into a fresh run folder; one row per written table with its row count."""
+    """Rebuild every layer into a fresh run folder; one row per written table with its row count.
+
+    Layers run strictly in order, each reading only tables written by earlier
+    layers; the tables of one layer are independent and are built together.
+    The first failing step (in report order) stops the build and is named.
+    """
     p = Pipeline(spark, source_dir, fmt)
     report: list[tuple[str, str, DataFrame]] = []
 
-    def step(layer: str, name: str, run: Callable[[], DataFrame]) -> None:
-        try:
-            report.append((layer, name, run()))
-        except Exception as exc:
-            raise BuildStepError(name, exc) from exc
+    def layer(steps: list[tuple[str, str, Callable[[], DataFrame]]]) -> None:
+        def attempt(run: Callable[[], DataFrame]):
+            try:
+                return run(), None
+            except Exception as exc:
+                return None, exc
+
+        results = p.together(*[lambda r=run: attempt(r) for _, _, run in steps])
+        for (layer_name, name, _), (table, exc) in zip(steps, results):
+            if exc is not None:
+                raise BuildStepError(name, exc) from exc
+            report.append((layer_name, name, table))
 
     p.check_sources()
-    for name in SOURCES:
-        step("raw", name, lambda n=name: p.ingest_source(n))
-    for name in STAGING:
-        step("stg", name, lambda n=name: p.stg(n))
+    layer([("raw", name, lambda n=name: p.ingest_source(n)) for name in SOURCES])
+    layer([("stg", name, lambda n=name: p.stg(n)) for name in STAGING])
     audits = [
         ("cast_audit", lambda: quality.cast_audit(p.raw)),
         ("key_checks", lambda: quality.key_checks(p.stg)),
         ("referential_checks", lambda: quality.referential_checks(p.stg)),
         ("business_checks", lambda: quality.business_checks(p.stg)),
     ]
-    for name, build in audits:
-        step("qa", name, lambda n=name, b=build: p.table("qa", n, b))
-    for name in ("items_by_order", "payments_by_order", "reviews_by_order", "fct_orders", "fct_order_items"):
-        step("int" if name.endswith("_by_order") else "mart", name, getattr(p, name))
-    for name, build in kpi_builders(p):
-        step("kpi", name, lambda n=name, b=build: p.table("kpi", n, b))
+    layer([("qa", name, lambda n=name, b=build: p.table("qa", n, b)) for name, build in audits])
+    layer([("int", name, getattr(p, name)) for name in ("items_by_order", "payments_by_order", "reviews_by_order")])
+    layer([("mart", "fct_orders", p.fct_orders)])
+    layer([("mart", "fct_order_items", p.fct_order_items)])
+    layer([("kpi", name, lambda n=name, b=build: p.table("kpi", n, b)) for name, build in kpi_builders(p)])
     parts = [t.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "n_rows") for layer, name, t in report]
+        F.lit(layer_name).alias("layer"), F.lit(name).alias("table_name"), "n_rows")
+        for layer_name, name, t in report]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

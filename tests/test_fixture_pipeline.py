@@ -206,3 +206,15 @@ def test_export_manifest(spark):
     assert len(manifest) == 18
     assert manifest["kpi_sales_monthly"].reconciled_on == "items_value"
     assert manifest["delay_distribution"].reconciled_on == "row count"
+
+
+def test_layered_build_reports_layers_in_order(spark, folder):
+    rows = jobs.layered_build(spark, folder).collect()
+    layers = [r.layer for r in rows]
+    order = ["raw", "stg", "qa", "int", "mart", "kpi"]
+    assert [l for i, l in enumerate(layers) if i == 0 or layers[i - 1] != l] == order
+    counts = {r.table_name: r.n_rows for r in rows}
+    assert counts["market_orders"] == len(ROWS["market_orders"])
+    assert counts["fct_orders"] == counts["stg_orders"] == len(ROWS["market_orders"])
+    assert counts["fct_order_items"] <= counts["stg_order_items"]
+    assert counts["kpi_definitions"] == 10
