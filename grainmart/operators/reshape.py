@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,18 +12,20 @@ def pivot_top_n(df: DataFrame, row: str, col: str, value: str, n: int = 2, other
 
     Every other ``col`` value is folded into ``other`` (absent when there are
     at most n values). Each ``row`` gets one output row per series, 0 when the
-    series has nothing in that row. The ranking runs on the per-series totals
-    (one row per distinct ``col``); only the n + 1 series names reach the
-    driver, to lay out the grid.
+    series has nothing in that row. The ranking is a distributed top-k over
+    the per-series totals (ties by name); only the n + 1 leading names reach
+    the driver, to lay out the grid and label the series.
     """
     totals = df.groupBy(col).agg(F.sum(value).alias("_total"))
-    ranked = totals.withColumn(
-        "_rank", F.row_number().over(Window.orderBy(F.col("_total").desc_nulls_last(), F.col(col).asc_nulls_last())))
-    mapping = ranked.select(col, F.when(F.col("_rank") <= n, F.col(col)).otherwise(F.lit(other)).alias(series))
-    top = [r[0] for r in ranked.where(F.col("_rank") <= n + 1).orderBy("_rank").select(col).collect()]
-    names = top[:n] + ([other] if len(top) > n else [])
-    sums = (df.join(F.broadcast(mapping), col, "inner")
-            .groupBy(row, series).agg(F.sum(value).alias("_v")))
+    top = [r[0] for r in totals.orderBy(F.col("_total").desc_nulls_last(), F.col(col).asc_nulls_last())
+           .limit(n + 1).select(col).collect()]
+    kept = top[:n]
+    names = kept + ([other] if len(top) > n else [])
+    is_kept = F.col(col).isin(*[k for k in kept if k is not None])
+    if None in kept:
+        is_kept = is_kept | F.col(col).isNull()
+    label = F.when(is_kept, F.col(col)).otherwise(F.lit(other))
+    sums = df.groupBy(row, label.alias(series)).agg(F.sum(value).alias("_v"))
     grid = df.select(row).distinct().select(row, F.explode(F.array(*[F.lit(s) for s in names])).alias(series))
     return (grid.join(sums, [row, series], "left")
             .select(row, series, F.coalesce(F.col("_v"), F.lit(0)).cast("bigint").alias(value)))
