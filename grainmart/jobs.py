@@ -116,7 +116,9 @@ def _any_table(p: Pipeline, name: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _p(spark, source_dir)
-    return quality.column_profile(lambda n: _any_table(p, n))
+    names = [name for name, _, _ in quality.TABLE_SPECS]
+    tables = dict(zip(names, p.together(*[lambda n=n: _any_table(p, n) for n in names])))
+    return quality.column_profile(tables.__getitem__)
 
 
 def grain_check(spark: SparkSession, source_dir: str) -> DataFrame:

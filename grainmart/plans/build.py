@@ -27,10 +27,8 @@ class BuildStepError(RuntimeError):
 def ingest(pipeline: Pipeline) -> DataFrame:
     """Write the nine raw sources as text tables; manifest of rows and columns per source."""
     pipeline.check_sources()
-    rows = []
-    for name in SOURCES:
-        table = pipeline.ingest_source(name)
-        rows.append((name, table))
+    names = list(SOURCES)
+    rows = list(zip(names, pipeline.together(*[lambda n=n: pipeline.ingest_source(n) for n in names])))
     parts = [t.agg(F.count(F.lit(1)).alias("n_rows")).select(
         F.lit(name).alias("source_table"), "n_rows", F.lit(len(t.columns)).alias("n_columns"))
         for name, t in rows]

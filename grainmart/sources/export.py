@@ -7,6 +7,7 @@ by the sum of a check column within a tolerance, or by row count.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,23 +58,30 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).option("header", True).csv(path)
 
 
+def _export_one(spark: SparkSession, path: str, df: DataFrame, column: str | None) -> tuple[Reconciliation, int]:
+    write_csv(df, path)
+    back = read_back(spark, path, df)
+    result = reconcile(df, back, column)
+    n_rows = int(result.written_value) if column is None else back.count()
+    return result, n_rows
+
+
 def export_and_reconcile(spark: SparkSession, folder: str,
                          exports: list[tuple[str, DataFrame, str | None]]) -> DataFrame:
     """Write each (name, result, check column) under ``folder``, read it back and reconcile.
 
-    Fails on the first mismatch, naming the file. Returns the manifest,
-    which is also written beside the exports.
+    The exports are independent, so they run as concurrent Spark jobs. Fails
+    on the first mismatch in export order, naming the file. Returns the
+    manifest, which is also written beside the exports.
     """
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(exports)))) as pool:
+        futures = [pool.submit(_export_one, spark, f"{folder}/{name}", df, column) for name, df, column in exports]
+        outcomes = [f.result() for f in futures]
     rows = []
-    for name, df, column in exports:
-        path = f"{folder}/{name}"
-        write_csv(df, path)
-        back = read_back(spark, path, df)
-        result = reconcile(df, back, column)
+    for (name, df, _), (result, n_rows) in zip(exports, outcomes):
         if not result.matches:
             raise ReconciliationError(
                 f"{name}: {result.check} source={result.source_value} written={result.written_value}")
-        n_rows = int(result.written_value) if column is None else back.count()
         rows.append((name, name, n_rows, len(df.columns), result.check))
     manifest = spark.createDataFrame(
         rows, "file_name string, source string, n_rows bigint, n_columns int, reconciled_on string")
