@@ -85,3 +85,16 @@ def test_pivot_top_n_folds_the_rest(spark):
     got = {(r.m, r.series): r.n for r in pivot_top_n(df, "m", "t", "n", 2, "other").collect()}
     assert got == {("m1", "card"): 5, ("m1", "debit"): 0, ("m1", "other"): 4,
                    ("m2", "card"): 2, ("m2", "debit"): 4, ("m2", "other"): 1}
+
+
+def test_pivot_top_n_ties_and_null_series(spark):
+    # card and debit tie on total 6: the tie goes to the name first in order; a NULL type folds into "other".
+    rows = [("m1", "card", 6), ("m1", None, 9), ("m2", "debit", 6), ("m2", "slip", 1), ("m3", "voucher", 2)]
+    df = spark.createDataFrame(rows, "m string, t string, n long")
+    got = {(r.m, r.series): r.n for r in pivot_top_n(df.where("t IS NOT NULL"), "m", "t", "n", 1, "other").collect()}
+    assert got == {("m1", "card"): 6, ("m1", "other"): 0, ("m2", "card"): 0, ("m2", "other"): 7,
+                   ("m3", "card"): 0, ("m3", "other"): 2}
+    with_null = {(r.m, r.series): r.n for r in pivot_top_n(df, "m", "t", "n", 2, "other").collect()}
+    assert with_null == {("m1", "card"): 6, ("m1", "debit"): 0, ("m1", "other"): 9,
+                         ("m2", "card"): 0, ("m2", "debit"): 6, ("m2", "other"): 1,
+                         ("m3", "card"): 0, ("m3", "debit"): 0, ("m3", "other"): 2}
