@@ -34,7 +34,7 @@ def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
 
 def encoded(texts: pa.Array) -> list[bytes]:
     """The texts as UTF-8, nulls as empty texts."""
-    return pc.fill_null(texts, "").cast(pa.large_binary()).to_pylist()
+    return pc.fill_null(texts.cast(pa.large_binary()), b"").to_pylist()
 
 
 @dataclass

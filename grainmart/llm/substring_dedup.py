@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainmart.llm.arrow_text import Words, mixed, pieces, strings, windows
+from grainmart.llm.arrow_text import Words, encoded, mixed, pieces, strings, windows
 
 FLUSH_WINDOWS = 4 << 20
 WINDOWS_PER_BUCKET = 4 << 20
@@ -63,29 +63,46 @@ def by_document(hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
                                       ["id", "hashes"])
 
 
+def ranges(hashes: np.ndarray, n: int) -> list[slice]:
+    """The slices of sorted hashes that fall into n equal ranges of 64-bit numbers."""
+    limits = (np.arange(1, n, dtype=object) * (1 << 64) // n).astype(np.uint64)
+    cuts = [0, *np.searchsorted(hashes, limits).tolist(), len(hashes)]
+    return [slice(x, y) for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+def rows_of(buckets: list[int], hashes: list[bytes], ids: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64()), pa.array(hashes, pa.binary()), pa.array(ids, pa.binary())],
+                                      ["bucket", "hashes", "ids"])
+
+
+def repeats_by_part(hashes: np.ndarray, ids: np.ndarray, parts: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Pairs of hash and id, packed by a part number that depends on the id alone."""
+    if not len(ids):
+        return
+    part = (mixed(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    numbers, starts = np.unique(part[order], return_index=True)
+    for number, rows in zip(numbers.tolist(), np.split(order, starts[1:]), strict=True):
+        yield number, packed(hashes[rows].view(np.int64)), packed(ids[rows])
+
+
 def repeated_windows(docs: DataFrame, size: int, id: str, text: str) -> DataFrame:
-    """Rows ``id, hashes``: windows of a document that also stand in a document with a smaller id.
+    """Rows ``id, hashes``: the windows of a document that also stand in a document with a smaller id.
 
-    A document can have several rows. Rows without an id or a text take no part.
+    Rows without an id or a text take no part.
     """
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text")).dropna()
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
                   total // BYTES_PER_WORD // WINDOWS_PER_BUCKET)
+    packed_rows = "bucket long, hashes binary, ids binary"
 
     def flush(hashes: list[np.ndarray], ids: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         own, owner, later, later_ids = split_owners(np.concatenate(hashes), np.concatenate(ids))
-        # Buckets are ranges of the hash, so that each is one slice of the sorted hashes.
-        cuts = np.searchsorted(own, (np.arange(1, buckets, dtype=object) * (1 << 64) // buckets).astype(np.uint64))
-        parts = [(b, packed(h.view(np.int64)), packed(i)) for b, (h, i)
-                 in enumerate(zip(np.split(own, cuts), np.split(owner, cuts), strict=True)) if len(h)]
-        repeats = by_document(later, later_ids)
-        parts += [(FOUND - i % buckets, h, packed(np.array([i])))
-                  for i, h in zip(repeats["id"].to_pylist(), repeats["hashes"].to_pylist(), strict=True)]
-        for start in range(0, len(parts), 1000):
-            bucket, h, i = zip(*parts[start:start + 1000], strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(bucket, pa.int64()), pa.array(h, pa.binary()), pa.array(i, pa.binary())],
-                                             ["bucket", "hashes", "ids"])
+        out = [(b, packed(own[x].view(np.int64)), packed(owner[x])) for b, x in enumerate(ranges(own, buckets)) if x.stop > x.start]
+        out += [(FOUND - part, h, i) for part, h, i in repeats_by_part(later, later_ids, buckets)]
+        for start in range(0, len(out), 1000):
+            yield rows_of(*map(list, zip(*out[start:start + 1000], strict=True)))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, ids, held = [], [], 0
@@ -109,14 +126,21 @@ def repeated_windows(docs: DataFrame, size: int, id: str, text: str) -> DataFram
         for batch in batches:
             for b, h, i in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if b <= FOUND:
-                    yield pa.RecordBatch.from_pydict({"id": pa.array(unpacked(i), pa.int64()), "hashes": pa.array([h], pa.binary())})
+                    yield rows_of([FOUND - b], [h], [i])
                 else:
                     hashes.append(unpacked(h).view(np.uint64))
                     ids.append(unpacked(i))
-        yield by_document(*split_owners(np.concatenate(hashes), np.concatenate(ids))[2:])
+        later = split_owners(np.concatenate(hashes), np.concatenate(ids))[2:]
+        for part, h, i in repeats_by_part(*later, buckets):
+            yield rows_of([part], [h], [i])
+
+    def per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(batch["hashes"].to_pylist(), batch["ids"].to_pylist(), strict=True)]
+        yield by_document(np.concatenate([unpacked(h).view(np.uint64) for h, _ in rows]),
+                          np.concatenate([unpacked(i) for _, i in rows]))
 
-    return (rows.mapInArrow(hashed, "bucket long, hashes binary, ids binary")
-            .groupBy("bucket").applyInArrow(later_copies, "id long, hashes binary"))
+    return (rows.mapInArrow(hashed, packed_rows).groupBy("bucket").applyInArrow(later_copies, packed_rows)
+            .groupBy("bucket").applyInArrow(per_document, "id long, hashes binary"))
 
 
 def without_windows(text: Column, hashes: Column, size: int) -> Column:
@@ -127,13 +151,13 @@ def without_windows(text: Column, hashes: Column, size: int) -> Column:
     """
     kind = "n_words long, n_removed long, removed array<struct<start:long,end:long>>, text string"
 
-    def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, dropped: pa.Array) -> pa.Array:
         words = Words.of(texts)
         covered = np.zeros(len(words) + 1, np.int64)
-        flat = lists.flatten()
-        if len(flat):
-            drop = np.frombuffer(b"".join(flat.to_pylist()), np.uint64)
-            n = np.frombuffer(b"".join(len(b"".join(x or [])).to_bytes(8, "little") for x in lists.to_pylist()), np.int64) // 8
+        lists = encoded(dropped)
+        drop = np.frombuffer(b"".join(lists), np.uint64)
+        if len(drop):
+            n = [len(x) // 8 for x in lists]
             at, h = windows(words, size)
             # With the number of its text mixed in, a hash matches only those listed for this text.
             hit = at[np.isin(h ^ mixed(words.text_of[at].astype(np.uint64)), drop ^ mixed(np.repeat(np.arange(len(n)), n).astype(np.uint64)))]
@@ -160,12 +184,12 @@ def without_windows(text: Column, hashes: Column, size: int) -> Column:
 
     @F.arrow_udf(kind)
     def clean(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, lists in batches:
+        for texts, dropped in batches:
             done, start = [], 0
             for piece in pieces(texts):
-                done.append(cut(piece, lists.slice(start, len(piece))))
+                done.append(cut(piece, dropped.slice(start, len(piece))))
                 start += len(piece)
-            yield pa.concat_arrays(done) if done else cut(texts, lists)
+            yield pa.concat_arrays(done or [cut(texts, dropped)])
 
     return clean(text, hashes)
 
@@ -178,8 +202,7 @@ def remove_repeats(docs: DataFrame, size: int = 13, id: str = "doc_id", text: st
     document: they keep what only they share. A null or empty text has no
     words; a row without an id stays as it is and takes nothing from others.
     """
-    repeats = (repeated_windows(docs, size, id, text).groupBy("id").agg(F.collect_list("hashes").alias("hashes"))
-               .select(F.col("id").alias("_repeats_of"), F.col("hashes").alias("_hashes")))
+    repeats = repeated_windows(docs, size, id, text).toDF("_repeats_of", "_hashes")
     return (docs.join(repeats, docs[id].cast("long") == repeats["_repeats_of"], "left")
             .withColumn("cleaned", without_windows(F.col(text).cast("string"), F.col("_hashes"), size))
             .drop("_repeats_of", "_hashes"))
