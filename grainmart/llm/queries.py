@@ -8,7 +8,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainmart.llm import decontamination, language_id, simhash, substring_dedup
+from grainmart.llm import (
+    decontamination,
+    html_text,
+    language_id,
+    line_dedup,
+    line_quality,
+    mixing,
+    simhash,
+    substring_dedup,
+    url_filter,
+)
+from grainmart.llm.url_filter import Rule
+
+URL_RULES = [
+    Rule("org", "/", "allow"),
+    Rule("example.org", "/es/", "block"),
+    Rule("example.org", "/en/1", "block"),
+    Rule("com", "/fr/", "allow"),
+    Rule("com", "/de/", "block"),
+]
+#: Exponents that the shares of sources, languages and topics are raised to: large ones shrink, small ones grow.
+MIXTURE = {"source": 0.7, "lang": 0.7, "topic": 0.9}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +67,38 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(table(spark, folder, "documents"), shingle=3, radius=3)
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL of every page is allowed: by the longest rule that fits, else by its vocabulary."""
+    host, path = url_filter.host_and_path(F.col("url"))
+    pages = table(spark, folder, "pages").select("page_id", host.alias("host"), path.alias("path"), url_filter.terms(F.col("url")).alias("terms"))
+    by_rule = url_filter.longest_rule(F.col("host"), F.col("path"), URL_RULES)
+    by_terms = F.when(url_filter.weight(F.col("terms")) >= 1, "block").otherwise("allow")
+    return (pages.withColumn("by_rule", by_rule)
+            .select("page_id", "host", "path", "by_rule.rule", F.coalesce("by_rule.verdict", by_terms).alias("verdict"), "terms"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page; the costs of tags are learned from the pages that mark their article."""
+    pages = table(spark, folder, "pages")
+    text = html_text.extract(F.col("html"), html_text.learn_costs(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality figures and verdict of every document, its text cleaned line by line first."""
+    return line_quality.quality(table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the three-line passages that stand earlier in the corpus."""
+    return line_dedup.remove_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its chance to be sampled, which evens out sources, languages and topics."""
+    found = mixing.tokens_and_topic(F.col("text"))
+    docs = table(spark, folder, "documents").select("doc_id", "source", "lang", found.alias("found"))
+    return mixing.mix(docs.select("doc_id", "source", "lang", "found.*").checkpoint(), MIXTURE)

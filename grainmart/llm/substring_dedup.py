@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from grainmart.llm.arrow_text import Words, encoded, mixed, pieces, strings, windows
 
-FLUSH_WINDOWS = 4 << 20
+FLUSH_WINDOWS = 2 << 20
 WINDOWS_PER_BUCKET = 4 << 20
 BYTES_PER_WORD = 5
 FOUND = -1  # bucket of repeats that a batch has found within itself
