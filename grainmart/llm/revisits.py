@@ -56,15 +56,20 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     links = found.select(F.col("record_id").alias("_revisit"), F.col("source.record_id").alias("_source"), valid.alias("_valid"))
     stored = rows.where("status = 200").select(F.col("record_id").alias("_stored"), F.col("headers").alias("_headers"),
                                                F.col("body").alias("_body"))
-    resolution = (F.when(F.col("status") == 200, "full").when(F.col("_revisit").isNull(), "not resolvable")
-                  .when(F.col("_source").isNull(), "no earlier response").when(~F.col("_valid"), "other validators")
-                  .otherwise("resolved"))
+    done = F.col("_stored").isNotNull()
+    resolution = (F.when(F.col("_revisit").isNull(), "not resolvable").when(F.col("_source").isNull(), "no earlier response")
+                  .when(~F.col("_valid"), "other validators").otherwise("resolved"))
     updates = F.map_filter("headers", lambda name, _: name.isin(*PERMITTED_HEADERS))
     merged = F.map_concat(F.map_filter("_headers", lambda name, _: ~F.map_contains_key(updates, name)), updates)
-    done = F.col("_stored").isNotNull()
-    return (rows.join(links, rows["record_id"] == links["_revisit"], "left")
-            .join(stored, (F.col("_source") == F.col("_stored")) & F.col("_valid"), "left")
-            .withColumns({"resolution": resolution, "resolved_from": F.col("_stored"),
-                          "headers": F.when(done, merged).otherwise(F.col("headers")),
-                          "body": F.when(done, F.col("_body")).otherwise(F.col("body"))})
-            .drop("_revisit", "_source", "_valid", "_stored", "_headers", "_body"))
+    is_revisit = F.coalesce(F.col("status") == NOT_MODIFIED, F.lit(False))
+    # Only revisits are joined; captures that have their own body never travel for themselves.
+    revisits = (rows.where(is_revisit).join(links, F.col("record_id") == F.col("_revisit"), "left")
+                .join(stored, (F.col("_source") == F.col("_stored")) & F.col("_valid"), "left")
+                .withColumns({"resolution": resolution, "resolved_from": F.col("_stored"),
+                              "headers": F.when(done, merged).otherwise(F.col("headers")),
+                              "body": F.when(done, F.col("_body")).otherwise(F.col("body"))})
+                .drop("_revisit", "_source", "_valid", "_stored", "_headers", "_body"))
+    others = rows.where(~is_revisit).withColumns({
+        "resolution": F.when(F.col("status") == 200, "full").otherwise("not resolvable"),
+        "resolved_from": F.lit(None).cast(dict(captures.dtypes)["record_id"])})
+    return others.unionByName(revisits)
