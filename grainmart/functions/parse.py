@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # A time text is 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DD'; anything else is NULL.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # A plain decimal number: optional '-', digits, optional '.' and digits.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-
-# Wide enough to hold any plain number that could still fit the target type.
-_WIDE_DECIMAL = DecimalType(38, 10)
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,19 +32,20 @@ def parse_time(c: Column | str) -> Column:
     return F.when(t.rlike(TIME_PATTERN), t.try_cast("timestamp_ntz"))
 
 
-def _number(c: Column | str) -> Column:
+def _number(c: Column | str, precision: int, scale: int) -> Column:
+    """Plain number text as a decimal, rounded once, half away from zero."""
     t = strip_spaces(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(_WIDE_DECIMAL))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(DecimalType(precision, scale)))
 
 
 def parse_int(c: Column | str, type_name: str = "int") -> Column:
     """Integer text, or decimal text rounded half away from zero ('3.7' -> 4)."""
-    return F.round(_number(c), 0).try_cast(type_name)
+    return _number(c, 38, 0).try_cast(type_name)
 
 
 def parse_money(c: Column | str, precision: int = 12, scale: int = 2) -> Column:
     """Plain decimal text to exact money, rounded half away from zero to cents."""
-    return F.round(_number(c), scale).try_cast(DecimalType(precision, scale))
+    return _number(c, precision, scale)
 
 
 def parse_double(c: Column | str) -> Column:

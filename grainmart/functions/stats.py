@@ -41,6 +41,11 @@ def round_half(c: Column | str, digits: int) -> Column:
     return F.round(as_double(c), digits)
 
 
+def money_sum(c: Column | str, precision: int = 22) -> Column:
+    """Sum of money; a sum of sums keeps the same type."""
+    return F.sum(c).cast(f"decimal({precision},2)")
+
+
 def wilson_bounds(successes: Column | str, trials: Column | str, z: float = Z_95) -> tuple[Column, Column]:
     """Wilson score interval in percent, clamped to [0, 100]; NULL for 0 trials."""
     k = as_double(successes)

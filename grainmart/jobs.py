@@ -1,16 +1,18 @@
 """Runnable jobs: each takes a Spark session and the folder holding the raw sources.
 
-Jobs share one ``Pipeline`` per (application, folder), so the staged tables
-and the facts are built and written once per session and every later job
-reads the written tables.
+Jobs share one ``Pipeline`` per (application, folder): staged tables and facts
+are built and written once, and every later job reads the written tables. When
+a source file has changed, they are built again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainmart.plans import build, kpis, quality, reports, staging
+from grainmart.plans import build, delivery, kpis, people, quality, reports, staging
 from grainmart.plans.pipeline import Pipeline, pipeline_for
 from grainmart.sources.export import export_and_reconcile, read_back, reconcile, reconciliation_frame, write_csv
 
@@ -22,13 +24,22 @@ def _p(spark: SparkSession, source_dir: str) -> Pipeline:
 # -- ingest and build ------------------------------------------------------------
 
 def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build.ingest(_p(spark, source_dir))
+    return build.ingest(pipeline_for(spark, source_dir, fresh=True))
 
 
 def layered_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.layered_build(spark, source_dir)
 
 
+def selective_layer_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged and order-grain tables built again, all others left alone."""
+    return build.rebuild_layers(spark, source_dir, ("stg", "int"))
+
+
+def rebuild_reproducibility(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build.rebuild_reproducibility(spark, source_dir)
+
+
 # -- staging -----------------------------------------------------------------------
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,13 +88,7 @@ def stg_geolocation_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _audit(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     p = _p(spark, source_dir)
-    builders = {
-        "cast_audit": lambda: quality.cast_audit(p.raw),
-        "key_checks": lambda: quality.key_checks(p.stg),
-        "referential_checks": lambda: quality.referential_checks(p.stg),
-        "business_checks": lambda: quality.business_checks(p.stg),
-    }
-    return p.table("qa", name, builders[name])
+    return p.table("qa", name, dict(build.audit_builders(p))[name])
 
 
 def cast_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,14 +169,16 @@ def partition_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 def schema_contract_check(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _p(spark, source_dir)
     results = [(name, make()) for name, make in build.kpi_builders(p) if name != "kpi_definitions"]
-    order = ["kpi_sales_monthly", "kpi_delay_by_category", "kpi_delay_by_state", "kpi_reviews_by_punctuality",
-             "kpi_reviews_by_delay_bucket", "kpi_review_coverage", "kpi_category_priority", "kpi_state_priority",
-             "kpi_state_late_rate_ci", "kpi_category_late_rate_ci", "kpi_customer_orders",
-             "kpi_cohort_retention_90d"]
-    results.sort(key=lambda r: order.index(r[0]))
     return quality.schema_contract_check(spark, results, kpis.kpi_definitions(spark))
 
 
+def lost_line_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _p(spark, source_dir)
+    return quality.lost_line_check({
+        "order_items": (p.stg("stg_order_items"), "item_price"), "campaign_items": (p.campaign_items(), "item_price"),
+        "order_payments": (p.stg("stg_order_payments"), "payment_value")}, p.fct_orders(), p.fct_order_items())
+
+
 # -- order grain and facts -----------------------------------------------------------
 
 def items_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -283,22 +290,18 @@ EXPORT_CHECKS = {
     "kpi_sales_monthly": "items_value", "kpi_delay_by_state": "n_orders", "kpi_delay_by_category": "n_orders",
     "kpi_customer_orders": "n_customers", "kpi_cohort_retention_90d": "n_new_customers",
 }
-EXTRA_EXPORTS = ["delay_distribution", "late_rate_monthly", "payment_mix_monthly", "delay_by_seller_state",
-                 "late_rate_state_monthly"]
 
 
 def export_reconciled_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _p(spark, source_dir)
-    results = [(n, make()) for n, make in build.kpi_builders(p)]
-    results += [(n, globals()[n](spark, source_dir)) for n in EXTRA_EXPORTS]
-    folder = p.store.path("exports", f"export-{len(p.store.tables)}-{id(results)}")
-    return export_and_reconcile(spark, folder, [(n, df, EXPORT_CHECKS.get(n)) for n, df in results])
+    results = [(name, make(), EXPORT_CHECKS.get(name)) for name, make in build.exported_results(p)]
+    return export_and_reconcile(spark, p.store.path("exports", uuid.uuid4().hex), results)
 
 
 def reconcile_export(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _p(spark, source_dir)
     source = kpi_sales_monthly(spark, source_dir)
-    path = p.store.path("exports", f"reconcile-kpi_sales_monthly-{id(source)}")
+    path = p.store.path("exports", f"kpi_sales_monthly-{uuid.uuid4().hex}")
     write_csv(source, path)
     return reconciliation_frame(spark, reconcile(source, read_back(spark, path, source), "items_value"))
 
@@ -400,6 +403,43 @@ def censored_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.censored_cohorts(kpi_cohort_retention_90d(spark, source_dir))
 
 
+def report_chart_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    results = dict(build.exported_results(_p(spark, source_dir)))
+    return reports.report_chart_data(lambda name: results[name]())
+
+
+# -- deliveries and people ---------------------------------------------------------------
+
+def delay_by_category_exact_skew(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery delay by category for campaign lines, most of which can be of one category."""
+    return kpis.kpi_delay_by_category(_p(spark, source_dir).campaign_lines())
+
+
+def final_leg_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _p(spark, source_dir)
+    return delivery.final_leg_by_state(p.fct_orders(), p.fct_order_items(), p.stg("stg_sellers"), p.stg("stg_geolocation"))
+
+
+def route_promise_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery.route_promise_plan(_fct(spark, source_dir), _fci(spark, source_dir))
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery.seller_scorecard(_fct(spark, source_dir), _fci(spark, source_dir))
+
+
+def person_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return people.person_lifetime_value(_fct(spark, source_dir))
+
+
+def payment_approval_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return people.payment_approval_lag(_fct(spark, source_dir))
+
+
+def low_score_comment_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return people.low_score_comment_terms(_fct(spark, source_dir), _p(spark, source_dir).stg("stg_order_reviews"))
+
+
 # -- approximate variants for very large volumes -------------------------------------------
 
 def approx_delay_quantiles_by_state(spark: SparkSession, source_dir: str) -> DataFrame:

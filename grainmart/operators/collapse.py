@@ -27,8 +27,8 @@ def first_row(df: DataFrame, order: Sequence[tuple[str, bool]], keep: Sequence[s
         fields.append(c.isNull().alias(f"n{i}"))
         if desc:
             if types[name] == "timestamp_ntz":
-                # Microseconds since the epoch without any time zone shift.
-                c = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+                # An interval since a fixed instant, so that no time zone takes part.
+                c = c - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
             elif types[name] == "timestamp":
                 c = F.unix_micros(c)
             elif types[name] == "date":
@@ -60,78 +60,52 @@ def dominant_value(df: DataFrame, key: str, label: str, weight: str, out: str) -
     return sums.groupBy(key).agg(F.min_by(F.col(label), rank).alias(out))
 
 
-def modal_value(df: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
-    """Per key, the most frequent combination of ``labels``; ties by the labels ascending."""
+def modal_value(df: DataFrame, key: str, labels: Sequence[str], total: str | None = None) -> DataFrame:
+    """Per key, the most frequent combination of ``labels``; ties by the labels ascending.
+
+    With ``total``, a column of that name counts all rows of the key.
+    """
     labels = list(labels)
     counts = df.groupBy(key, *labels).agg(F.count(F.lit(1)).alias("_n"))
     rank = F.struct(F.negative(F.col("_n")), *[f for l in labels for f in (F.col(l).isNull(), F.col(l))])
     picked = F.min_by(F.struct(*[F.col(l) for l in labels]), rank)
-    return counts.groupBy(key).agg(picked.alias("_m")).select(key, *[F.col(f"_m.{l}").alias(l) for l in labels])
+    rows = counts.groupBy(key).agg(picked.alias("_m"), F.sum("_n").alias(total or "_total"))
+    return rows.select(key, *[F.col(f"_m.{l}").alias(l) for l in labels], *([total] if total else []))
 
 
-def exact_quantile_by_key(df: DataFrame, key: str, values: Sequence[str], q: float = 0.5,
-                          buckets: int = 256, window_limit: int = 4096) -> DataFrame:
-    """Exact interpolated quantile of each value column per key (NULLs ignored).
+def exact_quantile_by_key(df: DataFrame, key: str, values: Sequence[str], q: float = 0.5, step: float = 0.001) -> DataFrame:
+    """Exact interpolated quantile of each value column per key (NULLs ignored; a NULL key has no row).
 
-    Works on distinct values, never on a key's raw rows:
+    Values fall into intervals of width ``step``. Counts per interval tell
+    which ones hold the one or two middle ranks, and only values inside these
+    are ranked, so no task sees all values of a hot key. ``step`` decides how
+    finely a key is split, never the result.
 
-    1. distinct (key, value) counts, combined map-side (repeated points collapse);
-    2. per key: the distinct count ``d``;
-    3. a key with at most ``window_limit`` distinct values takes Spark's exact
-       ``percentile`` weighted by the counts, whose buffer then holds at most
-       ``window_limit`` entries;
-    4. a larger (hot) key is split (``_bucketed_quantile``) so that no task
-       holds all of its values.
-
-    Quantile q of n values is v[f] + (v[f+1] - v[f]) * frac with
-    position (n - 1) * q = f + frac (0-based), as ``percentile`` computes it.
-    """
-    long = df.select(key, F.explode(F.array(*[
-        F.struct(F.lit(v).alias("measure"), F.col(v).cast("double").alias("x")) for v in values])).alias("m")) \
-        .select(key, "m.measure", "m.x").where(F.col("x").isNotNull())
-    counted = long.groupBy(key, "measure", "x").agg(F.count(F.lit(1)).alias("c"))
-    sizes = counted.groupBy(key, "measure").agg(F.count(F.lit(1)).alias("d"))
-    small = (counted.join(sizes.where(F.col("d") <= window_limit).drop("d"), [key, "measure"])
-             .groupBy(key, "measure").agg(F.percentile("x", q, F.col("c")).alias("value")))
-    hot = counted.join(sizes.where(F.col("d") > window_limit).drop("d"), [key, "measure"])
-    result = small.unionByName(_bucketed_quantile(hot, key, q, buckets))
-    # Keys whose values are all NULL have no row here; callers left-join onto their key list.
-    return result.groupBy(key).agg(*[F.max(F.when(F.col("measure") == v, F.col("value"))).alias(v) for v in values])
-
-
-def _bucketed_quantile(counted: DataFrame, key: str, q: float, buckets: int) -> DataFrame:
-    """Exact quantile per (key, measure) from distinct (x, c) rows by a rank search.
-
-    ``buckets - 1`` cut points from a fixed-size mergeable sketch split each
-    key's distinct values; per (key, bucket) counts and their running sum (at
-    most ``buckets`` rows per key) locate the bucket holding each of the two
-    middle ranks, and only the distinct values of those buckets are ranked.
+    Quantile q of n values is a * (1 - frac) + b * frac, where (n - 1) * q =
+    i + frac and a, b are the values at the 0-based positions i and i + 1.
     """
-    ranks = counted.groupBy(key, "measure").agg(
-        F.sum("c").alias("n"), F.percentile_approx("x", [i / buckets for i in range(1, buckets)],
-                                                   100 * buckets).alias("cuts"))
-    pos = (F.col("n") - 1) * F.lit(q)
-    ranks = ranks.select(key, "measure", "cuts", (F.floor(pos) + 1).alias("r1"), (F.ceil(pos) + 1).alias("r2"),
-                         (pos - F.floor(pos)).alias("frac"))
-
-    def holds(rank: str, lo: str, hi: str) -> Column:
-        return (F.col(lo) < F.col(rank)) & (F.col(rank) <= F.col(hi))
-
-    placed = counted.join(ranks, [key, "measure"]).withColumn(
-        "b", F.size(F.filter("cuts", lambda cut: cut < F.col("x")))).drop("cuts")
-    per_bucket = placed.groupBy(key, "measure", "b").agg(
-        F.sum("c").alias("bc"), F.first("r1").alias("r1"), F.first("r2").alias("r2"))
-    running = Window.partitionBy(key, "measure").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-    per_bucket = per_bucket.withColumn("end", F.sum("bc").over(running)).withColumn("start", F.col("end") - F.col("bc"))
-    targets = per_bucket.where(holds("r1", "start", "end") | holds("r2", "start", "end")).select(key, "measure", "b", "start")
-    within = Window.partitionBy(key, "measure", "b").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    inside = placed.join(targets, [key, "measure", "b"]).withColumn(
-        "cum", F.col("start") + F.sum("c").over(within)).withColumn("first", F.col("cum") - F.col("c"))
-    picked = inside.groupBy(key, "measure").agg(
-        F.max(F.when(holds("r1", "first", "cum"), F.col("x"))).alias("v1"),
-        F.max(F.when(holds("r2", "first", "cum"), F.col("x"))).alias("v2"),
-        F.first("frac").alias("frac"))
-    return picked.select(key, "measure", (F.col("v1") + (F.col("v2") - F.col("v1")) * F.col("frac")).alias("value"))
+    measures = F.array(*[F.struct(F.lit(v).alias("measure"), F.col(v).cast("double").alias("x")) for v in values])
+    counted = (df.select(key, F.explode(measures).alias("m")).select(key, "m.*").where(F.col("x").isNotNull())
+               .groupBy(key, "measure", "x").agg(F.count(F.lit(1)).alias("n_equal"))
+               .withColumn("interval", F.floor(F.col("x") / F.lit(step))))
+    group = Window.partitionBy(key, "measure")
+    position = (F.sum("n_inside").over(group) - 1) * F.lit(q)
+    places = (counted.groupBy(key, "measure", "interval").agg(F.sum("n_equal").alias("n_inside"))
+              .select(key, "measure", "interval", position.alias("position"), "n_inside",
+                      (F.sum("n_inside").over(group.orderBy("interval")) - F.col("n_inside")).alias("before"))
+              .where((F.ceil("position") >= F.col("before")) & (F.floor("position") < F.col("before") + F.col("n_inside"))))
+    inside = Window.partitionBy(key, "measure", "interval").orderBy("x")
+    ranked = (counted.join(places, [key, "measure", "interval"])
+              .withColumn("after", F.col("before") + F.sum("n_equal").over(inside))
+              .withColumn("first", F.col("after") - F.col("n_equal")))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("first")) & (rank < F.col("after")), F.col("x")))
+
+    frac = F.max(F.col("position") - F.floor("position"))
+    quantile = value_at(F.floor("position")) * (1 - frac) + value_at(F.ceil("position")) * frac
+    return (ranked.groupBy(key, "measure").agg(quantile.alias("value"))
+            .groupBy(key).agg(*[F.max(F.when(F.col("measure") == v, F.col("value"))).alias(v) for v in values]))
 
 
 def exact_median_by_key(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

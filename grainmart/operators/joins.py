@@ -1,26 +1,10 @@
-"""Join helpers that keep broadcasts bounded."""
+"""Joins to one-row results."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it has at most this many rows; beyond
-# that the join shuffles and adaptive execution splits skewed partitions.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a dimension, broadcasting it only after checking its size.
-
-    The dimension should be a written table, so the count reads file
-    footers rather than recomputing a plan.
-    """
-    small = dim.limit(max_rows + 1).count() <= max_rows
-    return fact.join(F.broadcast(dim) if small else dim, on, how)
-
-
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate (a total, a benchmark) to every row.
 

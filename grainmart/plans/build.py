@@ -8,13 +8,14 @@ earlier steps, and stops at the first failure naming the step.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainmart.plans import kpis, quality
-from grainmart.plans.pipeline import STAGING, Pipeline
+from grainmart.plans import kpis, quality, reports
+from grainmart.plans.pipeline import STAGING, Pipeline, pipeline_for
 from grainmart.sources.raw import SOURCES
 
 
@@ -25,7 +26,10 @@ class BuildStepError(RuntimeError):
 
 
 def ingest(pipeline: Pipeline) -> DataFrame:
-    """Write the nine raw sources as text tables; manifest of rows and columns per source."""
+    """Write the nine raw sources as text tables; manifest of rows and columns per source.
+
+    Give it a fresh pipeline to read the sources again.
+    """
     pipeline.check_sources()
     names = list(SOURCES)
     rows = list(zip(names, pipeline.together(*[lambda n=n: pipeline.ingest_source(n) for n in names])))
@@ -59,47 +63,93 @@ def kpi_builders(p: Pipeline) -> list[tuple[str, Callable[[], DataFrame]]]:
     ]
 
 
-def layered_build(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Rebuild every layer into a fresh run folder; one row per written table with its row count.
+LAYERS = ("raw", "stg", "qa", "int", "mart", "kpi")
+Step = tuple[str, Callable[[], DataFrame]]
+
+
+def audit_builders(p: Pipeline) -> list[Step]:
+    return [("cast_audit", lambda: quality.cast_audit(p.raw)), ("key_checks", lambda: quality.key_checks(p.stg)),
+            ("referential_checks", lambda: quality.referential_checks(p.stg)),
+            ("business_checks", lambda: quality.business_checks(p.stg))]
 
-    Layers run strictly in order, each reading only tables written by earlier
-    layers; the tables of one layer are independent and are built together.
-    The first failing step (in report order) stops the build and is named.
+
+def steps(p: Pipeline, layer: str) -> list[Step]:
+    """The tables of one layer in report order, with what builds and writes them."""
+    if layer == "raw":
+        return [(name, lambda n=name: p.ingest_source(n)) for name in SOURCES]
+    if layer == "stg":
+        return [(name, lambda n=name: p.stg(n)) for name in STAGING]
+    if layer == "int":
+        return [(name, getattr(p, name)) for name in ("items_by_order", "payments_by_order", "reviews_by_order")]
+    if layer == "mart":
+        return [("fct_orders", p.fct_orders), ("fct_order_items", p.fct_order_items)]
+    builders = audit_builders(p) if layer == "qa" else kpi_builders(p)
+    return [(name, lambda n=name, b=build: p.table(layer, n, b)) for name, build in builders]
+
+
+def build_layers(p: Pipeline, layers: Iterable[str]) -> DataFrame:
+    """Build the layers' tables that aren't built yet; one row per table with its row count.
+
+    Layers run in order, each reading only tables written by earlier ones; the
+    tables of one layer are built together. The first failing step (in report
+    order) stops the build and is named.
     """
-    p = Pipeline(spark, source_dir, fmt)
-    report: list[tuple[str, str, DataFrame]] = []
-
-    def layer(steps: list[tuple[str, str, Callable[[], DataFrame]]]) -> None:
-        def attempt(run: Callable[[], DataFrame]):
-            try:
-                return run(), None
-            except Exception as exc:
-                return None, exc
-
-        results = p.together(*[lambda r=run: attempt(r) for _, _, run in steps])
-        for (layer_name, name, _), (table, exc) in zip(steps, results):
-            if exc is not None:
-                raise BuildStepError(name, exc) from exc
-            report.append((layer_name, name, table))
+    def attempt(run: Callable[[], DataFrame]) -> tuple[DataFrame | None, Exception | None]:
+        try:
+            return run(), None
+        except Exception as error:
+            return None, error
+
+    report = []
+    for layer in [x for x in LAYERS if x in set(layers)]:
+        named = steps(p, layer)
+        results = p.together(*[lambda r=run: attempt(r) for _, run in named])
+        for (name, _), (table, error) in zip(named, results):
+            if error is not None:
+                raise BuildStepError(name, error) from error
+            report.append(table.agg(F.count(F.lit(1)).alias("n_rows")).select(
+                F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "n_rows"))
+    return reduce(DataFrame.unionByName, report)
+
 
+def layered_build(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Rebuild every table from the sources, replacing those of an earlier build (see ``build_layers``)."""
+    p = pipeline_for(spark, source_dir, fmt, fresh=True)
     p.check_sources()
-    layer([("raw", name, lambda n=name: p.ingest_source(n)) for name in SOURCES])
-    layer([("stg", name, lambda n=name: p.stg(n)) for name in STAGING])
-    audits = [
-        ("cast_audit", lambda: quality.cast_audit(p.raw)),
-        ("key_checks", lambda: quality.key_checks(p.stg)),
-        ("referential_checks", lambda: quality.referential_checks(p.stg)),
-        ("business_checks", lambda: quality.business_checks(p.stg)),
-    ]
-    layer([("qa", name, lambda n=name, b=build: p.table("qa", n, b)) for name, build in audits])
-    layer([("int", name, getattr(p, name)) for name in ("items_by_order", "payments_by_order", "reviews_by_order")])
-    layer([("mart", "fct_orders", p.fct_orders)])
-    layer([("mart", "fct_order_items", p.fct_order_items)])
-    layer([("kpi", name, lambda n=name, b=build: p.table("kpi", n, b)) for name, build in kpi_builders(p)])
-    parts = [t.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(layer_name).alias("layer"), F.lit(name).alias("table_name"), "n_rows")
-        for layer_name, name, t in report]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return build_layers(p, LAYERS)
+
+
+def rebuild_layers(spark: SparkSession, source_dir: str, layers: Iterable[str], fmt: str = "parquet") -> DataFrame:
+    """Build only the chosen layers again, from the stored tables before them; others stay as they are.
+
+    Tables that were never built are built first. Fails without a change if no layer has one of the names.
+    """
+    chosen = [layer for layer in LAYERS[1:] if layer in set(layers)]
+    if not chosen:
+        raise ValueError(f"no layer matches {sorted(set(layers))}; there are {', '.join(LAYERS[1:])}")
+    p = pipeline_for(spark, source_dir, fmt)
+    p.check_sources()
+    build_layers(p, LAYERS)
+    for layer in chosen:
+        p.forget(name for name, _ in steps(p, layer))
+    return build_layers(p, chosen)
+
+
+def exported_results(p: Pipeline) -> list[Step]:
+    """All KPI results, and the aggregates that are exported beside them."""
+    return [*kpi_builders(p),
+            ("delay_distribution", lambda: reports.delay_distribution(p.fct_orders())),
+            ("late_rate_monthly", lambda: reports.late_rate_monthly(p.fct_orders())),
+            ("payment_mix_monthly", lambda: reports.payment_mix_monthly(p.fct_orders())),
+            ("delay_by_seller_state", lambda: reports.delay_by_seller_state(p.fct_order_items())),
+            ("late_rate_state_monthly", lambda: reports.late_rate_state_monthly(p.fct_orders()))]
+
+
+def rebuild_reproducibility(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Build everything twice, in two separate places, and count the rows in which the results differ."""
+    builds = [Pipeline(spark, source_dir, fmt) for _ in range(2)]
+    for p in builds:
+        p.check_sources()
+        build_layers(p, LAYERS[:-1])
+    results = [dict([*exported_results(p), ("fct_orders", p.fct_orders), ("fct_order_items", p.fct_order_items)]) for p in builds]
+    return reduce(DataFrame.unionByName, [quality.compare_rows(name, results[0][name](), results[1][name]()) for name in results[0]])

@@ -1,18 +1,20 @@
 """KPI results over the order and item-line facts.
 
 Every result states its group size in an ``n_*`` column, its filter and its
-denominator (see ``KPI_DEFINITIONS``). Rates are computed from counts, never
+denominator (see ``defined``). Rates are computed from counts, never
 averaged; percentiles are exact unless a function says otherwise.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainmart.operators.joins import attach_scalars
 
-from grainmart.functions.stats import pct, round_half
+from grainmart.functions.stats import money_sum, pct, round_half
 from grainmart.operators.rates import cohort_repeat_within, national_rate, rate_with_ci
 
 
@@ -38,58 +40,40 @@ def _median(c: str) -> Column:
     return F.median(F.col(c)).cast("double")
 
 
-# Ten KPI definitions: name, meaning, formula, filter, denominator, caveat.
-KPI_DEFINITIONS = [
-    ("items_value", "Value of goods sold", "sum of item prices of the order's lines",
-     "sale-eligible orders in the analysis window", "none (a total)",
-     "excludes freight; orders without lines add nothing"),
-    ("freight_value", "Freight charged", "sum of line freight values",
-     "sale-eligible orders in the analysis window", "none (a total)",
-     "zero freight is common; rare negative values are kept and audited"),
-    ("payments_value", "Money paid", "sum of payment line values",
-     "sale-eligible orders in the analysis window", "none (a total)",
-     "vouchers count as payment; can differ from items plus freight"),
-    ("aov", "Average order value", "items value / orders with at least one line",
-     "sale-eligible orders in the analysis window", "orders with a non-null items value",
-     "orders without lines are left out of the denominator"),
-    ("active_customers", "People buying", "distinct customer_unique_id",
-     "sale-eligible orders in the analysis window", "none (a distinct count)",
-     "customer_id is per order; only customer_unique_id identifies a person"),
-    ("late_rate", "Late-delivery rate", "late orders / measured orders x 100",
-     "delivered orders with delivery and promise dates, in the analysis window", "measured orders",
-     "a delivery on the promised day is on time"),
-    ("delay_days", "Delivery delay", "calendar days from promised date to delivery date",
-     "measured orders", "per order (medians and percentiles)",
-     "negative means early; date anomalies are kept"),
-    ("review_coverage", "Review coverage", "reviewed orders / sale-eligible orders x 100",
-     "sale-eligible orders in the analysis window", "sale-eligible orders",
-     "only the latest review of an order counts"),
-    ("mean_review_score", "Mean review score", "mean of the latest review score per order",
-     "reviewed orders", "reviewed orders",
-     "scores outside 1..5 are kept as given"),
-    ("pct_low_score", "Share of 1-2 star reviews", "reviews scoring <= 2 / reviewed orders x 100",
-     "reviewed measured orders in the analysis window", "reviewed orders",
-     "a NULL score is not low"),
-]
+def defined(filter: str, denominator: str, caveat: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Attach what a KPI covers, what its rates divide by, and what a reader should know."""
+
+    def attach(kpi: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        DEFINITIONS.append((kpi.__name__, (kpi.__doc__ or "").split("\n")[0], filter, denominator, caveat))
+        return kpi
+
+    return attach
+
+
+DEFINITIONS: list[tuple[str, str, str, str, str]] = []
+SALES = "orders neither canceled nor unavailable, purchased in the analysis window"
+DELIVERIES = "delivered orders with a delivery and a promised date, purchased in the analysis window"
 
 
 def kpi_definitions(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        KPI_DEFINITIONS,
-        "kpi string, label string, formula string, filter string, denominator string, caveat string")
+    """One row for each KPI result, as stated beside the function that computes it."""
+    return spark.createDataFrame(DEFINITIONS, "kpi string, meaning string, filter string, denominator string, caveat string")
 
 
+@defined(SALES, "orders with at least one line for the order value; lines for the item price",
+         "freight is apart from item value; a month's buyers can return in the next")
 def kpi_sales_monthly(fct: DataFrame) -> DataFrame:
+    """Monthly orders, buyers and money."""
     with_items = F.col("items_value").isNotNull()
     agg = sale_window(fct).groupBy("purchase_month").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.count_distinct("customer_unique_id").alias("n_customers"),
         F.count_if(~with_items).alias("n_orders_without_items"),
         F.count_if(with_items).alias("_n_with_items"),
-        F.sum("items_value").alias("items_value"),
-        F.sum("freight_value").alias("freight_value"),
-        F.sum("items_plus_freight").alias("items_plus_freight"),
-        F.sum("payments_value").alias("payments_value"),
+        money_sum("items_value").alias("items_value"),
+        money_sum("freight_value").alias("freight_value"),
+        money_sum("items_plus_freight", 23).alias("items_plus_freight"),
+        money_sum("payments_value").alias("payments_value"),
         F.sum("n_items").alias("n_item_lines"),
     )
     return agg.select(
@@ -103,7 +87,10 @@ def kpi_sales_monthly(fct: DataFrame) -> DataFrame:
     )
 
 
+@defined(DELIVERIES, "measured orders of the state",
+         "small states move a lot with a few late orders")
 def kpi_delay_by_state(fct: DataFrame) -> DataFrame:
+    """Delivery delay and lead times by customer state."""
     return measured(fct).groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("n_orders"),
         count_if(F.col("is_late")).alias("n_late_orders"),
@@ -112,7 +99,7 @@ def kpi_delay_by_state(fct: DataFrame) -> DataFrame:
         _median("delivery_days").alias("median_delivery_days"),
         _median("promised_days").alias("median_promised_days"),
         _median("handover_days").alias("median_handover_days"),
-        F.sum("items_value").alias("items_value"),
+        money_sum("items_value").alias("items_value"),
         _mean("review_score", 3).alias("mean_review_score"),
         count_if(F.col("has_review")).alias("n_reviewed_orders"),
     ).select(
@@ -137,13 +124,16 @@ def _orders_per_group(fci: DataFrame, group: str, where: Column | None = None) -
         F.max(F.col("is_late").cast("int")).alias("late"),
         F.first("delay_days", ignorenulls=True).alias("delay_days"),
         F.first("delivery_days", ignorenulls=True).alias("delivery_days"),
-        F.sum("item_price").alias("items_value"),
+        money_sum("item_price").alias("items_value"),
         F.count("item_price").alias("n_priced_lines"),
         count_if(F.col("is_interstate")).alias("n_interstate"),
     )
 
 
+@defined(DELIVERIES, "measured orders with a line of the category; lines for medians",
+         "an order counts in each of its categories; small categories are left out")
 def kpi_delay_by_category(fci: DataFrame, min_orders: int = 100) -> DataFrame:
+    """Delivery delay by product category."""
     per_order = _orders_per_group(fci, "category")
     agg = per_order.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_orders"),
@@ -151,8 +141,8 @@ def kpi_delay_by_category(fci: DataFrame, min_orders: int = 100) -> DataFrame:
         F.percentile("delay_days", 0.5, F.col("n_lines")).alias("median_delay_days"),
         round_half(F.percentile("delay_days", 0.9, F.col("n_lines")), 1).alias("p90_delay_days"),
         F.percentile("delivery_days", 0.5, F.col("n_lines")).alias("median_delivery_days"),
-        F.sum("items_value").alias("items_value"),
-        F.sum(F.when(F.col("late") == 1, F.col("items_value"))).alias("items_value_late_orders"),
+        money_sum("items_value").alias("items_value"),
+        money_sum(F.when(F.col("late") == 1, F.col("items_value"))).alias("items_value_late_orders"),
         F.sum("n_priced_lines").alias("_n_priced"),
         F.sum("n_lines").alias("_n_lines"),
         F.sum("n_interstate").alias("_n_interstate"),
@@ -169,7 +159,10 @@ def kpi_delay_by_category(fci: DataFrame, min_orders: int = 100) -> DataFrame:
     )
 
 
+@defined(SALES, "sale-eligible orders of the month",
+         "only the latest review of an order counts")
 def kpi_review_coverage(fct: DataFrame) -> DataFrame:
+    """Monthly share of orders with a review."""
     return sale_window(fct).groupBy("purchase_month").agg(
         F.count(F.lit(1)).alias("n_sale_eligible_orders"),
         count_if(F.col("has_review")).alias("n_reviewed"),
@@ -178,7 +171,10 @@ def kpi_review_coverage(fct: DataFrame) -> DataFrame:
              pct("n_reviewed", "n_sale_eligible_orders").alias("review_coverage_pct"), "mean_review_score")
 
 
+@defined(DELIVERIES + ", with a review", "reviewed orders of the same outcome",
+         "a difference in scores is no proof of its cause")
 def kpi_reviews_by_punctuality(fct: DataFrame) -> DataFrame:
+    """Review scores of late and punctual orders."""
     score = F.col("review_score")
     return (measured(fct).where(F.col("has_review"))
             .groupBy(F.when(F.col("is_late"), F.lit("late")).otherwise(F.lit("on time")).alias("delivery_outcome"))
@@ -216,7 +212,10 @@ def delay_bucket(c: str = "delay_days") -> Column:
     return expr
 
 
+@defined(DELIVERIES + ", with a review", "reviewed orders of the bucket; all of them for the bucket's share",
+         "buckets differ in width")
 def kpi_reviews_by_delay_bucket(fct: DataFrame) -> DataFrame:
+    """Review scores by days early or late."""
     rows = measured(fct).where(F.col("has_review"))
     agg = rows.groupBy(delay_bucket().alias("delay_bucket")).agg(
         F.count(F.lit(1)).alias("n_orders"),
@@ -236,7 +235,10 @@ def _with_benchmark(df: DataFrame, fct: DataFrame) -> DataFrame:
     return attach_scalars(df, national_rate(measured(fct), "is_late").select("benchmark"))
 
 
+@defined(DELIVERIES, "measured orders of the category",
+         "excess can be negative; money of late orders isn't lost money")
 def kpi_category_priority(by_category: DataFrame, fct: DataFrame) -> DataFrame:
+    """Product categories by late orders beyond the national rate."""
     b = F.col("benchmark")
     return _with_benchmark(by_category, fct).select(
         "category", "n_orders", "n_late_orders", "late_rate_pct",
@@ -249,7 +251,10 @@ def kpi_category_priority(by_category: DataFrame, fct: DataFrame) -> DataFrame:
     )
 
 
+@defined(DELIVERIES, "measured orders of the state",
+         "distance to the sellers explains part of the excess")
 def kpi_state_priority(by_state: DataFrame, fct: DataFrame) -> DataFrame:
+    """Customer states by late orders beyond the national rate."""
     b = F.col("benchmark")
     return _with_benchmark(by_state, fct).select(
         "customer_state", "n_orders", "n_late_orders", "late_rate_pct",
@@ -260,14 +265,20 @@ def kpi_state_priority(by_state: DataFrame, fct: DataFrame) -> DataFrame:
     )
 
 
+@defined(DELIVERIES, "measured orders of the state",
+         "the national rate is taken as exact")
 def kpi_state_late_rate_ci(fct: DataFrame) -> DataFrame:
+    """Late rate by customer state, with its uncertainty."""
     m = measured(fct)
     counts = m.groupBy("customer_state").agg(F.count(F.lit(1)).alias("n_orders"),
                                               count_if(F.col("is_late")).alias("n_late_orders"))
     return rate_with_ci(counts, national_rate(m, "is_late"), key="customer_state", round_bounds_first=True)
 
 
+@defined(DELIVERIES, "measured orders with a line of the category",
+         "orders with several categories tie these together")
 def kpi_category_late_rate_ci(fci: DataFrame, fct: DataFrame, min_orders: int = 100) -> DataFrame:
+    """Late rate by product category, with its uncertainty."""
     per_order = _orders_per_group(fci, "category")
     counts = per_order.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_orders"),
@@ -277,7 +288,10 @@ def kpi_category_late_rate_ci(fci: DataFrame, fct: DataFrame, min_orders: int =
                         round_bounds_first=False)
 
 
+@defined("orders neither canceled nor unavailable, at any time", "all people, orders or item value",
+         "people are told apart by customer_unique_id, not by customer_id")
 def kpi_customer_orders(fct: DataFrame) -> DataFrame:
+    """People by how often they bought."""
     per_person = fct.where(F.col("is_sale_eligible")).groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("items_value").alias("lifetime"))
     hist = per_person.groupBy(F.col("n").alias("orders_per_customer")).agg(
@@ -297,13 +311,9 @@ def kpi_customer_orders(fct: DataFrame) -> DataFrame:
     )
 
 
+@defined("orders neither canceled nor unavailable, at any time", "people whose first purchase falls in the month",
+         "recent cohorts are incomplete and marked so")
 def kpi_cohort_retention_90d(fct: DataFrame, days: int = 90) -> DataFrame:
+    """New customers who buy again within 90 days."""
     eligible = fct.where(F.col("is_sale_eligible")).select("customer_unique_id", "purchased_at")
     return cohort_repeat_within(eligible, "customer_unique_id", "purchased_at", days)
-
-
-KPI_RESULTS = [
-    "kpi_sales_monthly", "kpi_delay_by_category", "kpi_delay_by_state", "kpi_reviews_by_punctuality",
-    "kpi_reviews_by_delay_bucket", "kpi_review_coverage", "kpi_category_priority", "kpi_state_priority",
-    "kpi_state_late_rate_ci", "kpi_category_late_rate_ci", "kpi_customer_orders", "kpi_cohort_retention_90d",
-]

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainmart.operators.collapse import dominant_value, first_row
-from grainmart.operators.joins import join_dimension
+from grainmart.operators.collapse import first_row
 
 # Months with enough orders to analyse: purchases in [start, end).
 ANALYSIS_WINDOW = ("2017-01-01 00:00:00", "2018-09-01 00:00:00")
@@ -36,16 +35,19 @@ def items_by_order(items: DataFrame) -> DataFrame:
 
 
 def payments_by_order(payments: DataFrame) -> DataFrame:
-    totals = payments.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_payment_lines"),
-        F.count_distinct("payment_type").alias("n_payment_types"),
-        F.sum("payment_value").alias("payments_value"),
-        F.max("payment_installments").alias("max_installments"),
-    )
-    dominant = dominant_value(payments, "order_id", "payment_type", "payment_value", "dominant_payment_type")
-    return totals.join(dominant, "order_id", "left").select(
-        "order_id", "n_payment_lines", "n_payment_types", "payments_value", "max_installments",
-        "dominant_payment_type")
+    """Payment totals of each order, and the type that paid most of it.
+
+    Lines are summed by type first. A type without any value ranks last; ties
+    go to the smaller name, and lines without a type after all others.
+    """
+    kind, paid = F.col("payment_type"), F.col("_paid")
+    by_type = payments.groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("payment_value").alias("_paid"),
+        F.max("payment_installments").alias("_installments"))
+    return by_type.groupBy("order_id").agg(
+        F.sum("_lines").alias("n_payment_lines"), F.count("payment_type").alias("n_payment_types"),
+        F.sum("_paid").cast("decimal(22,2)").alias("payments_value"), F.max("_installments").alias("max_installments"),
+        F.min_by(kind, F.struct(paid.isNull(), F.negative(paid), kind.isNull(), kind)).alias("dominant_payment_type"))
 
 
 REVIEW_ORDER = [("review_created_at", True), ("review_answered_at", True), ("review_id", False)]
@@ -76,15 +78,13 @@ def fct_orders(orders: DataFrame, customers: DataFrame, items: DataFrame, paymen
     """The order fact: one row per staged order, left-matched to its collapsed facts.
 
     ``items``, ``payments`` and ``reviews`` are the order-grain collapses;
-    ``geolocation`` is the per-prefix gazetteer (bounded by the prefix domain,
-    broadcast after a size check).
+    ``geolocation`` is the gazetteer with one row per prefix.
     """
     lo, hi = (F.lit(t).cast("timestamp_ntz") for t in window)
     status = F.col("order_status")
     geo = geolocation.select(F.col("zip_prefix").alias("customer_zip_prefix"),
                              F.col("lat").alias("customer_lat"), F.col("lng").alias("customer_lng"))
-    # Order-grain sides first: all are keyed (and bucketed) by order id, so
-    # these joins need no shuffle; the customer join then shuffles once.
+    # Order-grain sides first: all join on the order id, so orders are shuffled once for them.
     joined = (orders.join(items, "order_id", "left")
               .join(payments, "order_id", "left")
               .join(reviews.withColumnRenamed("n_reviews", "n_reviews_collapsed")
@@ -92,7 +92,7 @@ def fct_orders(orders: DataFrame, customers: DataFrame, items: DataFrame, paymen
                     .withColumnRenamed("has_comment", "review_has_comment")
                     .withColumnRenamed("answer_lag_days", "review_answer_lag_days"), "order_id", "left"))
     joined = joined.join(customers, "customer_id", "left")
-    joined = join_dimension(joined, geo, "customer_zip_prefix")
+    joined = joined.join(geo, "customer_zip_prefix", "left")
     measurable = ((status == "delivered") & F.col("delivered_customer_at").isNotNull()
                   & F.col("estimated_delivery_at").isNotNull())
     delay = _days("estimated_delivery_at", "delivered_customer_at")
@@ -131,10 +131,9 @@ def fct_order_items(items: DataFrame, fct: DataFrame, products: DataFrame, trans
                     sellers: DataFrame) -> DataFrame:
     """The item-line fact: lines of known orders with category, product, seller and order flags."""
     lines = items.join(fct.select("order_id", *ORDER_COLUMNS_ON_LINES), "order_id", "inner")
-    lines = join_dimension(lines, products.select("product_id", "category_pt", "weight_g", "photos_qty"),
-                           "product_id")
-    lines = join_dimension(lines, translation.select("category_pt", "category_en"), "category_pt")
-    lines = join_dimension(lines, sellers.select("seller_id", "seller_state", "seller_city"), "seller_id")
+    lines = (lines.join(products.select("product_id", "category_pt", "weight_g", "photos_qty"), "product_id", "left")
+             .join(translation.select("category_pt", "category_en"), "category_pt", "left")
+             .join(sellers.select("seller_id", "seller_state", "seller_city"), "seller_id", "left"))
     return lines.select(
         "order_id", "order_item_id", "product_id", "seller_id", "item_price", "freight_value",
         F.coalesce("category_en", "category_pt", F.lit("unknown")).alias("category"),

@@ -9,14 +9,14 @@ than recomputing the joins, and each job's lineage starts at a written table.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grainmart.plans import orders as order_plans
 from grainmart.plans import staging
-from grainmart.sources.raw import SOURCES, check_sources, read_source
+from grainmart.sources.raw import CAMPAIGN_ITEMS, SOURCES, check_sources, read_source, source_state
 from grainmart.sources.store import TableStore
 
 # Staging job name -> (raw source, typing function).
@@ -31,10 +31,7 @@ STAGING = {
     "stg_category_translation": ("category_translation", staging.stg_category_translation),
     "stg_geolocation": ("geolocation", staging.stg_geolocation),
 }
-
-# Order-grain tables are bucketed by order id so their joins need no shuffle.
-ORDER_GRAIN = {"stg_orders", "items_by_order", "payments_by_order", "reviews_by_order", "fct_orders"}
-
+CAMPAIGN = "stg_campaign_items"
 
 class Pipeline:
     def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet",
@@ -44,7 +41,6 @@ class Pipeline:
         self.fmt = fmt
         self.store = store or TableStore(spark)
         self.built: dict[str, DataFrame] = {}
-        self.order: list[tuple[str, str]] = []
         self._lock = threading.Lock()
         self._table_locks: dict[str, threading.RLock] = {}
 
@@ -70,13 +66,17 @@ class Pipeline:
             lock = self._table_locks.setdefault(name, threading.RLock())
         with lock:
             if name not in self.built:
-                bucket = "order_id" if name in ORDER_GRAIN else None
-                written = self.store.write(layer, name, build(), bucket_by=bucket)
+                written = self.store.write(layer, name, build())
                 with self._lock:
                     self.built[name] = written
-                    self.order.append((layer, name))
             return self.built[name]
 
+    def forget(self, names: Iterable[str]) -> None:
+        """Build these tables anew when they are next asked for."""
+        with self._lock:
+            for name in names:
+                self.built.pop(name, None)
+
     def together(self, *builds: Callable[[], DataFrame]) -> list[DataFrame]:
         """Build independent tables at the same time, as concurrent Spark jobs.
 
@@ -108,20 +108,38 @@ class Pipeline:
             lambda: self.stg("stg_orders"), lambda: self.stg("stg_customers"), self.items_by_order,
             self.payments_by_order, self.reviews_by_order, lambda: self.stg("stg_geolocation"))))
 
+    def _lines(self, items: Callable[[], DataFrame]) -> DataFrame:
+        return order_plans.fct_order_items(*self.together(
+            items, self.fct_orders, lambda: self.stg("stg_products"), lambda: self.stg("stg_category_translation"),
+            lambda: self.stg("stg_sellers")))
+
     def fct_order_items(self) -> DataFrame:
-        return self.table("mart", "fct_order_items", lambda: order_plans.fct_order_items(*self.together(
-            lambda: self.stg("stg_order_items"), self.fct_orders, lambda: self.stg("stg_products"),
-            lambda: self.stg("stg_category_translation"), lambda: self.stg("stg_sellers"))))
+        return self.table("mart", "fct_order_items", lambda: self._lines(lambda: self.stg("stg_order_items")))
+
+    # -- campaign sales: not part of the layered build, as their export is optional ----
+    def campaign_items(self) -> DataFrame:
+        return self.table("stg", CAMPAIGN, lambda: staging.stg_order_items(
+            read_source(self.spark, self.source_dir, CAMPAIGN_ITEMS.name, self.fmt)))
 
+    def campaign_lines(self) -> DataFrame:
+        """Campaign lines with category, seller and order columns, as in ``fct_order_items``."""
+        return self.table("mart", "fct_campaign_items", lambda: self._lines(self.campaign_items))
 
-_PIPELINES: dict[tuple[str, str, str], Pipeline] = {}
+
+_PIPELINES: dict[tuple[str, str, str], tuple[list[tuple[int, ...]], Pipeline]] = {}
 _GUARD = threading.Lock()
 
 
-def pipeline_for(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Pipeline:
-    """One pipeline per (application, source folder), so tables are built once per session."""
+def pipeline_for(spark: SparkSession, source_dir: str, fmt: str = "parquet", fresh: bool = False) -> Pipeline:
+    """The pipeline of a source folder in this application; its tables are built once.
+
+    If a source file has changed since, or with ``fresh``, all tables count as
+    not built, and the next build of each replaces the old one in its place.
+    """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), fmt)
+    state = source_state(spark, source_dir, [*SOURCES, CAMPAIGN_ITEMS.name], fmt)
     with _GUARD:
-        if key not in _PIPELINES:
-            _PIPELINES[key] = Pipeline(spark, source_dir, fmt)
-        return _PIPELINES[key]
+        known = _PIPELINES.get(key)
+        if fresh or known is None or known[0] != state:
+            _PIPELINES[key] = (state, Pipeline(spark, source_dir, fmt, known[1].store if known else None))
+        return _PIPELINES[key][1]

@@ -318,3 +318,37 @@ def column_profile(table: Callable[[str], DataFrame]) -> DataFrame:
         part = profile_columns(table(name), name, grain, key)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def lost_line_check(lines: dict[str, tuple[DataFrame, str]], fct: DataFrame, fct_items: DataFrame) -> DataFrame:
+    """Lines of each source that never reach the facts, and the money they carry.
+
+    ``lines`` maps a source to its staged lines and their money column. Lines of
+    ``order_items`` are looked up by order and line number, others by order.
+    """
+    out = None
+    for source, (df, money) in lines.items():
+        if source == "order_items":
+            found = fct_items.select(F.col("order_id").alias("_order"), F.col("order_item_id").alias("_line")).distinct()
+            match = (df["order_id"] == F.col("_order")) & df["order_item_id"].eqNullSafe(F.col("_line"))
+        else:
+            found = fct.select(F.col("order_id").alias("_order")).distinct()
+            match = df["order_id"] == F.col("_order")
+        found = found.withColumn("_found", F.lit(True))
+        marked = df.join(found, match, "left").withColumn("_lost", F.col("_found").isNull())
+        part = marked.agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count_if("_lost").alias("n_lost"),
+            F.count_distinct(F.when(F.col("_lost"), F.col("order_id"))).alias("n_lost_orders"),
+            F.coalesce(F.sum(F.when(F.col("_lost"), F.col(money))), F.lit(0)).cast("decimal(22,2)").alias("lost_value"),
+        ).select(F.lit(source).alias("source_table"), "n_rows", "n_lost", "n_lost_orders", "lost_value")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def compare_rows(name: str, first: DataFrame, second: DataFrame) -> DataFrame:
+    """One row: sizes of two results, and how many rows one holds more often than the other."""
+    both = first.withColumn("_first", F.lit(1)).unionByName(second.withColumn("_first", F.lit(0)))
+    counts = both.groupBy(*first.columns).agg(F.sum("_first").alias("a"), F.sum(1 - F.col("_first")).alias("b"))
+    total = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(n) for c, n in (
+        (F.col("a"), "n_rows_first"), (F.col("b"), "n_rows_second"), (F.abs(F.col("a") - F.col("b")), "n_differing"))])
+    return total.select(F.lit(name).alias("result_name"), "*", (F.col("n_differing") == 0).alias("identical"))

@@ -8,14 +8,15 @@ Inputs are small KPI results or filtered facts; every global ordering
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainmart.operators.joins import attach_scalars
 
-from grainmart.functions.stats import pct, ratio, round_half
+from grainmart.functions.stats import money_sum, pct, ratio, round_half
 from grainmart.plans.kpis import count_if, measured, sale_window
 from grainmart.operators.reshape import pivot_top_n
 
@@ -49,7 +50,7 @@ def payment_mix_monthly(fct: DataFrame) -> DataFrame:
     return (sale_window(fct).where(F.col("dominant_payment_type").isNotNull())
             .groupBy("purchase_month", "dominant_payment_type").agg(
                 F.count(F.lit(1)).alias("n_orders"),
-                F.sum("items_value").alias("items_value"),
+                money_sum("items_value").alias("items_value"),
                 round_half(F.avg(F.col("max_installments").cast("double")), 2).alias("avg_max_installments")))
 
 
@@ -59,12 +60,12 @@ def delay_by_seller_state(fci: DataFrame, min_orders: int = 100) -> DataFrame:
                      F.count(F.lit(1)).alias("n_lines"),
                      F.max(F.col("is_late").cast("int")).alias("late"),
                      F.first("delay_days", ignorenulls=True).alias("delay_days"),
-                     F.sum("item_price").alias("items_value")))
+                     money_sum("item_price").alias("items_value")))
     return (per_order.groupBy("seller_state").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.sum("late").cast("bigint").alias("n_late_orders"),
         F.percentile("delay_days", 0.5, F.col("n_lines")).cast("double").alias("median_delay_days"),
-        F.sum("items_value").alias("items_value"))
+        money_sum("items_value").alias("items_value"))
         .where(F.col("n_orders") >= min_orders)
         .select("seller_state", "n_orders", "n_late_orders", pct("n_late_orders", "n_orders").alias("late_rate_pct"),
                 "median_delay_days", "items_value"))
@@ -286,8 +287,8 @@ def top5_state_concentration(state_priority: DataFrame, k: int = 5) -> DataFrame
 
 def late_order_value(fct: DataFrame) -> DataFrame:
     return measured(fct).agg(
-        F.sum(F.when(F.col("is_late"), F.col("items_value"))).alias("items_value_late"),
-        F.sum("items_value").alias("items_value_all"),
+        money_sum(F.when(F.col("is_late"), F.col("items_value"))).alias("items_value_late"),
+        money_sum("items_value").alias("items_value_all"),
     ).select("items_value_late", "items_value_all", pct("items_value_late", "items_value_all").alias("pct_value_late"))
 
 
@@ -300,3 +301,37 @@ def verdict_counts(ci: DataFrame, count_name: str) -> DataFrame:
 def censored_cohorts(cohorts: DataFrame) -> DataFrame:
     return cohorts.where(~F.col("is_complete")).select(
         "cohort_month", "n_new_customers", "n_repeated_within_90d", "repeat_rate_90d_pct")
+
+
+def report_chart_data(result: Callable[[str], DataFrame], min_cohort: int = 100) -> DataFrame:
+    """Points of all report figures, each with the size of its group.
+
+    ``result`` gives a finished KPI result by name. Cohorts under ``min_cohort``
+    people are left out, as their rates say little.
+    """
+    month = F.date_format("purchase_month", "yyyy-MM")
+    bucket = F.regexp_replace("delay_bucket", r"^\d+\. ", "")
+
+    def points(figure: str, source: DataFrame, label: Column, value: str, n: str = "n_orders", series: Column | None = None,
+               bounds: bool = False) -> DataFrame:
+        edges = [(F.col(f"ci_{x}_pct") if bounds else F.lit(None)).cast("double").alias(x) for x in ("lower", "upper")]
+        return source.select(F.lit(figure).alias("figure"), (F.lit(value) if series is None else series).alias("series"),
+                             label.cast("string").alias("label"), F.col(value).cast("double").alias("value"), *edges,
+                             F.col(n).cast("bigint").alias("n"))
+
+    sales, categories = result("kpi_sales_monthly"), result("kpi_category_priority")
+    cohorts = result("kpi_cohort_retention_90d").where((F.col("n_new_customers") >= min_cohort) & F.col("cohort_month").isNotNull())
+    complete = F.when(F.col("is_complete"), "complete").otherwise("censored")
+    return reduce(DataFrame.unionByName, [
+        points("sales", sales, month, "items_value"),
+        points("order_value", sales, month, "aov"),
+        points("order_value", sales, month, "avg_item_price"),
+        points("states", result("kpi_state_priority"), F.col("customer_state"), "late_rate_pct"),
+        points("delays", result("delay_distribution"), F.col("delay_days"), "n_orders"),
+        points("reviews", result("kpi_reviews_by_delay_bucket"), bucket, "pct_1_2_star"),
+        points("categories", categories, F.col("category"), "late_rate_pct"),
+        points("categories", categories, F.col("category"), "items_value"),
+        points("late_months", result("late_rate_monthly"), month, "late_rate_pct"),
+        points("state_intervals", result("kpi_state_late_rate_ci"), F.col("customer_state"), "late_rate_pct", bounds=True),
+        points("cohorts", cohorts, F.date_format("cohort_month", "yyyy-MM"), "repeat_rate_90d_pct", "n_new_customers", complete, True),
+    ])

@@ -1,4 +1,4 @@
--- Reference result of category_spread_at_volume, continuing the WITH list of order_facts.sql.
+-- Expected rows of category_spread_at_volume, over the tables that the build has written.
 SELECT count(*) AS n_categories, min(rate_gap_pp) AS min_gap_pp, max(rate_gap_pp) AS max_gap_pp,
   min(late_rate_pct) AS min_late_rate_pct, max(late_rate_pct) AS max_late_rate_pct
 FROM (SELECT category, n_orders, n_late_orders, late_rate_pct, round(benchmark, 2) AS benchmark_late_rate_pct,

@@ -1,4 +1,4 @@
--- Reference result of category_verdict_counts, continuing the WITH list of order_facts.sql.
+-- Expected rows of category_verdict_counts, over the tables that the build has written.
 SELECT verdict, count(*) AS n_categories, CAST(sum(n_orders) AS BIGINT) AS n_orders, CAST(sum(n_late_orders) AS BIGINT) AS n_late_orders
 FROM (SELECT category, n AS n_orders, k AS n_late_orders, round(100.0 * k::DOUBLE / n, 2) AS late_rate_pct,
   round(lo, 2) AS ci_lower_pct, round(hi, 2) AS ci_upper_pct, round(hi - lo, 2) AS ci_width_pp,

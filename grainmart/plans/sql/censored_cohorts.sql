@@ -1,4 +1,4 @@
--- Reference result of censored_cohorts, continuing the WITH list of order_facts.sql.
+-- Expected rows of censored_cohorts, over the tables that the build has written.
 SELECT cohort_month, n_new_customers, n_repeated_within_90d, repeat_rate_90d_pct FROM (SELECT cohort_month, n AS n_new_customers, k AS n_repeated_within_90d, round(100.0 * k::DOUBLE / n, 2) AS repeat_rate_90d_pct,
   round(lo, 2) AS ci_lower_pct, round(hi, 2) AS ci_upper_pct,
   (cohort_month + INTERVAL 1 MONTH + INTERVAL 90 DAY <= last_purchase) AS is_complete

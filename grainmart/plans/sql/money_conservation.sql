@@ -1,4 +1,4 @@
--- Reference result of money_conservation, continuing the WITH list of order_facts.sql.
+-- Expected rows of money_conservation, over the tables that the build has written.
 SELECT 'items' AS measure, 'stg' AS layer, CAST(sum(item_price) AS DECIMAL(22,2)) AS total FROM stg_order_items
 UNION ALL SELECT 'items', 'int', CAST(sum(items_value) AS DECIMAL(22,2)) FROM items_by_order
 UNION ALL SELECT 'items', 'fct_orders', CAST(sum(items_value) AS DECIMAL(22,2)) FROM fct_orders

@@ -1,4 +1,4 @@
--- Reference result of orders_per_person_buckets, continuing the WITH list of order_facts.sql.
+-- Expected rows of orders_per_person_buckets, over the tables that the build has written.
 SELECT CASE WHEN orders_per_customer <= 3 THEN CAST(orders_per_customer AS VARCHAR) ELSE '4+' END AS bucket,
   CAST(sum(n_customers) AS BIGINT) AS n_customers, sum(pct_of_customers) AS pct_of_customers, sum(pct_of_orders) AS pct_of_orders,
   sum(pct_of_items_value) AS pct_of_items_value

@@ -1,4 +1,4 @@
--- Reference result of spike_months_comparison, continuing the WITH list of order_facts.sql.
+-- Expected rows of spike_months_comparison, over the tables that the build has written.
 SELECT spike_orders, spike_late, other_orders, other_late,
   round(100.0 * spike_late::DOUBLE / nullif(spike_orders, 0), 2) AS spike_late_rate_pct,
   round(100.0 * other_late::DOUBLE / nullif(other_orders, 0), 2) AS other_late_rate_pct,

@@ -1,4 +1,4 @@
--- Reference result of state_speed_bands, continuing the WITH list of order_facts.sql.
+-- Expected rows of state_speed_bands, over the tables that the build has written.
 SELECT CASE WHEN late_rate_pct >= 12 THEN 'states at or above 12%' ELSE 'states below 12%' END AS band,
   count(*) AS n_states, CAST(sum(n_orders) AS BIGINT) AS n_orders, round(avg(median_handover_days), 2) AS avg_median_handover_days,
   round(avg(median_delivery_days), 2) AS avg_median_delivery_days, round(avg(median_promised_days), 2) AS avg_median_promised_days

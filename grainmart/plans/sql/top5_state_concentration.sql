@@ -1,4 +1,4 @@
--- Reference result of top5_state_concentration, continuing the WITH list of order_facts.sql.
+-- Expected rows of top5_state_concentration, over the tables that the build has written.
 SELECT top_orders, top_late, all_orders, all_late, round(100.0 * top_orders::DOUBLE / nullif(all_orders, 0), 1) AS pct_orders_top,
   round(100.0 * top_late::DOUBLE / nullif(all_late, 0), 1) AS pct_late_top
 FROM (SELECT CAST(coalesce(sum(n_orders) FILTER (WHERE rk <= 5), 0) AS BIGINT) AS top_orders,

@@ -111,16 +111,13 @@ def geolocation_points(raw: DataFrame) -> DataFrame:
 def stg_geolocation(raw: DataFrame, exact: bool = True, relative_error: float = 0.001) -> DataFrame:
     """One row per zip prefix: median coordinates, modal (city, state), point count.
 
-    Every aggregate is split so a hot prefix never lands whole in one task:
-    counts and modal spelling pre-aggregate map-side, and the exact medians
-    use a rank search over value buckets rather than a per-prefix value list.
+    Every aggregate is split so a hot prefix never lands whole in one task.
     """
     points = geolocation_points(raw)
-    counts = points.groupBy("zip_prefix").agg(F.count(F.lit(1)).alias("source_points"))
-    place = modal_value(points, "zip_prefix", ["city", "state"])
+    place = modal_value(points, "zip_prefix", ["city", "state"], total="source_points")
     if exact:
         coords = exact_median_by_key(points, "zip_prefix", ["lat", "lng"])
     else:
         coords = approx_median_by_key(points, "zip_prefix", ["lat", "lng"], relative_error)
-    return (counts.join(coords, "zip_prefix", "left").join(place, "zip_prefix", "left")
+    return (place.join(coords, "zip_prefix", "left")
             .select("zip_prefix", "lat", "lng", "city", "state", "source_points"))

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grainmart.sources.raw import CSV_READ, CSV_WRITE
+
 TOLERANCE = 0.01
 
 
@@ -50,12 +52,12 @@ def reconciliation_frame(spark: SparkSession, result: Reconciliation) -> DataFra
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE).csv(path)
 
 
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read an exported CSV with the schema of the result it was written from."""
-    return spark.read.schema(like.schema).option("header", True).csv(path)
+    return spark.read.schema(like.schema).options(**CSV_READ).csv(path)
 
 
 def _export_one(spark: SparkSession, path: str, df: DataFrame, column: str | None) -> tuple[Reconciliation, int]:

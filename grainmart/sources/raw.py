@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+#: Quotes are doubled inside quoted values. Text is empty where the file has two quotes, and NULL where it has nothing.
+#: The value that stands for NULL is one that no file can hold; nothing at all is NULL anyway.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_READ = CSV_FORMAT | {"multiLine": True, "emptyValue": "", "nullValue": "\0"}
+CSV_WRITE = CSV_FORMAT | {"emptyValue": '""', "nullValue": ""}
+
+
 @dataclass(frozen=True)
 class Source:
     name: str
@@ -53,6 +60,10 @@ SOURCES: dict[str, Source] = {
 }
 
 
+#: Lines sold through campaigns: a separate, optional export with the columns of ``order_items``.
+CAMPAIGN_ITEMS = Source("campaign_items", SOURCES["order_items"].columns)
+
+
 class MissingSourcesError(FileNotFoundError):
     """Raised before any read when one or more sources are absent."""
 
@@ -73,6 +84,20 @@ def source_path(source_dir: str, name: str, fmt: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def source_state(spark: SparkSession, source_dir: str, names: Iterable[str], fmt: str = "parquet") -> list[tuple[int, ...]]:
+    """Time, size and number of files of each source; differs when a source has changed."""
+    found = []
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_path(source_dir, name, fmt))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            total = fs.getContentSummary(path)
+            found.append((fs.getFileStatus(path).getModificationTime(), total.getLength(), total.getFileCount()))
+        else:
+            found.append(())
+    return found
+
+
 def check_sources(spark: SparkSession, source_dir: str, names: Iterable[str] = SOURCES, fmt: str = "parquet") -> None:
     """Fail before reading anything, naming every missing source at once."""
     missing = [n for n in names if not path_exists(spark, source_path(source_dir, n, fmt))]
@@ -83,17 +108,15 @@ def check_sources(spark: SparkSession, source_dir: str, names: Iterable[str] = S
 def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one source with every column as text, in header order.
 
-    CSV is read with an explicit all-text schema (no inference pass) and
-    multiLine so that a quoted comment with line breaks stays one value.
+    CSV is read with an explicit all-text schema (no inference pass). A quoted
+    value keeps its line breaks, and a quoted empty value stays empty while an
+    absent one is NULL. As quoted line breaks prevent splitting, one CSV file is
+    read by one task: deliver large sources as many files, or as Parquet.
     """
-    src = SOURCES[name]
+    src = CAMPAIGN_ITEMS if name == CAMPAIGN_ITEMS.name else SOURCES[name]
     path = source_path(source_dir, name, fmt)
     if fmt == "csv":
-        df = (spark.read.schema(src.schema)
-              .option("header", True).option("multiLine", True)
-              .option("escape", '"').option("quote", '"')
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .csv(path))
+        df = spark.read.schema(src.schema).options(**CSV_READ).csv(path)
     else:
         df = spark.read.parquet(path)
     return df.select([F.col(c).cast("string").alias(c) for c in src.columns])

@@ -1,94 +1,37 @@
-"""Table store for one build run.
+"""Where a build keeps its tables.
 
-Tables are written as Parquet under a run folder inside the shared folder
-the cluster names in ``spark.checkpoint.dir``. Each run takes a fresh folder,
-so a rebuild never appends to, or deletes, anything it did not write itself;
-rewriting a table inside the run overwrites only that run's copy.
-
-Order-grain tables can be bucketed by their key: the build then joins them
-with no shuffle on the bucketed side, and the bucket layout survives between
-the jobs that read them.
+Tables lie as Parquet in a folder of this application, inside the shared folder
+that the cluster names in ``spark.checkpoint.dir``. A table has one place:
+writing it again replaces it.
 """
 
 from __future__ import annotations
 
-import tempfile
-import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it.
-
-    A cluster must name it (``spark.checkpoint.dir``): every executor writes
-    there. Only a local-mode session, whose executors all share one machine,
-    may run without it; it then gets a fresh scratch folder of its own.
-    """
-    sc = spark.sparkContext
-    folder = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), which every executor can reach."""
+    context = spark.sparkContext
+    folder = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not sc.master.startswith("local"):
-            raise ValueError("spark.checkpoint.dir is not set: name a folder every executor can reach")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="grainmart-"))
-        folder = sc.getCheckpointDir()
+        raise ValueError("spark.checkpoint.dir is not set: name a folder that every executor can reach")
     return folder.rstrip("/")
 
 
 class TableStore:
-    """Writes and reads the tables of one run.
+    """Writes and reads the tables of one build."""
 
-    ``write`` materialises a DataFrame (overwrite) and returns the table as
-    read back from storage, which also cuts the lineage of later jobs.
-    """
-
-    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.run_id = uuid.uuid4().hex[:12]
-        self.root = f"{(root or shared_folder(spark)).rstrip('/')}/grainmart-run-{self.run_id}"
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.database = f"grainmart_{self.run_id}"
-        self._created_db = False
-        self._db_lock = threading.Lock()
-        self.tables: dict[str, tuple[str, str, str | None]] = {}
+        self.root = root or f"{shared_folder(spark)}/grainmart-{uuid.uuid4().hex}"
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _ensure_db(self) -> None:
-        with self._db_lock:
-            if not self._created_db:
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/catalog'")
-                self._created_db = True
-
-    def write(self, layer: str, name: str, df: DataFrame, bucket_by: str | None = None,
-              cluster: bool = True) -> DataFrame:
-        """Write a table (overwrite) and return it as read back.
-
-        With ``bucket_by``, rows are first hash-partitioned on the key
-        (``cluster``) so each task writes one file per bucket it holds.
-        """
-        path = self.path(layer, name)
-        if bucket_by:
-            self._ensure_db()
-            table = f"{self.database}.{layer}_{name}"
-            if cluster:
-                df = df.repartition(self.buckets, bucket_by)
-            (df.write.mode("overwrite").format("parquet")
-             .bucketBy(self.buckets, bucket_by).sortBy(bucket_by)
-             .option("path", path).saveAsTable(table))
-            self.tables[name] = (layer, path, table)
-            return self.spark.table(table)
-        df.write.mode("overwrite").parquet(path)
-        self.tables[name] = (layer, path, None)
-        return self.spark.read.parquet(path)
-
-    def write_csv(self, layer: str, name: str, df: DataFrame) -> str:
-        path = self.path(layer, name)
-        df.write.mode("overwrite").option("header", True).csv(path)
-        return path
-
-    def read(self, name: str) -> DataFrame:
-        layer, path, table = self.tables[name]
-        return self.spark.table(table) if table else self.spark.read.parquet(path)
+    def write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        """Write a table, replacing an earlier one, and return it as read back."""
+        df.write.mode("overwrite").parquet(self.path(layer, name))
+        return self.spark.read.parquet(self.path(layer, name))

@@ -12,6 +12,8 @@ from decimal import Decimal
 import pytest
 
 from grainmart import jobs
+from grainmart.plans import build
+from grainmart.plans.pipeline import pipeline_for
 from grainmart.sources.export import ReconciliationError
 from grainmart.sources.raw import SOURCES, MissingSourcesError, check_sources
 
@@ -217,4 +219,48 @@ def test_layered_build_reports_layers_in_order(spark, folder):
     assert counts["market_orders"] == len(ROWS["market_orders"])
     assert counts["fct_orders"] == counts["stg_orders"] == len(ROWS["market_orders"])
     assert counts["fct_order_items"] <= counts["stg_order_items"]
-    assert counts["kpi_definitions"] == 10
+    assert counts["kpi_definitions"] == 12
+
+
+def files(root):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(root) for f in names}
+
+
+def test_selective_rebuild_leaves_other_layers(spark, folder):
+    jobs.layered_build(spark, folder).collect()
+    root = pipeline_for(spark, folder).store.root.removeprefix("file:")
+    before = files(root)
+    rebuilt = jobs.selective_layer_rebuild(spark, folder).collect()
+    assert [r.layer for r in rebuilt] == ["stg"] * 9 + ["int"] * 3
+    kept = {f for f, at in files(root).items() if before.get(f) == at}
+    assert {f.split(root)[1].split("/")[1] for f in kept} - {"exports"} == {"raw", "qa", "mart", "kpi"}
+    assert len(files(root)) == len(before)
+    with pytest.raises(ValueError, match="no layer matches"):
+        build.rebuild_layers(spark, folder, ["staging"])
+
+
+def test_reruns_see_changed_sources_and_leave_no_copy(spark):
+    root = tempfile.mkdtemp(prefix="grainmart-changing-")
+
+    def put(name, rows):
+        spark.createDataFrame(rows, SOURCES[name].schema).coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+    for name, rows in ROWS.items():
+        put(name, rows)
+    assert jobs.stg_sellers(spark, root).count() == 2
+    assert {r.source_table: r.n_rows for r in jobs.ingest_raw_sources(spark, root).collect()}["sellers"] == 2
+    put("sellers", [*ROWS["sellers"], ("s3", "1", "x", "SP")])
+    assert jobs.stg_sellers(spark, root).count() == 3
+    assert {r.source_table: r.n_rows for r in jobs.ingest_raw_sources(spark, root).collect()}["sellers"] == 3
+    built = {r.table_name: r.n_rows for r in jobs.layered_build(spark, root).collect()}
+    assert built["sellers"] == built["stg_sellers"] == 3
+    store = pipeline_for(spark, root).store.root.removeprefix("file:")
+    before = len(files(store))
+    jobs.layered_build(spark, root).collect()
+    assert len(files(store)) == before
+
+
+def test_two_builds_agree(spark, folder):
+    rows = jobs.rebuild_reproducibility(spark, folder).collect()
+    assert len(rows) == 20 and all(r.identical and r.n_rows_first == r.n_rows_second for r in rows)
+    assert {r.result_name: r.n_rows_first for r in rows}["fct_orders"] == len(ROWS["market_orders"])

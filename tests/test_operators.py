@@ -6,7 +6,10 @@ import random
 import statistics
 
 from grainmart.operators.collapse import collapse_latest, dominant_value, exact_quantile_by_key, modal_value
+from grainmart.functions.parse import parse_int, parse_money, parse_time
+from grainmart.operators.audit import profile_columns
 from grainmart.operators.reshape import pivot_top_n
+from grainmart.sources.export import read_back, write_csv
 
 
 def _median_rows():
@@ -38,16 +41,19 @@ def test_exact_median_matches_brute_force(spark):
     _check_medians(spark)
 
 
-def test_exact_median_splits_hot_key_into_buckets(spark):
-    # The hot key has far more distinct values than the limit, so it takes the bucketed rank search.
-    _check_medians(spark, buckets=8, window_limit=100)
+def test_step_does_not_change_a_median(spark):
+    df = spark.createDataFrame([("a", 0.1), ("a", 0.7), ("b", 0.1), ("b", 0.2), ("b", 1e9)], "k string, v double")
+    for step in (1e-6, 0.01, 0.5, 1e12):
+        got = {r.k: r.v for r in exact_quantile_by_key(df, "k", ["v"], step=step).collect()}
+        assert got == {"a": (0.1 + 0.7) / 2, "b": 0.2}
+        _check_medians(spark, step=step)
 
 
 def test_exact_p90_interpolates(spark):
     df = spark.createDataFrame([("k", float(x)) for x in [1, 2, 3, 4, 10]], "k string, v double")
     # position 0.9 * 4 = 3.6 -> 4 + 0.6 * (10 - 4)
     assert abs(exact_quantile_by_key(df, "k", ["v"], 0.9).first().v - 7.6) < 1e-9
-    assert abs(exact_quantile_by_key(df, "k", ["v"], 0.9, buckets=4, window_limit=1).first().v - 7.6) < 1e-9
+    assert abs(exact_quantile_by_key(df, "k", ["v"], 0.9, step=100.0).first().v - 7.6) < 1e-9
 
 
 def test_dominant_value_ties_and_nulls(spark):
@@ -78,6 +84,47 @@ def test_collapse_latest_orders_nulls_last(spark):
     assert got == {"o1": "r3", "o2": "ra"}
 
 
+def test_latest_row_is_the_same_in_every_time_zone(spark):
+    import datetime as dt
+    # In Sao Paulo, clocks went from 00:00 to 01:00 on this day.
+    rows = [("o1", dt.datetime(2017, 10, 15, 0, 30), "older"), ("o1", dt.datetime(2017, 10, 15, 1, 10), "newer")]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            df = spark.createDataFrame(rows, "o string, at timestamp_ntz, r string")
+            assert collapse_latest(df, "o", [("at", True)], ["r"]).first().r == "newer"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_number_and_time_texts(spark):
+    texts = ["12\n", "2.49999999999", "2.5", "-2.5", "1.00499999999", "1.005", "2017-01-02\n", " 7 ", "1e3"]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "i int, x string")
+    got = df.orderBy("i").select(parse_int("x"), parse_money("x"), parse_time("x")).collect()
+    assert [r[0] for r in got] == [None, 2, 3, -3, 1, 1, None, 7, None]
+    assert [r[1] and str(r[1]) for r in got] == [None, "2.50", "2.50", "-2.50", "1.00", "1.01", None, "7.00", None]
+    assert {r[2] for r in got} == {None}
+
+
+def test_column_profile(spark):
+    rows = [("b", 2, None), ("a", 10, None), ("a", None, None), ("", 9, None), ("c" * 30, 9, None)]
+    df = spark.createDataFrame(rows, "s string, n int, void string")
+    got = {r.column_name: r for r in profile_columns(df, "t", "one row", "s").collect()}
+    assert (got["s"].n_nulls, got["s"].n_distinct, got["s"].samples) == (0, 4, ", a, b")
+    assert (got["n"].n_nulls, got["n"].null_pct, got["n"].n_distinct, got["n"].samples) == (1, 20.0, 3, "2, 9, 10")
+    assert (got["void"].n_nulls, got["void"].n_distinct, got["void"].samples) == (5, 0, "")
+    empty = profile_columns(df.where("false"), "t", "one row", "s").collect()
+    assert {(r.n_rows, r.n_nulls, r.null_pct, r.n_distinct) for r in empty} == {(0, 0, None, 0)}
+
+
+def test_csv_keeps_empty_apart_from_null(spark, tmp_path):
+    rows = [("a", "", None), (None, 'said "x",\r\nthen left', "  s "), ("", "\n", "\\"), ("b", '\\"', "é")]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    write_csv(df, str(tmp_path / "out"))
+    assert sorted(map(tuple, read_back(spark, str(tmp_path / "out"), df).collect()), key=repr) == sorted(rows, key=repr)
+
+
 def test_pivot_top_n_folds_the_rest(spark):
     rows = [("m1", "card", 5), ("m1", "slip", 3), ("m1", "voucher", 1), ("m2", "card", 2), ("m2", "debit", 4),
             ("m2", "voucher", 1)]

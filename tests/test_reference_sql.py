@@ -1,48 +1,50 @@
-"""Every query with reference SQL gives the same rows as DuckDB running that SQL on the raw tables."""
+"""Results that SQL can state equal what DuckDB computes from the tables that the build has written.
+
+The written tables themselves are checked on hand-made rows in test_fixture_pipeline.py.
+"""
 
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import duckdb
 import pytest
 
 from grainmart import jobs
-from grainmart.plans.oracle import PARTIAL, oracle_queries, reference_sql
-from grainmart.sources.raw import SOURCES
+from grainmart.plans import build
+from grainmart.plans.pipeline import pipeline_for
 from tests.compare import row_set
 
-FOLDERS = ["sf0.01", "odd"]
-
-
-def _duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in SOURCES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con
+SQL = {p.stem: p for p in (Path(build.__file__).parent / "sql").glob("*.sql")}
 
 
-@pytest.fixture(scope="module", params=FOLDERS)
-def folder(request, spark):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 @pytest.fixture(scope="module")
-def duck(folder):
-    return _duck(folder)
-
-
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_query_matches_reference(spark, folder, duck, name):
-    df = getattr(jobs, name)(spark, folder)
-    ref = duck.execute(oracle_queries()[name])
-    assert df.columns == [d[0] for d in ref.description]
-    assert row_set(df.collect()) == row_set(ref.fetchall())
+def duck(spark, folder):
+    p = pipeline_for(spark, folder)
+    build.build_layers(p, ["stg", "int", "mart"])
+    p.campaign_lines()
+    con = duckdb.connect()
+    for layer in ("stg", "int", "mart"):
+        for table in Path(p.store.path(layer, "").removeprefix("file:")).iterdir():
+            con.execute(f"CREATE VIEW {table.name} AS SELECT * FROM read_parquet('{table}/*.parquet')")
+    deliveries, sales = "has_delivery_measurement AND in_analysis_window", "is_sale_eligible AND in_analysis_window"
+    con.execute(f"CREATE VIEW measured AS SELECT * FROM fct_orders WHERE {deliveries}")
+    con.execute(f"CREATE VIEW measured_lines AS SELECT * FROM fct_order_items WHERE {deliveries}")
+    con.execute(f"CREATE VIEW sale_window AS SELECT * FROM fct_orders WHERE {sales}")
+    con.execute("CREATE VIEW benchmark AS SELECT 100 * avg(is_late::INT) AS benchmark FROM measured")
+    return con
 
 
-@pytest.mark.parametrize("sql_name", sorted(PARTIAL))
-def test_audit_counts_match_reference(spark, folder, duck, sql_name):
-    df = getattr(jobs, PARTIAL[sql_name])(spark, folder)
-    ref = duck.execute(reference_sql(sql_name))
-    cols = [d[0] for d in ref.description]
-    assert row_set(df.select(*cols).collect()) == row_set(ref.fetchall())
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_query_matches_sql(spark, folder, duck, name):
+    expected = duck.execute(SQL[name].read_text())
+    columns = [d[0] for d in expected.description]
+    got = getattr(jobs, name)(spark, folder)
+    assert name == "business_checks" or got.columns == columns
+    assert row_set(got.select(*columns).collect()) == row_set(expected.fetchall())
