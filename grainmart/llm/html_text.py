@@ -33,7 +33,7 @@ ASIDE_NAME = re.compile(
     r"""contentinfo|cookies?|footer|header|menu|modal|navbar|navigation|nav|newsletter|notice|popup|promo|related|share|sidebar|"""
     r"""social|sponsored|subscribe)(?=[-_\s"'>]|$)""", re.I)
 KEPT = frozenset(("html", "body", "main", "article"))
-TAG_COST, UNKNOWN_TAG = 10.0, 0.5
+TAG_COST, UNKNOWN_TAG = 10.0, 0.1
 
 
 def tokens(page: str) -> Iterator[tuple[str, str, str]]:
@@ -86,7 +86,7 @@ def main_text(page: str, costs: dict[str, float]) -> str:
 
 
 def learn_costs(pages: DataFrame, html: str = "html", labelled_pages: int = 5000) -> dict[str, float]:
-    """Cost of each tag, from pages whose markup labels their main text with one ``article`` element.
+    """Cost of each tag outside asides, from pages whose markup labels their main text with one ``article`` element.
 
     A bounded sample of about ``labelled_pages`` of them, chosen by a hash, is used.
     """
@@ -100,7 +100,7 @@ def learn_costs(pages: DataFrame, html: str = "html", labelled_pages: int = 5000
         for batch in batches:
             for page in batch["html"].to_pylist():
                 counter = outside
-                for name, closing, _ in tokens(page):
+                for name, closing in without_asides(page):
                     if name == "article":
                         counter = outside if closing else inside
                     elif name:

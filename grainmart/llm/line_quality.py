@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grainmart.llm.columns import let, words
 
-SENTENCE_END = r"""[.!?:;…。][)\]"'»”’]*\s*$"""
+SENTENCE_END = r"""[.!?:;…。][\s)\]"'»”’]*$"""
 NOISE = r"[#*$%&|<>]+|[!?]{2,}"
 SEPARATORS = r"[|»›•·]"
 NAVIGATION = r"(?i)^\W*(home|menu|log ?in|sign (in|up)|next( page)?|previous( page)?|read more|back to top|share( this)?|search)\W*$"
