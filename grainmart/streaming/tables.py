@@ -1,168 +1,81 @@
 """Incrementally maintained order tables and the streams that feed them.
 
-Each table is an ``IncrementalTable`` whose recompute step is the batch
-function itself (staging, collapses, fact, KPI), restricted to the keys a
-batch touches, so after all input the table equals the batch result.
-Late rows are simply logged: an item that arrives before its order is kept in
-the log and joins as soon as the order arrives, because the order's arrival
-touches its key and the recompute reads every logged row of that key.
+Each table's rows are computed by the batch functions (staging, collapses, fact),
+restricted to the keys a batch touches, so after all input the table equals the
+batch result. Late rows are simply logged: an item that arrives before its order
+joins as soon as the order arrives, because that touches the order's key.
+
+Monthly late rates and cohorts are aggregates of the maintained order fact: run
+``reports.late_rate_monthly`` or ``kpis.kpi_cohort_retention_90d`` on its current version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grainmart.functions.parse import parse_time
 from grainmart.operators.collapse import collapse_latest
-from grainmart.operators.rates import cohorts_from_people, first_and_repeat
 from grainmart.plans import orders as order_plans
-from grainmart.plans import reports, staging
-from grainmart.plans.orders import SALE_EXCLUDED_STATUSES
+from grainmart.plans import staging
 from grainmart.sources.raw import SOURCES
-from grainmart.streaming.upsert import BATCH_COLUMN, IncrementalTable, Source, semi_join
+from grainmart.streaming.upsert import BATCH_COLUMN, IncrementalTable, Log, Source, semi_join
 
 
 def _latest(df: DataFrame, key: str) -> DataFrame:
-    """The most recently logged row per key (a replacement row supersedes the earlier one)."""
+    """The last logged version of each row. Of several in one batch, the first in order of their values."""
     keep = [c for c in df.columns if c != key]
-    return collapse_latest(df, key, [(BATCH_COLUMN, True)], keep)
-
+    return collapse_latest(df, key, [(BATCH_COLUMN, True), *[(c, False) for c in keep if c != BATCH_COLUMN]], keep)
 
-def _raw_empty(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SOURCES[name].schema)
 
+def _source(name: str, key: str, touched=None) -> Source:
+    return Source(name, SOURCES[name].columns, key, touched or (lambda batch, log: batch.select(key)))
 
-def _by_order(batch: DataFrame, log: dict[str, DataFrame]) -> DataFrame:
-    return batch.select("order_id")
 
+def month_number(at: str) -> Column:
+    """Table partition: month as yyyymm, 0 without a time. Updates come mostly for recent months."""
+    return F.coalesce(F.date_format(at, "yyyyMM").cast("int"), F.lit(0))
 
-# -- order fact ------------------------------------------------------------------------
 
-def order_fact_table(spark: SparkSession, root: str, geolocation: DataFrame,
+def order_fact_table(spark: SparkSession, root: str, geolocation: DataFrame | None = None,
                      customers: DataFrame | None = None) -> IncrementalTable:
     """The order fact, upserted per touched order and partitioned by purchase month.
 
-    ``geolocation`` is the staged gazetteer; ``customers`` optionally gives
-    raw customer records held as a table (streamed customer rows override them).
+    ``geolocation`` is the staged gazetteer; ``customers`` optionally gives raw
+    customer records held as a table (streamed customer rows override them).
+    Sources that never arrive leave their columns empty.
     """
-    static_customers = customers
-
-    def customers_touched(batch: DataFrame, log: dict[str, DataFrame]) -> DataFrame:
-        return log["market_orders"].join(batch.select("customer_id").distinct(), "customer_id", "left_semi") \
-            .select("order_id")
-
-    def compute(log: dict[str, DataFrame], keys: DataFrame) -> DataFrame:
-        orders = semi_join(_latest(log["market_orders"], "order_id"), keys, "order_id")
-        cust = log["customers"]
-        if static_customers is not None:
-            cust = static_customers.select(*SOURCES["customers"].columns, F.lit(-1).cast("bigint")
-                                           .alias(BATCH_COLUMN)).unionByName(cust)
-        cust = _latest(cust, "customer_id").join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
-        lines = {n: semi_join(log[n], keys, "order_id") for n in ("order_items", "order_payments", "order_reviews")}
+    if geolocation is None:
+        geolocation = staging.stg_geolocation(spark.createDataFrame([], SOURCES["geolocation"].schema))
+
+    def customers_touched(batch: DataFrame, log: Log) -> DataFrame:
+        # A customer record belongs to one order; the log finds orders by id only, so two columns of it are scanned.
+        return semi_join(log("market_orders").select("order_id", "customer_id"), batch, "customer_id").select("order_id")
+
+    def compute(log: Log, keys: DataFrame) -> DataFrame:
+        orders = _latest(log("market_orders", keys), "order_id")
+        buyers = orders.select("customer_id").distinct()
+        records = log("customers", buyers)
+        if customers is not None:
+            held = customers.select(*SOURCES["customers"].columns, F.lit(-1).cast("bigint").alias(BATCH_COLUMN))
+            records = semi_join(held, buyers, "customer_id").unionByName(records)
         return order_plans.fct_orders(
-            staging.stg_orders(orders), staging.stg_customers(cust),
-            order_plans.items_by_order(staging.stg_order_items(lines["order_items"])),
-            order_plans.payments_by_order(staging.stg_order_payments(lines["order_payments"])),
-            order_plans.reviews_by_order(staging.stg_order_reviews(lines["order_reviews"])),
-            geolocation)
-
-    sources = [Source("market_orders", SOURCES["market_orders"].columns, _by_order),
-               Source("customers", SOURCES["customers"].columns, customers_touched),
-               Source("order_items", SOURCES["order_items"].columns, _by_order),
-               Source("order_payments", SOURCES["order_payments"].columns, _by_order),
-               Source("order_reviews", SOURCES["order_reviews"].columns, _by_order)]
-    return IncrementalTable(spark, root, "order_id", "string", sources, compute, partition_of=purchase_month)
+            staging.stg_orders(orders), staging.stg_customers(_latest(records, "customer_id")),
+            order_plans.items_by_order(staging.stg_order_items(log("order_items", keys))),
+            order_plans.payments_by_order(staging.stg_order_payments(log("order_payments", keys))),
+            order_plans.reviews_by_order(staging.stg_order_reviews(log("order_reviews", keys))), geolocation)
 
-
-def purchase_month(fct: DataFrame) -> F.Column:
-    """Order-fact partition: purchase month as yyyymm (0 without a purchase time).
-
-    Updates (deliveries, reviews) come mostly for recent orders, so a batch
-    rewrites the few recent months it touches and carries the rest over.
-    """
-    return F.coalesce(F.date_format("purchased_at", "yyyyMM").cast("int"), F.lit(0))
+    lines = [_source(name, "order_id") for name in ("market_orders", "order_items", "order_payments", "order_reviews")]
+    return IncrementalTable(spark, root, "order_id", "string", [*lines, _source("customers", "customer_id", customers_touched)],
+                            compute, lambda fct: month_number("purchased_at"))
 
 
-# -- latest review per order -------------------------------------------------------------
-
 def review_collapse_table(spark: SparkSession, root: str) -> IncrementalTable:
-    def compute(log: dict[str, DataFrame], keys: DataFrame) -> DataFrame:
-        rows = semi_join(log["order_reviews"], keys, "order_id")
-        return order_plans.reviews_by_order(staging.stg_order_reviews(rows))
-
-    return IncrementalTable(spark, root, "order_id", "string",
-                            [Source("order_reviews", SOURCES["order_reviews"].columns, _by_order)], compute)
-
-
-# -- monthly late rate ---------------------------------------------------------------------
-
-def _month_of(raw_orders: DataFrame) -> DataFrame:
-    return raw_orders.select(F.trunc(F.to_date(parse_time("order_purchase_timestamp")), "month")
-                             .alias("purchase_month"))
-
-
-def late_rate_monthly_table(spark: SparkSession, root: str) -> IncrementalTable:
-    def orders_touched(batch: DataFrame, log: dict[str, DataFrame]) -> DataFrame:
-        # Every logged version of a changed order: its old month changes too.
-        return _month_of(log["market_orders"].join(batch.select("order_id").distinct(), "order_id", "left_semi"))
-
-    def reviews_touched(batch: DataFrame, log: dict[str, DataFrame]) -> DataFrame:
-        return _month_of(_latest(log["market_orders"], "order_id")
-                         .join(batch.select("order_id").distinct(), "order_id", "left_semi"))
-
-    def compute(log: dict[str, DataFrame], months: DataFrame) -> DataFrame:
-        orders = _latest(log["market_orders"], "order_id")
-        orders = orders.withColumn("_month", F.trunc(F.to_date(parse_time("order_purchase_timestamp")), "month"))
-        orders = orders.join(months.select(F.col("purchase_month").alias("_month")), "_month", "left_semi") \
-            .drop("_month")
-        reviews = log["order_reviews"].join(orders.select("order_id"), "order_id", "left_semi")
-        fct = order_plans.fct_orders(
-            staging.stg_orders(orders), staging.stg_customers(_raw_empty(spark, "customers")),
-            order_plans.items_by_order(staging.stg_order_items(_raw_empty(spark, "order_items"))),
-            order_plans.payments_by_order(staging.stg_order_payments(_raw_empty(spark, "order_payments"))),
-            order_plans.reviews_by_order(staging.stg_order_reviews(reviews)),
-            staging.stg_geolocation(_raw_empty(spark, "geolocation")))
-        return reports.late_rate_monthly(fct)
-
-    return IncrementalTable(spark, root, "purchase_month", "date", [
-        Source("market_orders", SOURCES["market_orders"].columns, orders_touched),
-        Source("order_reviews", SOURCES["order_reviews"].columns, reviews_touched)], compute)
-
-
-# -- cohort retention ------------------------------------------------------------------------
-
-def cohort_people_table(spark: SparkSession, root: str, days: int = 90) -> IncrementalTable:
-    """Per person: first eligible purchase, repeat within ``days``, last purchase.
-
-    A late order earlier than a person's known first order touches that
-    person, so the person's cohort is recomputed and may move earlier.
-    """
-    def orders_touched(batch: DataFrame, log: dict[str, DataFrame]) -> DataFrame:
-        cust = _latest(log["customers"], "customer_id")
-        return batch.select("customer_id").join(cust, "customer_id", "inner").select("customer_unique_id")
-
-    def customers_touched(batch: DataFrame, log: dict[str, DataFrame]) -> DataFrame:
-        # A replaced customer row can move its orders from one person to another.
-        old = log["customers"].join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
-        return old.select("customer_unique_id")
-
-    def compute(log: dict[str, DataFrame], people: DataFrame) -> DataFrame:
-        cust = semi_join(_latest(log["customers"], "customer_id"), people, "customer_unique_id")
-        orders = _latest(log["market_orders"], "order_id").join(cust.select("customer_id"), "customer_id", "left_semi")
-        staged = staging.stg_orders(orders).join(cust.select("customer_id", "customer_unique_id"), "customer_id")
-        eligible = staged.where(~F.col("order_status").isin(*SALE_EXCLUDED_STATUSES))
-        return first_and_repeat(eligible.select("customer_unique_id", "purchased_at"), "customer_unique_id",
-                                "purchased_at", days)
-
-    return IncrementalTable(spark, root, "customer_unique_id", "string", [
-        Source("market_orders", SOURCES["market_orders"].columns, orders_touched),
-        Source("customers", SOURCES["customers"].columns, customers_touched)], compute)
-
-
-def cohort_retention_from(people: IncrementalTable, days: int = 90) -> DataFrame:
-    return cohorts_from_people(people.current(), days)
+    """The latest review of each order, partitioned by the month it was written."""
+    return IncrementalTable(
+        spark, root, "order_id", "string", [_source("order_reviews", "order_id")],
+        lambda log, keys: order_plans.reviews_by_order(staging.stg_order_reviews(log("order_reviews", keys))),
+        lambda reviews: month_number("review_created_at"))
 
 
 # -- streams ---------------------------------------------------------------------------------

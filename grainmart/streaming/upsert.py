@@ -2,29 +2,25 @@
 
 A batch is applied in five steps:
 
-1. its rows are appended to a per-source log (one folder per batch),
-2. the keys it touches are derived (directly, or through rows already logged)
-   and written once,
-3. the result rows of only those keys are recomputed from the whole log with
-   the same batch functions that build the table from scratch, and written,
-4. the partitions to rewrite are found: those of the recomputed rows and those
+1. its rows are appended to a log for each source, dealt to folders by a hash
+   of the source's key (one folder for a small batch, more for a large one),
+2. the keys it touches are derived and written once,
+3. the result rows of only those keys are computed again, by the same functions
+   that build the table from scratch; of the log, only folders that can hold
+   these keys are read,
+4. the partitions to rewrite are found: those of the new result rows, and those
    where the previous version holds a touched key (a scan of two columns),
-5. only those partitions are rewritten: their previous rows without the
-   touched keys, plus the recomputed rows. Every other partition is carried
-   over by reference in the version's manifest (partition -> folder).
-
-A table's partition of a row is a small integer: a hash bucket of the key by
-default, or a column the caller picks for locality (the order fact uses the
-purchase month, so updates of recent orders rewrite recent months only).
+5. only those partitions are rewritten: their previous rows without the touched
+   keys, plus the new rows. The version's manifest (partition -> folder) takes
+   over every other partition as it is.
 
 A commit marker holding the manifest is written last. A batch whose marker
-exists is skipped, so replaying a batch (after a restart, or twice by
-mistake) changes nothing, and a batch that failed half way is redone in a
-fresh attempt folder whose files nobody reads until its marker exists.
-Nothing is ever deleted.
+exists is skipped, so replaying a batch changes nothing, and a batch that failed
+half way is redone in a fresh attempt folder whose files nobody reads until its
+marker exists. Nothing is ever deleted.
 
-Structured Streaming drives the same object from ``foreachBatch``: the epoch
-id is the batch id and the stream's checkpoint remembers the source offsets.
+Structured Streaming drives the same object from ``foreachBatch``: the epoch id
+is the batch id and the stream's checkpoint remembers the source offsets.
 """
 
 from __future__ import annotations
@@ -32,36 +28,27 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 BATCH_COLUMN = "_batch"
 PART_COLUMN = "_part"
+PARTS_COLUMN = "_parts"
+SLOTS = 4096  # most folders that one batch's log is dealt to
+ROWS_PER_FOLDER = 1_000_000
+
+
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a pattern, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(f.getPath().toString()) for f in found or [])
 
 
-def key_bucket(key: str, buckets: int) -> Callable[[DataFrame], Column]:
-    """Partition rows by a hash bucket of their key."""
-    return lambda df: F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def slot(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int")
 
 
 def semi_join(df: DataFrame, keys: DataFrame, key: str, anti: bool = False) -> DataFrame:
@@ -72,81 +59,95 @@ def semi_join(df: DataFrame, keys: DataFrame, key: str, anti: bool = False) -> D
 
 @dataclass
 class Source:
-    """A logged input with its columns; ``touched(batch_rows, log)`` gives the keys a batch touches.
+    """A logged input. ``touched(batch_rows, log)`` gives the table's keys that a batch touches.
 
-    Logged rows carry the id of the batch that brought them in ``_batch``, so
-    a later replacement row of the same entity can supersede an earlier one.
+    The log finds rows by ``key``. Logged rows carry the id of the batch that
+    brought them in ``_batch``, so that a later version of a row can replace an earlier one.
     """
     name: str
     columns: tuple[str, ...]
-    touched: Callable[[DataFrame, dict[str, DataFrame]], DataFrame]
+    key: str
+    touched: Callable[[DataFrame, Log], DataFrame]
 
     @property
     def schema(self) -> str:
         return ", ".join([f"{c} string" for c in self.columns] + [f"{BATCH_COLUMN} bigint"])
 
 
+class Log:
+    """The logged rows of several sources, over given batches (batch id -> attempt id)."""
+
+    def __init__(self, spark: SparkSession, root: str, sources: dict[str, Source], batches: dict[int, str]):
+        self.spark, self.root, self.sources, self.batches = spark, root, sources, batches
+
+    def path(self, name: str, batch: int, attempt: str) -> str:
+        return f"{self.root}/log/{name}/batch={batch:012d}/attempt={attempt}"
+
+    def append(self, name: str, batch: int, attempt: str, rows: DataFrame) -> DataFrame:
+        """Write one batch of a source, and return it as read back."""
+        source = self.sources[name]
+        wanted = min(SLOTS, rows.count() // ROWS_PER_FOLDER + 1)
+        parts = 1 << (wanted - 1).bit_length()
+        (rows.select(*[F.col(c).cast("string") for c in source.columns], F.lit(batch).cast("bigint").alias(BATCH_COLUMN),
+                     F.lit(parts).alias(PARTS_COLUMN), (slot(source.key) % parts).alias(PART_COLUMN))
+         .hint("rebalance", PART_COLUMN).write.mode("errorifexists").partitionBy(PARTS_COLUMN, PART_COLUMN)
+         .parquet(self.path(name, batch, attempt)))
+        return self.spark.read.schema(source.schema).parquet(self.path(name, batch, attempt))
+
+    def __call__(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """All rows of a source, or those with the given keys, for which only their folders are read."""
+        source = self.sources[name]
+        written = set(matching_folders(self.spark, f"{self.root}/log/{name}/batch=*/attempt=*"))
+        paths = [p for p in written if any(p.endswith(self.path(name, b, a).removeprefix(self.root)) for b, a in self.batches.items())]
+        schema = f"{source.schema}, {PARTS_COLUMN} int, {PART_COLUMN} int"
+        rows = (self.spark.read.schema(schema).option("basePath", f"{self.root}/log/{name}").parquet(*sorted(paths)) if paths
+                else self.spark.createDataFrame([], schema))
+        if keys is not None:
+            slots = {r[0] for r in keys.select(slot(source.key)).distinct().collect()}
+            folders = [(F.col(PARTS_COLUMN) == n) & F.col(PART_COLUMN).isin(sorted({s % n for s in slots}))
+                       for n in (1 << i for i in range(SLOTS.bit_length()))]
+            rows = semi_join(rows.where(reduce(lambda a, b: a | b, folders)), keys, source.key)
+        return rows.select(*source.columns, BATCH_COLUMN)
+
+
 class IncrementalTable:
     """A table of one row per ``key``, maintained from logged source batches.
 
-    ``compute(log, keys)`` must return the table's rows for the given keys
-    (a one-column DataFrame named ``key``) from the complete source log.
-    ``partition_of(rows)`` gives each row's partition, an integer computed
-    from the row's own columns (default: one of ``buckets`` key-hash buckets).
+    ``compute(log, keys)`` must return the table's rows for the given keys (a
+    one-column DataFrame named ``key``). ``partition_of(rows)`` gives each row's
+    partition, an integer computed from the row's own columns; one that groups
+    rows which change together keeps the rewritten part small.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, key_type: str, sources: list[Source],
-                 compute: Callable[[dict[str, DataFrame], DataFrame], DataFrame],
-                 partition_of: Callable[[DataFrame], Column] | None = None, buckets: int = 64):
+                 compute: Callable[[Log, DataFrame], DataFrame], partition_of: Callable[[DataFrame], Column]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.key_type = key_type
         self.sources = {s.name: s for s in sources}
         self.compute = compute
-        self.partition_of = partition_of or key_bucket(key, buckets)
+        self.partition_of = partition_of
 
     # -- committed state ------------------------------------------------------
     def committed(self) -> dict[int, str]:
         """batch id -> attempt id of every committed batch."""
-        out: dict[int, str] = {}
-        for b in list_children(self.spark, f"{self.root}/commits"):
-            batch = int(b.split("=")[1])
-            for a in list_children(self.spark, f"{self.root}/commits/{b}"):
-                if exists(self.spark, f"{self.root}/commits/{b}/{a}/_SUCCESS"):
-                    out[batch] = a.split("=")[1]
-                    break
-        return out
-
-    def _log_path(self, source: str, batch: int, attempt: str) -> str:
-        return f"{self.root}/log/{source}/batch={batch:012d}/attempt={attempt}"
+        markers = matching_folders(self.spark, f"{self.root}/commits/batch=*/attempt=*/_SUCCESS")
+        parts = [m.split("/")[-3:-1] for m in markers]
+        return {int(batch.split("=")[1]): attempt.split("=")[1] for batch, attempt in parts}
 
     def _work_path(self, kind: str, batch: int, attempt: str) -> str:
         return f"{self.root}/{kind}/batch={batch:012d}/attempt={attempt}"
 
-    def _commit_path(self, batch: int, attempt: str) -> str:
-        return self._work_path("commits", batch, attempt)
-
-    def _empty(self, schema: str) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
+    def _log(self, batches: dict[int, str]) -> Log:
+        return Log(self.spark, self.root, self.sources, batches)
 
     def manifest(self, batch: int, attempt: str) -> dict[int, str]:
         """Partition -> folder of one committed version (one row per partition)."""
-        return {r.part: r.path for r in self.spark.read.parquet(self._commit_path(batch, attempt)).collect()}
-
-    def log(self, extra: dict[int, str] | None = None) -> dict[str, DataFrame]:
-        """Every logged row of every source, over committed batches (plus ``extra``)."""
-        batches = dict(self.committed())
-        batches.update(extra or {})
-        out = {}
-        for name, src in self.sources.items():
-            paths = [self._log_path(name, b, a) for b, a in sorted(batches.items())
-                     if exists(self.spark, self._log_path(name, b, a))]
-            out[name] = self.spark.read.schema(src.schema).parquet(*paths) if paths else self._empty(src.schema)
-        return out
+        return {r.part: r.path for r in self.spark.read.parquet(self._work_path("commits", batch, attempt)).collect()}
 
     def _no_keys(self) -> DataFrame:
-        return self._empty(f"{self.key} {self.key_type}")
+        return self.spark.createDataFrame([], f"{self.key} {self.key_type}")
 
     def _read(self, manifest: dict[int, str]) -> DataFrame | None:
         paths = [manifest[p] for p in sorted(manifest)]
@@ -159,7 +160,7 @@ class IncrementalTable:
         if batches:
             b = max(batches)
             table = self._read(self.manifest(b, batches[b]))
-        return table if table is not None else self.compute(self.log(), self._no_keys())
+        return table if table is not None else self.compute(self._log(batches), self._no_keys())
 
     # -- applying a batch -------------------------------------------------------
     def apply(self, batch: int, rows: dict[str, DataFrame]) -> DataFrame:
@@ -169,19 +170,10 @@ class IncrementalTable:
             return self.current()
         previous = max((b for b in committed if b < batch), default=None)
         attempt = uuid.uuid4().hex[:12]
-        for name, df in rows.items():
-            src = self.sources[name]
-            (df.select(*[F.col(c).cast("string") for c in src.columns], F.lit(batch).cast("bigint").alias(BATCH_COLUMN))
-             .write.mode("errorifexists").parquet(self._log_path(name, batch, attempt)))
-        written = {n: self.spark.read.schema(self.sources[n].schema).parquet(self._log_path(n, batch, attempt))
-                   for n in rows}
-        log = self.log({batch: attempt})
-        touched = None
-        for name, df in written.items():
-            keys = self.sources[name].touched(df, log).select(F.col(self.key))
-            touched = keys if touched is None else touched.unionByName(keys)
-        if touched is None:
-            touched = self._no_keys()
+        log = self._log(committed | {batch: attempt})
+        written = {name: log.append(name, batch, attempt, df) for name, df in rows.items()}
+        touched = reduce(DataFrame.unionByName, [self.sources[name].touched(df, log).select(self.key) for name, df in written.items()],
+                         self._no_keys())
         touched_path = self._work_path("touched", batch, attempt)
         touched.distinct().write.mode("errorifexists").parquet(touched_path)
         touched = self.spark.read.schema(f"{self.key} {self.key_type}").parquet(touched_path)
@@ -210,9 +202,8 @@ class IncrementalTable:
         (out.withColumn(PART_COLUMN, self.partition_of(out)).hint("rebalance", PART_COLUMN)
          .write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(table_path))
         manifest = {p: path for p, path in base.items() if p not in parts}
-        for name in list_children(self.spark, table_path):
-            if name.startswith(f"{PART_COLUMN}="):
-                manifest[int(name.split("=", 1)[1])] = f"{table_path}/{name}"
+        for folder in matching_folders(self.spark, f"{table_path}/{PART_COLUMN}=*"):
+            manifest[int(folder.rsplit("=", 1)[1])] = folder
         self.spark.createDataFrame(sorted(manifest.items()), "part int, path string").coalesce(1) \
-            .write.mode("errorifexists").parquet(self._commit_path(batch, attempt))
+            .write.mode("errorifexists").parquet(self._work_path("commits", batch, attempt))
         return self.current()

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from grainmart.plans import kpis, reports, staging
 from grainmart.plans import orders as order_plans
-from grainmart.plans import staging
 from grainmart.sources.raw import SOURCES
+from grainmart.streaming import upsert
 from grainmart.streaming.tables import order_fact_table, review_collapse_table, run_stream
 from tests.test_fixture_pipeline import ROWS
 
@@ -75,23 +77,46 @@ def test_review_stream_resumes_without_loss_or_repeats(spark):
     assert {r.order_id: r.review_id for r in table.current().collect()}["o2"] == "r2b"
 
 
-def test_batch_rewrites_only_touched_partitions(spark):
-    from grainmart.streaming.upsert import IncrementalTable, Source
+def test_aggregates_of_the_streamed_fact_equal_the_batch_results(spark):
+    raw = frames(spark)
+    root = tempfile.mkdtemp(prefix="grainmart-fact-stream-")
+    names = ("order_reviews", "order_items", "customers", "order_payments", "market_orders")
+    table = order_fact_table(spark, f"{root}/table", staging.stg_geolocation(raw["geolocation"]))
+    folders = {n: f"{root}/{n}" for n in names}
+    # Orders come last and in two runs, so that all other rows are late, and the stream restarts in between.
+    for run in range(2):
+        for name in names:
+            part = F.pmod(F.xxhash64(raw[name].columns[0]), F.lit(2)) == run if name == "market_orders" else F.lit(run == 0)
+            raw[name].where(part).write.mode("append").parquet(folders[name])
+        run_stream(spark, table, folders, f"{root}/checkpoint").awaitTermination()
+    expected = batch_fact(spark, raw)
+    assert same_rows(table.current(), expected)
+    assert same_rows(reports.late_rate_monthly(table.current()), reports.late_rate_monthly(expected))
+    assert same_rows(kpis.kpi_cohort_retention_90d(table.current()), kpis.kpi_cohort_retention_90d(expected))
+
+
+def test_batch_reads_and_rewrites_only_what_it_touches(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "ROWS_PER_FOLDER", 4)  # so that the first batch is dealt to many folders
 
     def compute(log, keys):
-        rows = log["events"].join(keys, "k", "left_semi")
-        return rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+        return log("events", keys).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
 
-    table = IncrementalTable(spark, tempfile.mkdtemp(prefix="grainmart-parts-"), "k", "string",
-                             [Source("events", ("k",), lambda batch, log: batch.select("k"))], compute,
-                             buckets=8)
+    source = upsert.Source("events", ("k",), "k", lambda batch, log: batch.select("k"))
+    root = tempfile.mkdtemp(prefix="grainmart-parts-")
+    table = upsert.IncrementalTable(spark, root, "k", "string", [source], compute,
+                                    lambda rows: upsert.slot("k") % 8)
     events = lambda keys: spark.createDataFrame([(k,) for k in keys], "k string")
     table.apply(0, {"events": events([f"key{i}" for i in range(40)] + ["key1"])})
     before = table.manifest(0, table.committed()[0])
+    folders = {int(p.name.split("=")[1]): p for p in Path(root, "log/events").glob("*/*/_parts=16/_part=*")}
+    needed = {r[0] for r in events(["key1", "new"]).select(upsert.slot("k") % 16).collect()}
+    assert len(folders) > 8
+    for part in folders.keys() - needed:  # made unreadable for this test, so that reading one would fail
+        for file in folders[part].glob("*.parquet"):
+            file.write_bytes(b"no table")
     table.apply(1, {"events": events(["key1", "new"])})
     after = table.manifest(1, table.committed()[1])
-    keys = events(["key1", "new"])
-    touched = {r[0] for r in keys.select(table.partition_of(keys)).collect()}
+    touched = {r[0] for r in events(["key1", "new"]).select(upsert.slot("k") % 8).collect()}
     assert {p for p in after if after[p] != before.get(p)} == touched
     got = {r.k: r.n for r in table.current().collect()}
     assert got["key1"] == 3 and got["new"] == 1 and got["key7"] == 1 and len(got) == 41
