@@ -97,16 +97,21 @@ class Log:
     def __call__(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """All rows of a source, or those with the given keys, for which only their folders are read."""
         source = self.sources[name]
-        written = set(matching_folders(self.spark, f"{self.root}/log/{name}/batch=*/attempt=*"))
-        paths = [p for p in written if any(p.endswith(self.path(name, b, a).removeprefix(self.root)) for b, a in self.batches.items())]
+        ours = {self.path(name, b, a).removeprefix(self.root) for b, a in self.batches.items()}
+        dealt = [path.rsplit("/", 1) for path in matching_folders(self.spark, f"{self.root}/log/{name}/batch=*/attempt=*/{PARTS_COLUMN}=*")]
+        dealt = [(path, int(parts.split("=")[1])) for path, parts in dealt if path[path.index("/log/" + name):] in ours]
         schema = f"{source.schema}, {PARTS_COLUMN} int, {PART_COLUMN} int"
-        rows = (self.spark.read.schema(schema).option("basePath", f"{self.root}/log/{name}").parquet(*sorted(paths)) if paths
-                else self.spark.createDataFrame([], schema))
+        if not dealt:
+            return self.spark.createDataFrame([], schema).select(*source.columns, BATCH_COLUMN)
+        base = f"{self.root}/log/{name}"
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*sorted({path for path, _ in dealt}))
         if keys is not None:
-            slots = {r[0] for r in keys.select(slot(source.key)).distinct().collect()}
-            folders = [(F.col(PARTS_COLUMN) == n) & F.col(PART_COLUMN).isin(sorted({s % n for s in slots}))
-                       for n in (1 << i for i in range(SLOTS.bit_length()))]
-            rows = semi_join(rows.where(reduce(lambda a, b: a | b, folders)), keys, source.key)
+            sizes = {parts for _, parts in dealt}
+            if sizes != {1}:
+                slots = {r[0] for r in keys.select(slot(source.key)).distinct().collect()}
+                rows = rows.where(reduce(lambda a, b: a | b, [
+                    (F.col(PARTS_COLUMN) == n) & F.col(PART_COLUMN).isin(sorted({s % n for s in slots})) for n in sizes]))
+            rows = semi_join(rows, keys, source.key)
         return rows.select(*source.columns, BATCH_COLUMN)
 
 
