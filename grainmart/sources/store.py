@@ -1,8 +1,7 @@
 """Where a build keeps its tables.
 
-Tables lie as Parquet in a folder of this application, inside the shared folder
-that the cluster names in ``spark.checkpoint.dir``. A table has one place:
-writing it again replaces it.
+Tables lie as Parquet in a folder of this application, inside the shared folder.
+A table has one place: writing it again replaces it.
 """
 
 from __future__ import annotations
@@ -13,14 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), which every executor can reach."""
+    """A folder that every executor can reach: ``spark.checkpoint.dir``, or where it is unset, one in the warehouse."""
     context = spark.sparkContext
     folder = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        raise ValueError("spark.checkpoint.dir is not set: name a folder that every executor can reach")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder, so that later steps don't compute them again."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 class TableStore:
     """Writes and reads the tables of one build."""
 
