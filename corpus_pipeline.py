@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 
 from grainmart.llm import decontamination, language_id, line_dedup, mixing, simhash
 from grainmart.llm.queries import MIXTURE, table
+from grainmart.sources.store import shared_folder
 
 MIN_LANGUAGE_SCORE = 0.1
+SHORT_TEXT = 20
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set every document's language to the detected one; drop those in no known language."""
+    """Set every document's language to the detected one; drop those in no known language.
+
+    Texts too short for a fair score stay if they have a letter.
+    """
     found = language_id.detect(F.col("text"), language_id.learn(docs))
     return (docs.withColumn("_found", found)
-            .where((F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE))
+            .where((F.col("_found.lang") != language_id.UNDETERMINED)
+                   & ((F.col("_found.score") >= MIN_LANGUAGE_SCORE) | (F.length("text") < SHORT_TEXT)))
             .withColumn("lang", F.col("_found.lang")).select(*docs.columns))
 
 
@@ -58,7 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written below the session's checkpoint folder."""
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grainmart.sources.store import checkpointed
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows ``node, component`` for every node of the links ``a, b``; the component is its smallest node.
@@ -14,14 +16,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     never grows, and a group needs about as many rounds as its size has digits.
     Each round is written to the checkpoint folder.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = checkpointed(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
-                                               F.col("m").alias("b")).where("a <> b").distinct().checkpoint())
+        small = checkpointed(large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                                               F.col("m").alias("b")).where("a <> b").distinct())
         changed = small.exceptAll(links).isEmpty() and links.exceptAll(small).isEmpty()
         links = small
         if changed:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainmart.llm.columns import let
+from grainmart.sources.store import checkpointed
 
 #: A topic's documents are those with the most of its words; examples in four languages.
 TOPICS = {
@@ -50,17 +51,17 @@ def sampling_rates(docs: DataFrame, targets: dict[str, float | dict[str | None,
     proportions, so the scarcest combination is kept whole.
     """
     columns = list(targets)
-    cells = docs.groupBy(*columns).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").checkpoint()
+    cells = checkpointed(docs.groupBy(*columns).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
     fitted = cells.withColumn("_fitted", F.col("tokens").cast("double"))
     for column, target in targets.items():
         shares = target_shares(cells, column, target)
         fitted = fitted.join(shares, fitted[column].eqNullSafe(shares["_value"])).drop("_value")
-    fitted = fitted.where(reduce(lambda a, b: a & b, [F.col(f"_to_{c}") > 0 for c in columns])).checkpoint()
+    fitted = checkpointed(fitted.where(reduce(lambda a, b: a & b, [F.col(f"_to_{c}") > 0 for c in columns])))
     for _ in range(rounds):
         for column in columns:
             now = F.sum("_fitted").over(Window.partitionBy(column))
             fitted = fitted.withColumn("_fitted", F.col("_fitted") * F.col(f"_to_{column}") / now)
-    rates = fitted.select(*columns, "tokens", (F.col("_fitted") / F.col("tokens")).alias("rate")).checkpoint()
+    rates = checkpointed(fitted.select(*columns, "tokens", (F.col("_fitted") / F.col("tokens")).alias("rate")))
     largest = rates.agg(F.max("rate")).first()[0] or 1.0
     return rates.select(*columns, "tokens", (F.col("rate") / largest).alias("probability"))
 

@@ -20,6 +20,7 @@ from grainmart.llm import (
     url_filter,
 )
 from grainmart.llm.url_filter import Rule
+from grainmart.sources.store import checkpointed
 
 URL_RULES = [
     Rule("org", "/", "allow"),
@@ -101,4 +102,4 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its chance to be sampled, which evens out sources, languages and topics."""
     found = mixing.tokens_and_topic(F.col("text"))
     docs = table(spark, folder, "documents").select("doc_id", "source", "lang", found.alias("found"))
-    return mixing.mix(docs.select("doc_id", "source", "lang", "found.*").checkpoint(), MIXTURE)
+    return mixing.mix(checkpointed(docs.select("doc_id", "source", "lang", "found.*")), MIXTURE)

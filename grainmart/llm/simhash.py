@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from grainmart.llm.arrow_text import Words, pieces
 from grainmart.llm.components import connected_components
+from grainmart.sources.store import checkpointed
 
 SEED = 42
 TREE_SIZE = 8192
@@ -199,8 +200,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id: str
     Texts without words have fingerprint 0 and link like any other. Repeated
     rows give repeated results.
     """
-    prints = (docs.select(F.col(id).alias("id"), fingerprint(F.col(text).cast("string"), shingle).alias("fingerprint"))
-              .checkpoint())
+    prints = checkpointed(docs.select(F.col(id).alias("id"), fingerprint(F.col(text).cast("string"), shingle).alias("fingerprint")))
     first = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     label = connected_components(near_links(first.select("fingerprint"), radius))
     groups = (first.join(label, first["fingerprint"] == label["node"], "left")
