@@ -48,18 +48,6 @@ def collapse_latest(df: DataFrame, key: str | Sequence[str], order: Sequence[tup
             .select(*keys, *[F.col(f"_latest.{k}").alias(k) for k in keep]))
 
 
-def dominant_value(df: DataFrame, key: str, label: str, weight: str, out: str) -> DataFrame:
-    """Per key, the label with the largest summed weight.
-
-    Ties go to the label first in ascending code-point order; a NULL sum
-    ranks below every real sum and a NULL label after every named one.
-    Two aggregates: (key, label) sums, then one ``min_by`` per key.
-    """
-    sums = df.groupBy(key, label).agg(F.sum(weight).alias("_w"))
-    rank = F.struct(F.col("_w").isNull(), F.negative(F.col("_w")), F.col(label).isNull(), F.col(label))
-    return sums.groupBy(key).agg(F.min_by(F.col(label), rank).alias(out))
-
-
 def modal_value(df: DataFrame, key: str, labels: Sequence[str], total: str | None = None) -> DataFrame:
     """Per key, the most frequent combination of ``labels``; ties by the labels ascending.
 

@@ -120,10 +120,3 @@ def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "par
     else:
         df = spark.read.parquet(path)
     return df.select([F.col(c).cast("string").alias(c) for c in src.columns])
-
-
-def read_sources(spark: SparkSession, source_dir: str, names: Iterable[str] = SOURCES,
-                 fmt: str = "parquet") -> dict[str, DataFrame]:
-    names = list(names)
-    check_sources(spark, source_dir, names, fmt)
-    return {n: read_source(spark, source_dir, n, fmt) for n in names}

@@ -6,7 +6,6 @@ import os
 import tempfile
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from grainmart.plans import kpis, reports, staging

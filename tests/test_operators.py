@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import statistics
 
-from grainmart.operators.collapse import collapse_latest, dominant_value, exact_quantile_by_key, modal_value
+from grainmart.operators.collapse import collapse_latest, exact_quantile_by_key, modal_value
 from grainmart.functions.parse import parse_int, parse_money, parse_time
 from grainmart.operators.audit import profile_columns
 from grainmart.operators.reshape import pivot_top_n
+from grainmart.plans.orders import payments_by_order
 from grainmart.sources.export import read_back, write_csv
 
 
@@ -56,14 +57,17 @@ def test_exact_p90_interpolates(spark):
     assert abs(exact_quantile_by_key(df, "k", ["v"], 0.9, step=100.0).first().v - 7.6) < 1e-9
 
 
-def test_dominant_value_ties_and_nulls(spark):
-    rows = [("o1", "voucher", 10.0), ("o1", "card", 10.0),      # tie -> alphabetical
-            ("o2", "card", None), ("o2", "slip", 1.0),          # NULL sum ranks last
-            ("o3", None, 5.0), ("o3", "card", 5.0),             # NULL label after named ones
-            ("o4", None, 9.0), ("o4", "card", 1.0)]             # but a larger sum still wins
-    df = spark.createDataFrame(rows, "o string, t string, v double")
-    got = {r.o: r.d for r in dominant_value(df, "o", "t", "v", "d").collect()}
-    assert got == {"o1": "card", "o2": "slip", "o3": "card", "o4": None}
+def test_payments_by_order_ties_and_nulls(spark):
+    rows = [("o1", "voucher", 10.0, 1), ("o1", "card", 10.0, 3),      # tie -> alphabetical
+            ("o2", "card", None, None), ("o2", "slip", 1.0, 1),       # no value ranks last
+            ("o3", None, 5.0, 1), ("o3", "card", 5.0, 1),             # no type after named ones
+            ("o4", None, 9.0, 1), ("o4", "card", 1.0, 1),             # but a larger sum still wins
+            ("o5", "card", 2.0, 1), ("o5", "card", 2.0, 2), ("o5", "slip", 3.0, 1)]
+    df = spark.createDataFrame(rows, "order_id string, payment_type string, payment_value double, payment_installments int")
+    got = {r.order_id: r for r in payments_by_order(df).collect()}
+    assert {o: r.dominant_payment_type for o, r in got.items()} == {"o1": "card", "o2": "slip", "o3": "card", "o4": None, "o5": "card"}
+    assert (got["o5"].n_payment_lines, got["o5"].n_payment_types, float(got["o5"].payments_value), got["o5"].max_installments) == (3, 2, 7.0, 2)
+    assert (got["o2"].n_payment_lines, got["o3"].n_payment_types) == (2, 1)
 
 
 def test_modal_value_ties(spark):
