@@ -34,10 +34,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. Rows without an id go."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=3)
-    first = groups.where("id = component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near duplicates; a null id comes before all others.
+
+    Rows with the same id and text are one document, rows that share only the id are several.
+    """
+    known = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = simhash.near_duplicates(known, shingle=3, radius=3, id="_key")
+    first = groups.where("id = component_id").select(F.col("id").alias("_key")).distinct()
+    return known.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
