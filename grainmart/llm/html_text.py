@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -49,16 +49,30 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
         yield "", page[at:], ""
 
 
+def element_ends(items: list[tuple[str, str, str]]) -> dict[int, int]:
+    """Where each element ends, by the number of its opening tag. Elements that nothing closes are missing.
+
+    A paragraph also ends where the next one starts.
+    """
+    opened, ends = defaultdict(list), {}
+    for i, (name, closing, _) in enumerate(items):
+        if name and (closing or name == "p") and opened[name]:
+            ends[opened[name].pop()] = i + bool(closing)
+        if name and not closing:
+            opened[name].append(i)
+    return ends
+
+
 def without_asides(page: str) -> Iterator[tuple[str, str]]:
-    """Texts and tags outside the elements that are never main text."""
-    skipped, depth = "", 0
-    for name, value, attributes in tokens(page):
-        if skipped:
-            if name == skipped:
-                depth += -1 if value else 1
-                skipped = skipped if depth else ""
-        elif name and not value and name not in VOID and name not in KEPT and (name in ASIDE or ASIDE_NAME.search(attributes)):
-            skipped, depth = name, 1
+    """Texts and tags outside the elements that are never main text. Such an element counts only if it ends."""
+    items = list(tokens(page))
+    ends, at = element_ends(items), 0
+    for i, (name, value, attributes) in enumerate(items):
+        if i < at:
+            continue
+        if (name and not value and i in ends and name not in VOID and name not in KEPT
+                and (name in ASIDE or ASIDE_NAME.search(attributes))):
+            at = ends[i]
         else:
             yield name, value
 

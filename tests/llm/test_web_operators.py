@@ -57,6 +57,8 @@ def test_main_text(spark):
     assert (got[2], got[3], got[4], got[5]) == ("", "", "plain words only", "")
     assert got[6] == TEXT.removesuffix("\n\nLast words here.")
     assert got[7].startswith("a")
+    assert html_text.main_text("<p class=notice>Old browser<p>One two<p>three <b>four", costs) == "One two\n\nthree four"
+    assert html_text.main_text("<p>One two three four</p><div class=share><p>five six", costs).startswith("One two three four")
     unlabelled = html_text.learn_costs(pages.where("page_id = 4"))
     assert "First bold" in pages.where("page_id = 1").select(html_text.extract(F.col("html"), unlabelled)).first()[0]
     assert pages.where("false").select(html_text.extract(F.col("html"), costs)).count() == 0
