@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainmart.llm import decontamination, language_id, line_dedup, mixing, simhash
-from grainmart.llm.queries import MIXTURE, table
+from grainmart.llm.queries import MIXTURE, MIXTURE_BUDGET, table
 from grainmart.sources.store import shared_folder
 
 MIN_LANGUAGE_SCORE = 0.1
@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics have their target shares of the tokens."""
     found = docs.withColumn("_found", mixing.tokens_and_topic(F.col("text")))
     known = found.withColumns({"tokens": F.col("_found.tokens"), "topic": F.col("_found.topic")}).drop("_found")
-    return mixing.mix(known, MIXTURE).where("sampled").drop("sampled")
+    return mixing.mix(known, MIXTURE, budget=MIXTURE_BUDGET).where("sampled").drop("sampled")
 
 
 STAGES = [

@@ -42,13 +42,31 @@ def target_shares(cells: DataFrame, column: str, target: float | dict[str | None
     return values.select("_value", F.pow("_tokens", F.lit(float(target))).alias(f"_to_{column}"))
 
 
-def sampling_rates(docs: DataFrame, targets: dict[str, float | dict[str | None, float]], rounds: int = 8) -> DataFrame:
+def water_level(weight: Column, limit: Column, total: Column, by: list[Column]) -> Column:
+    """Factor for each group ``by`` at which the weights, none above its limit, add up to ``total``.
+
+    If all limits together are the total, every weight reaches its limit.
+    """
+    fullest_last = Window.partitionBy(*by).orderBy((limit / weight).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left_out = F.sum(limit).over(Window.partitionBy(*by)) - total
+    return (F.sum(limit).over(fullest_last) - left_out) / F.sum(weight).over(fullest_last)
+
+
+def scaled(rows: DataFrame, weight: str, limit: str, total: Column, by: list[Column]) -> DataFrame:
+    """The rows with their weights times the water level of their group."""
+    levels = rows.withColumn("_level", water_level(F.col(weight), F.col(limit), total, by))
+    return levels.withColumn(weight, F.col(weight) * F.max("_level").over(Window.partitionBy(*by))).drop("_level")
+
+
+def sampling_rates(docs: DataFrame, targets: dict[str, float | dict[str | None, float]], budget: float | None = None,
+                   rounds: int = 8) -> DataFrame:
     """Rows with one column for each target, ``tokens`` and ``probability``: one for each combination of values.
 
     ``docs`` has the columns named in ``targets`` and ``tokens``. Iterative
     proportional fitting scales the combinations' tokens to one marginal after
-    another, until all agree. The probabilities are the largest that keep these
-    proportions, so the scarcest combination is kept whole.
+    another, until all agree. With a budget, no combination is scaled above the
+    tokens it has: what a scarce one lacks comes from the others. Without one,
+    the probabilities are the largest that keep the exact proportions.
     """
     columns = list(targets)
     cells = checkpointed(docs.groupBy(*columns).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
@@ -57,24 +75,39 @@ def sampling_rates(docs: DataFrame, targets: dict[str, float | dict[str | None,
         shares = target_shares(cells, column, target)
         fitted = fitted.join(shares, fitted[column].eqNullSafe(shares["_value"])).drop("_value")
     fitted = checkpointed(fitted.where(reduce(lambda a, b: a & b, [F.col(f"_to_{c}") > 0 for c in columns])))
+    if budget is not None:
+        wanted = F.lit(float(budget) * (fitted.agg(F.sum("tokens")).first()[0] or 0))
+        for column in columns:
+            values = fitted.groupBy(F.col(column).alias("_value")).agg(F.first(f"_to_{column}").alias(f"_to_{column}"), F.sum("tokens").alias("_has"))
+            values = scaled(values, f"_to_{column}", "_has", wanted, []).withColumn(f"_to_{column}", F.least(f"_to_{column}", "_has")).drop("_has")
+            fitted = fitted.drop(f"_to_{column}").join(values, fitted[column].eqNullSafe(values["_value"])).drop("_value")
+        fitted = checkpointed(fitted)
     for _ in range(rounds):
         for column in columns:
-            now = F.sum("_fitted").over(Window.partitionBy(column))
-            fitted = fitted.withColumn("_fitted", F.col("_fitted") * F.col(f"_to_{column}") / now)
+            if budget is None:
+                now = F.sum("_fitted").over(Window.partitionBy(column))
+                fitted = fitted.withColumn("_fitted", F.col("_fitted") * F.col(f"_to_{column}") / now)
+            else:
+                fitted = scaled(fitted, "_fitted", "tokens", F.col(f"_to_{column}"), [F.col(column)])
     rates = checkpointed(fitted.select(*columns, "tokens", (F.col("_fitted") / F.col("tokens")).alias("rate")))
-    largest = rates.agg(F.max("rate")).first()[0] or 1.0
-    return rates.select(*columns, "tokens", (F.col("rate") / largest).alias("probability"))
+    largest = 1.0 if budget is not None else rates.agg(F.max("rate")).first()[0] or 1.0
+    return rates.select(*columns, "tokens", F.least(F.lit(1.0), F.col("rate") / largest).alias("probability"))
 
 
-def mix(docs: DataFrame, targets: dict[str, float | dict[str | None, float]], id: str = "doc_id") -> DataFrame:
+def mix(docs: DataFrame, targets: dict[str, float | dict[str | None, float]], id: str = "doc_id", budget: float | None = None) -> DataFrame:
     """Add ``probability`` and ``sampled`` to every document, so that the sampled tokens have the target shares.
 
     A target is a dictionary of shares (values it lacks are not sampled), or an
     exponent that the actual shares are raised to: 1 keeps them, 0 makes them
     equal. Null is a value like any other. Documents without tokens are not
     sampled. The choice depends on the id alone, so a rerun makes the same one.
+
+    ``budget`` is the part of the tokens to sample, from 0 to 1. Values with fewer
+    tokens than their share of it are kept whole, and the others fill the gap.
+    Without a budget the shares are exact, so the scarcest combination limits
+    the whole sample: a source with a single short document thins all others.
     """
-    rates = sampling_rates(docs, targets)
+    rates = sampling_rates(docs, targets, budget)
     rates = rates.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate(targets)], F.col("probability").alias("_probability"))
     same = [docs[c].eqNullSafe(F.col(f"_{i}")) for i, c in enumerate(targets)]
     chance = F.pmod(F.xxhash64(F.lit("mix"), F.col(id)), F.lit(1 << 52)) / float(1 << 52)

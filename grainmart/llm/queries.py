@@ -31,6 +31,8 @@ URL_RULES = [
 ]
 #: Exponents that the shares of sources, languages and topics are raised to: large ones shrink, small ones grow.
 MIXTURE = {"source": 0.7, "lang": 0.7, "topic": 0.9}
+#: Part of all tokens that the mixture has.
+MIXTURE_BUDGET = 0.5
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,4 +104,4 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its chance to be sampled, which evens out sources, languages and topics."""
     found = mixing.tokens_and_topic(F.col("text"))
     docs = table(spark, folder, "documents").select("doc_id", "source", "lang", found.alias("found"))
-    return mixing.mix(checkpointed(docs.select("doc_id", "source", "lang", "found.*")), MIXTURE)
+    return mixing.mix(checkpointed(docs.select("doc_id", "source", "lang", "found.*")), MIXTURE, budget=MIXTURE_BUDGET)

@@ -240,6 +240,24 @@ def test_mixing_meets_all_marginals(spark, no_docs):
     assert none.count() == 0
 
 
+def test_mixing_with_a_tiny_source_keeps_its_budget(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.choice(["hot"] * 6 + ["a", "b"]), rng.choice(["en"] * 4 + ["fr"]), rng.randint(1, 900)) for i in range(4000)]
+    rows += [(4000, "tiny", "en", 1), (4001, "small", "is", 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, tokens long")
+    mixed = mixing.mix(docs, {"source": 0.7, "lang": 0.7}, budget=0.5).collect()
+    total = sum(r.tokens for r in mixed)
+    assert sum(r.probability * r.tokens for r in mixed) == pytest.approx(0.5 * total, rel=0.001)
+    assert sum(r.tokens for r in mixed if r.sampled) == pytest.approx(0.5 * total, rel=0.05)
+    assert all(r.sampled and r.probability == pytest.approx(1) for r in mixed if r.source in ("tiny", "small"))
+    for column, one, other in (("source", "hot", "a"), ("source", "a", "b"), ("lang", "en", "fr")):
+        has, got = ([sum(r.tokens * (r.probability if p else 1) for r in mixed if r[column] == v) for v in (one, other)] for p in (0, 1))
+        assert got[0] / got[1] == pytest.approx((has[0] / has[1]) ** 0.7, rel=0.01), (column, one, other)
+    everything = mixing.mix(docs, {"source": 0.7, "lang": 0.7}, budget=1).collect()
+    assert all(r.sampled for r in everything)
+    assert mixing.mix(docs.where("false"), {"source": 0.7}, budget=0.5).count() == 0
+
+
 def test_topics_and_tokens(spark):
     rows = [("The API key and the server.", 6, "computing"), ("price PRICE law", 3, "law"), (None, 0, "other"), ("", 0, "other"), ("--- ...", 0, "other")]
     df = spark.createDataFrame([(t,) for t, _, _ in rows], "text string").select("text", mixing.tokens_and_topic(F.col("text")).alias("f"))
