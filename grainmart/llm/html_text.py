@@ -3,8 +3,9 @@
 Words score positive and tags negative. How negative a tag is comes from
 labelled pages: the larger the share of its occurrences that lie outside the
 main text, the more it costs. One pass finds the contiguous region with the
-largest sum. Elements that are never main text (menus, adverts, scripts,
-comments and the like) are left out before.
+largest sum. The main text is all of the element around that region, so that
+lists and tables of short entries stay. Elements that are never main text
+(menus, adverts, scripts, comments and the like) are left out before.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ ASIDE_NAME = re.compile(
     r"""contentinfo|cookies?|footer|header|menu|modal|navbar|navigation|nav|newsletter|notice|popup|promo|related|share|sidebar|"""
     r"""social|sponsored|subscribe)(?=[-_\s"'>]|$)""", re.I)
 KEPT = frozenset(("html", "body", "main", "article"))
+#: Elements that can hold a whole main text, and those that are preferred.
+HOLDERS, MAIN = frozenset(("article", "body", "div", "main", "section")), frozenset(("article", "main"))
+#: Texts and tags that don't begin a block.
+IN_BLOCK = INLINE | {"", "br"}
 TAG_COST, UNKNOWN_TAG = 10.0, 0.1
 
 
@@ -77,8 +82,36 @@ def without_asides(page: str) -> Iterator[tuple[str, str]]:
             yield name, value
 
 
+def around(items: list[tuple[str, str]], start: int, end: int) -> tuple[int, int]:
+    """Bounds of the innermost article or main element around a region, else of the smallest other holder around it.
+
+    A holder without blocks in it is a mere paragraph and doesn't count. If there
+    is no holder, the bounds are those of the page. A holder that nothing closes
+    ends with the one around it.
+    """
+    opened, count, found = [], Counter(), []
+    for i, (name, closing) in enumerate([*items, ("", "")]):
+        if name in HOLDERS and not closing:
+            opened.append((name, i))
+            count[name] += 1
+        while opened and (i == len(items) or closing and count[name]):
+            holder, first = opened.pop()
+            count[holder] -= 1
+            if first < start and end <= i:
+                found.append((holder, first, i))
+            if holder == name:
+                break
+    for holder, first, last in found:
+        if holder in MAIN:
+            return first, last
+    for _, first, last in found:
+        if any(items[i][0] not in IN_BLOCK for i in range(first + 1, last)):
+            return first, last
+    return 0, len(items)
+
+
 def main_text(page: str, costs: dict[str, float]) -> str:
-    """Blocks of the best region, joined by an empty line."""
+    """Blocks of the element around the best region, joined by an empty line."""
     items = list(without_asides(page))
     total = best = 0.0
     start, region = 0, (0, 0)
@@ -89,7 +122,7 @@ def main_text(page: str, costs: dict[str, float]) -> str:
         elif total > best:
             best, region = total, (start, i + 1)
     blocks = [""]
-    for name, value in items[slice(*region)]:
+    for name, value in items[slice(*around(items, *region))] if best else []:
         if not name:
             blocks[-1] += value
         elif name == "br":

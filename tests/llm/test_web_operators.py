@@ -64,6 +64,22 @@ def test_main_text(spark):
     assert pages.where("false").select(html_text.extract(F.col("html"), costs)).count() == 0
 
 
+def test_main_text_keeps_short_entries():
+    costs = {"article": 0.0, "p": 0.1, "body": 10.0, "a": 10.0}  # as learned from pages whose articles have only paragraphs
+    words = ["Milk", "Eggs", "Flour", "Salt"]
+    items = "<ul>" + "".join(f"<li>{w}</li>" for w in words) + "</ul>"
+    table = "<table>" + "".join(f"<tr><td>{i}</td><td>{i * i}</td></tr>" for i in range(200)) + "</table>"
+    cells = [str(x) for i in range(200) for x in (i, i * i)]
+    before, after = "What to buy for the cake this week", "Mix all of it and bake for an hour"
+    for start, end in (("<article>", "</article>"), ("<main><div>", "</div></main>"), ("<div><div>", "</div></div>"), ("", ""), ("<article><div>", "")):
+        page = f"<html><body><nav>Home</nav>{start}{{}}{end}<footer>Imprint</footer></body></html>"
+        for content, blocks in ((f"<p>{before}</p>{items}", [before, *words]), (f"{items}<p>{after}</p>", [*words, after]),
+                                (f"<div>{before}</div>{table}<div>{after}</div>", [before, *cells, after]), (items, words)):
+            assert html_text.main_text(page.format(content), costs).split("\n\n") == blocks, (start, content[:40])
+    rest = "<div><a>Other</a> <a>pages</a></div>"
+    assert html_text.main_text(f"<body>{rest}<div><p>{before}</p>{items}</div>{rest}</body>", costs).split("\n\n") == [before, *words]
+
+
 def test_revisits(spark):
     def at(day, hour=0):
         return dt.datetime(2026, 1, day, hour)
