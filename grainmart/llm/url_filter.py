@@ -11,12 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Terms that reject a URL alone (weight 1), and terms that need company (below 1).
-VOCABULARY = {
-    "casino": 1.0, "escort": 1.0, "gambling": 1.0, "hentai": 1.0, "porn": 1.0, "spam": 1.0, "viagra": 1.0, "warez": 1.0, "xxx": 1.0,
-    "ads": 0.5, "adult": 0.5, "bet": 0.5, "bets": 0.5, "bonus": 0.5, "cheap": 0.5, "crack": 0.5, "farm": 0.5, "free": 0.5,
-    "loan": 0.5, "nude": 0.5, "pharmacy": 0.5, "pills": 0.5, "poker": 0.5, "sex": 0.5, "slots": 0.5, "track": 0.5, "win": 0.5,
-}
+from grainmart.llm.url_terms import VOCABULARY
+
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 

@@ -38,6 +38,19 @@ def test_hosts_rules_and_terms(spark):
     assert df.select(url_filter.terms(F.col("url"), {}).alias("t")).where("size(t) > 0").count() == 0
 
 
+def test_unwanted_urls_in_all_languages(spark):
+    # Made-up addresses.
+    unwanted = ["http://sexkontakte-heute.de/", "http://a.fr/femmes-nues/1", "http://a.es/chicas_desnudas", "http://nude-adult.com/",
+                "http://sportwetten.a.de/", "http://machines-a-sous.fr/", "http://a.es/apuestas/hoy", "http://slot-jackpot.com/",
+                "http://potenzmittel.a.de/", "http://a.fr/acheter-cannabis", "http://a.es/comprar-marihuana", "http://canadianpharmacy.com/",
+                "http://a.de/kredit-ohne-schufa", "http://a.fr/argent-facile", "http://dinerofacil.es/", "http://a.com/buy_followers",
+                "http://a.de/raubkopien", "http://a.fr/film-streaming-gratuit", "http://a.es/peliculas-gratis", "http://a.com/keygen.exe"]
+    harmless = ["http://adult-education.org/", "http://essex.ac.uk/sex-ratio", "http://wetter.de/", "http://a.fr/paris/sport", "http://stadt.de/apotheke",
+                "http://a.es/farmacia", "http://a.org/torrent/linux.iso", "http://free-software.org/", "http://a.com/analysis/cocktails"]
+    df = spark.createDataFrame([(u,) for u in unwanted + harmless], "url string")
+    assert [r.url for r in df.where(url_filter.weight(url_filter.terms(F.col("url"))) >= 1).collect()] == unwanted
+
+
 PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>x = "<p>no</p>"</script></head><body class="home">
 <header><h1>Site name</h1></header><nav><ul><li><a href="/">Home</a></li><li><a href='/b>c'>More</a></li></ul></nav>
 <div class="cookie-notice">We use cookies.</div><article class="no-sidebar"><h1>A &amp; B</h1><p>First   <b>bo</b>ld
