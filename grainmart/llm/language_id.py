@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
 One table of cells holds the Bloom filters of all languages at once: bit l of
-a cell belongs to language l. Looking up an n-gram ANDs its few cells, and the
+a cell belongs to language l, and a cell has as many 64-bit words as that takes. Looking up an n-gram ANDs its few cells, and the
 bits left are the languages that contain it. A text's language is the one that
 contains the largest share of its n-grams, after taking off the hits that the
 filter's false positives explain.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from grainmart.llm.arrow_text import encoded, pieces
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 64  # bits of a cell
+WORD_BITS = 64
 GRAM_BYTES = 4
 CELL_BITS = 16
 MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)  # odd constants, one per hash function
@@ -54,7 +54,7 @@ def cells_of(codes: np.ndarray) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """Learned languages, the filters' shared cells, and each filter's false-positive rate."""
+    """Learned languages, the filters' shared cells (a row for each word of theirs), and each filter's false-positive rate."""
 
     languages: list[str]
     cells: np.ndarray
@@ -62,21 +62,25 @@ class LanguageModel:
 
     @classmethod
     def of(cls, gram_lists: dict[str, list[int]]) -> LanguageModel:
-        cells = np.zeros(1 << CELL_BITS, np.uint64)
-        for bit, codes in enumerate(gram_lists.values()):
+        cells = np.zeros((-(-len(gram_lists) // WORD_BITS), 1 << CELL_BITS), np.uint64)
+        filled = []
+        for i, codes in enumerate(gram_lists.values()):
+            word, bit = divmod(i, WORD_BITS)
             for at in cells_of(np.array(codes, np.uint32)):
-                cells[at] |= np.uint64(1 << bit)
-        filled = [np.mean((cells >> np.uint64(bit)) & np.uint64(1)) for bit in range(len(gram_lists))]
+                cells[word, at] |= np.uint64(1 << bit)
+            filled.append(np.mean((cells[word] >> np.uint64(bit)) & np.uint64(1)))
         return cls(list(gram_lists), cells, np.array(filled) ** len(MULTIPLIERS))
 
     def shares(self, texts: list[bytes]) -> np.ndarray:
         """Per text and language, the corrected share of the text's n-grams that the language contains."""
         codes, first, end = grams(texts)
-        masks = np.bitwise_and.reduce([self.cells[at] for at in cells_of(codes)])
         found = np.empty((len(texts), len(self.languages)))
-        for bit in range(len(self.languages)):
+        for i in range(len(self.languages)):
+            word, bit = divmod(i, WORD_BITS)
+            if bit == 0:
+                masks = np.bitwise_and.reduce([self.cells[word][at] for at in cells_of(codes)])
             running = np.concatenate([[0], np.cumsum((masks >> np.uint64(bit)) & np.uint64(1), dtype=np.int64)])
-            found[:, bit] = running[end] - running[first]
+            found[:, i] = running[end] - running[first]
         n = np.maximum(end - first, 1)[:, None]
         return np.clip((found / n - self.false_positives) / (1 - self.false_positives), 0, 1)
 
@@ -98,10 +102,9 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per
     About ``texts_per_language`` texts of each language are used (a bounded
     sample, chosen by a hash of the text), and the ``grams_per_language`` most
     frequent n-grams are kept. Rows whose text or label is null teach nothing.
-    Of more than 64 labels, the 64 most frequent are learned.
     """
     rows = labelled.select(F.lower(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
-    counts = (rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect())
+    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not counts:
         return LanguageModel.of({})
     share = F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], min(1.0, texts_per_language / r["count"]))])

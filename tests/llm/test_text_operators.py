@@ -281,6 +281,18 @@ def test_languages(spark, no_docs):
     assert docs.select(language_id.detect(F.col("text"), nothing).alias("f")).where("f.lang <> 'und'").count() == 0
 
 
+def test_more_languages_than_bits_of_a_word(spark):
+    # Made-up languages, each with words of its own; the last ones have the fewest texts.
+    rng = random.Random(6)
+    words = {f"l{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for i in range(130)}
+    rows = [(" ".join(rng.choices(own, k=20)), lang) for i, (lang, own) in enumerate(words.items()) for _ in range(6 - i // 30)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language_id.learn(docs)
+    assert set(model.languages) == set(words)
+    found = docs.select("lang", language_id.detect(F.col("text"), model).alias("f")).collect()
+    assert len(found) == len(rows) and all(r.f.lang == r.lang and r.f.score > 0.5 for r in found)
+
+
 def test_held_out_accuracy_and_digest(spark):
     import os
     from grainmart.llm import queries
