@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainmart.llm import (
+    clustering,
+    collocations,
     decontamination,
     html_text,
     language_id,
@@ -17,6 +19,7 @@ from grainmart.llm import (
     mixing,
     simhash,
     substring_dedup,
+    toxicity,
     url_filter,
 )
 from grainmart.llm.url_filter import Rule
@@ -105,3 +108,24 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = mixing.tokens_and_topic(F.col("text"))
     docs = table(spark, folder, "documents").select("doc_id", "source", "lang", found.alias("found"))
     return mixing.mix(checkpointed(docs.select("doc_id", "source", "lang", "found.*")), MIXTURE, budget=MIXTURE_BUDGET)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic; a fifth of the documents is held out from learning."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
+    machine = toxicity.learn(docs, labels.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), machine).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.phrases(table(spark, folder, "documents"), min_count=30, top=2000)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every complete embedding, with 40 clusters and five rounds."""
+    found = clustering.clusters(table(spark, folder, "embeddings"), n_clusters=40, rounds=5, dimensions=64, scale=256, seed=2)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
