@@ -102,25 +102,29 @@ def frequent_beginnings(rows: np.ndarray, counts: np.ndarray, min_count: int, sh
     """Multikey quicksort: each beginning of the suffixes that has ``shortest`` words or more, with its count.
 
     Those with fewer than ``min_count`` are left out, unless they are shorter than
-    ``complete`` words: such beginnings have further suffixes elsewhere.
+    ``complete`` words: such beginnings have further suffixes elsewhere. Each step
+    splits all parts that are left at once, every part by a pivot of its own.
     """
-    parts = [(np.arange(len(rows)), 0)]
-    while parts:
-        at, depth = parts.pop()
-        if depth >= complete - 1 and counts[at].sum() < min_count:
-            continue
-        words = rows[at, depth]
-        pivot = words[len(words) // 2]
-        smaller, larger = words < pivot, words > pivot
-        equal = at[~(smaller | larger)]
-        parts += [(x, depth) for x in (at[smaller], at[larger]) if len(x)]
-        if pivot < 0:
-            continue
-        total = counts[equal].sum()
-        if depth + 1 >= shortest and (total >= min_count or depth + 1 < complete):
-            yield rows[equal[0], :depth + 1], int(total)
-        if depth + 1 < MAX_WORDS:
-            parts.append((equal, depth + 1))
+    order = np.random.default_rng(0).permutation(len(rows))  # so that the last suffix of a part is a random pivot
+    rows, counts = rows[order], counts[order]
+    part, depth = np.zeros(len(rows), np.int64), np.zeros(1, np.int64)
+    while len(rows):
+        words = rows[np.arange(len(rows)), depth[part]]
+        pivots = np.empty(len(depth), np.int32)
+        pivots[part] = words
+        own = pivots[part]
+        part = 3 * part + 1 + (words > own) - (words < own)
+        totals = np.bincount(part, counts, 3 * len(depth)).astype(np.int64)
+        equal = np.tile([False, True, False], len(depth))
+        depth = np.repeat(depth, 3) + equal
+        word_ends = equal & (np.repeat(pivots, 3) < 0)
+        example = np.zeros(len(depth), np.int64)
+        example[part] = np.arange(len(rows))
+        for i in np.flatnonzero(equal & ~word_ends & (depth >= shortest) & ((totals >= min_count) | (depth < complete))):
+            yield rows[example[i], :depth[i]], int(totals[i])
+        keep = (totals > 0) & (depth < MAX_WORDS) & ~word_ends & ((totals >= min_count) | (depth + 1 < complete))
+        left = keep[part]
+        rows, counts, part, depth = rows[left], counts[left], (np.cumsum(keep) - 1)[part[left]], depth[keep]
 
 
 def phrase_counts(docs: DataFrame, min_count: int, text: str, lang: str) -> DataFrame:
