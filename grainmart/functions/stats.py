@@ -46,6 +46,16 @@ def money_sum(c: Column | str, precision: int = 22) -> Column:
     return F.sum(c).cast(f"decimal({precision},2)")
 
 
+def mean_money(total: Column | str, n: Column | str) -> Column:
+    """Mean of n amounts from their exact sum, rounded half away from zero to whole cents; NULL for none.
+
+    It divides whole numbers, so neither the order of adding nor a binary fraction can move a half cent.
+    """
+    cents, count = (_col(total) * 100).cast("decimal(30,0)"), _col(n).cast("decimal(18,0)")
+    doubled = F.call_function("div", F.abs(cents) * F.lit(2).cast("decimal(1,0)") + count, count * F.lit(2).cast("decimal(1,0)"))
+    return F.when(count > 0, F.signum(cents).cast("double") * doubled / 100)
+
+
 def wilson_bounds(successes: Column | str, trials: Column | str, z: float = Z_95) -> tuple[Column, Column]:
     """Wilson score interval in percent, clamped to [0, 100]; NULL for 0 trials."""
     k = as_double(successes)
@@ -55,9 +65,10 @@ def wilson_bounds(successes: Column | str, trials: Column | str, z: float = Z_95
     denom = F.lit(1.0) + z2 / n
     centre = (p + z2 / (F.lit(2.0) * n)) / denom
     half = F.lit(z) / denom * F.sqrt(p * (F.lit(1.0) - p) / n + z2 / (F.lit(4.0) * n * n))
-    # greatest/least skip NULLs, so keep the no-trials case NULL explicitly.
-    lower = F.when(n.isNotNull(), F.greatest(F.lit(0.0), F.lit(100.0) * (centre - half)))
-    upper = F.when(n.isNotNull(), F.least(F.lit(100.0), F.lit(100.0) * (centre + half)))
+    # greatest/least skip NULLs, so keep the case without trials or successes NULL explicitly.
+    known = n.isNotNull() & k.isNotNull()
+    lower = F.when(known, F.greatest(F.lit(0.0), F.lit(100.0) * (centre - half)))
+    upper = F.when(known, F.least(F.lit(100.0), F.lit(100.0) * (centre + half)))
     return lower, upper
 
 

@@ -7,14 +7,12 @@ a source file has changed, they are built again.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainmart.plans import build, delivery, kpis, people, quality, reports, staging
+from grainmart.plans import build, delivery, histories, kpis, late_risk, people, products, quality, rejects, reports, staging
 from grainmart.plans.pipeline import Pipeline, pipeline_for
-from grainmart.sources.export import export_and_reconcile, read_back, reconcile, reconciliation_frame, write_csv
+from grainmart.sources.export import export, export_and_reconcile, reconciliation_frame
 
 
 def _p(spark: SparkSession, source_dir: str) -> Pipeline:
@@ -36,6 +34,10 @@ def selective_layer_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.rebuild_layers(spark, source_dir, ("stg", "int"))
 
 
+def sql_result_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build.sql_result_catalog(spark, source_dir)
+
+
 def rebuild_reproducibility(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.rebuild_reproducibility(spark, source_dir)
 
@@ -87,8 +89,7 @@ def stg_geolocation_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- audits ------------------------------------------------------------------------
 
 def _audit(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    p = _p(spark, source_dir)
-    return p.table("qa", name, dict(build.audit_builders(p))[name])
+    return build.audit(_p(spark, source_dir), name)
 
 
 def cast_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,8 +169,9 @@ def partition_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def schema_contract_check(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _p(spark, source_dir)
-    results = [(name, make()) for name, make in build.kpi_builders(p) if name != "kpi_definitions"]
-    return quality.schema_contract_check(spark, results, kpis.kpi_definitions(spark))
+    results = {name: make() for name, make in build.kpi_builders(p)}
+    definitions = results.pop("kpi_definitions")
+    return quality.schema_contract_check(spark, list(results.items()), definitions)
 
 
 def lost_line_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -179,6 +181,11 @@ def lost_line_check(spark: SparkSession, source_dir: str) -> DataFrame:
         "order_payments": (p.stg("stg_order_payments"), "payment_value")}, p.fct_orders(), p.fct_order_items())
 
 
+def rejected_source_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _p(spark, source_dir)
+    return p.table("qa", "rejected_source_values", lambda: rejects.rejected_values(p.raw))
+
+
 # -- order grain and facts -----------------------------------------------------------
 
 def items_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -260,7 +267,7 @@ def kpi_cohort_retention_90d(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_definitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_definitions(spark)
+    return dict(build.kpi_builders(_p(spark, source_dir)))["kpi_definitions"]()
 
 
 # -- exported aggregates ----------------------------------------------------------------
@@ -295,15 +302,12 @@ EXPORT_CHECKS = {
 def export_reconciled_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _p(spark, source_dir)
     results = [(name, make(), EXPORT_CHECKS.get(name)) for name, make in build.exported_results(p)]
-    return export_and_reconcile(spark, p.store.path("exports", uuid.uuid4().hex), results)
+    return export_and_reconcile(spark, p.store.new_folder("exports", "all"), results)
 
 
 def reconcile_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _p(spark, source_dir)
-    source = kpi_sales_monthly(spark, source_dir)
-    path = p.store.path("exports", f"kpi_sales_monthly-{uuid.uuid4().hex}")
-    write_csv(source, path)
-    return reconciliation_frame(spark, reconcile(source, read_back(spark, path, source), "items_value"))
+    path = _p(spark, source_dir).store.new_folder("exports", "kpi_sales_monthly")
+    return reconciliation_frame(spark, export(spark, path, kpi_sales_monthly(spark, source_dir), "items_value")[0])
 
 
 # -- report figures --------------------------------------------------------------------
@@ -440,6 +444,28 @@ def low_score_comment_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     return people.low_score_comment_terms(_fct(spark, source_dir), _p(spark, source_dir).stg("stg_order_reviews"))
 
 
+def delivery_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return histories.delivery_backlog_daily(_fct(spark, source_dir))
+
+
+def person_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return histories.person_address_history(_fct(spark, source_dir))
+
+
+def late_risk_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    return late_risk.late_risk_at_purchase(_fct(spark, source_dir), _fci(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs over shop and campaign lines."""
+    p = _p(spark, source_dir)
+    return products.products_bought_together(p.fct_orders(), p.stg("stg_order_items"), p.campaign_items())
+
+
+def product_low_score_ci(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.product_low_score_ci(_fct(spark, source_dir), _fci(spark, source_dir))
+
+
 # -- approximate variants for very large volumes -------------------------------------------
 
 def approx_delay_quantiles_by_state(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainmart.operators.joins import attach_scalars
@@ -41,44 +41,31 @@ def rate_with_ci(counts: DataFrame, benchmark: DataFrame, key: str, successes: s
         round_half("benchmark", 2).alias("national_rate_pct"), decided.alias("verdict"))
 
 
-def first_and_repeat(events: DataFrame, person: str, ts: str, days: int = 90) -> DataFrame:
-    """Per person: first instant, whether a later event falls within ``days`` of it, and the last instant.
+def first_two(events: DataFrame, person: str, ts: str) -> DataFrame:
+    """Per person, the two earliest distinct instants: ``first_at`` and ``second_at``. NULL persons form one person.
 
-    Two aggregates and one join on the person key (NULL persons form one
-    person): the first-purchase side has one row per person, and adaptive
-    execution splits the partition of a person with very many events.
+    Spark keeps only the rows of these instants in every partition before it shuffles
+    them, so it doesn't matter how many events a person has.
     """
-    firsts = events.groupBy(person).agg(F.min(ts).alias("first_at"))
-    later = F.col(ts) > F.col("first_at")
-    within = F.col(ts) <= F.col("first_at") + F.expr(f"INTERVAL {int(days)} DAYS")
-    e, f = events.alias("e"), firsts.alias("f")
-    joined = e.join(f, F.col(f"e.{person}").eqNullSafe(F.col(f"f.{person}")), "inner")
-    return joined.groupBy(F.col(f"f.{person}").alias(person)).agg(
-        F.first("first_at").alias("first_at"),
-        F.coalesce(F.max((later & within).cast("int")), F.lit(0)).alias("repeated"),
-        F.max(F.col(f"e.{ts}")).alias("last_at"))
+    place = F.dense_rank().over(Window.partitionBy(person).orderBy(F.col(ts).asc_nulls_last()))
+    early = events.select(person, ts).withColumn("place", place).where(F.col("place") <= 2)
+    return early.groupBy(person).agg(F.min(ts).alias("first_at"), F.max(F.when(F.col("place") == 2, F.col(ts))).alias("second_at"))
 
 
-def cohorts_from_people(people: DataFrame, days: int = 90, z: float = Z_95) -> DataFrame:
-    """New people per first-purchase month, repeats within ``days``, Wilson bounds and completeness."""
-    cohorts = people.groupBy(F.trunc(F.to_date("first_at"), "month").alias("cohort_month")).agg(
-        F.count(F.lit(1)).alias("n_new_customers"),
-        F.count_if(F.col("repeated") == 1).alias("n_repeated_within_90d"))
-    last = people.agg(F.max("last_at").alias("_last"))
+def cohort_repeat_within(events: DataFrame, person: str, ts: str, days: int = 90,
+                         z: float = Z_95) -> DataFrame:
+    """New people per first-purchase month and how many bought again within ``days``, with Wilson bounds.
+
+    A repeat is an event strictly after the person's first instant and at most
+    ``days`` later. A month is complete if the events reach ``days`` past its end.
+    """
+    again = F.col("second_at") <= F.col("first_at") + F.expr(f"INTERVAL {int(days)} DAYS")
+    cohorts = first_two(events, person, ts).groupBy(F.trunc(F.to_date("first_at"), "month").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("n_new_customers"), F.count_if(again).alias("n_repeated_within_90d"))
     lower, upper = wilson_bounds("n_repeated_within_90d", "n_new_customers", z)
     complete_at = F.date_add(F.add_months("cohort_month", 1), int(days)).cast("timestamp_ntz")
-    return attach_scalars(cohorts, last).select(
+    return attach_scalars(cohorts, events.agg(F.max(ts).alias("_last"))).select(
         "cohort_month", "n_new_customers", "n_repeated_within_90d",
         pct("n_repeated_within_90d", "n_new_customers").alias("repeat_rate_90d_pct"),
         round_half(lower, 2).alias("ci_lower_pct"), round_half(upper, 2).alias("ci_upper_pct"),
         (complete_at <= F.col("_last")).alias("is_complete"))
-
-
-def cohort_repeat_within(events: DataFrame, person: str, ts: str, days: int = 90,
-                         z: float = Z_95) -> DataFrame:
-    """New people per first-purchase month and how many bought again within ``days``.
-
-    A repeat is an event strictly after the person's first instant and at
-    most ``days`` later.
-    """
-    return cohorts_from_people(first_and_repeat(events, person, ts, days), days, z)

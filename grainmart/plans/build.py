@@ -14,9 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grainmart.functions.sql import register
+from grainmart.operators.joins import attach_scalars
 from grainmart.plans import kpis, quality, reports
 from grainmart.plans.pipeline import STAGING, Pipeline, pipeline_for
 from grainmart.sources.raw import SOURCES
+from grainmart.sources.store import TableStore
 
 
 class BuildStepError(RuntimeError):
@@ -43,9 +46,8 @@ def ingest(pipeline: Pipeline) -> DataFrame:
 
 
 def kpi_builders(p: Pipeline) -> list[tuple[str, Callable[[], DataFrame]]]:
-    spark = p.spark
     return [
-        ("kpi_definitions", lambda: kpis.kpi_definitions(spark)),
+        ("kpi_definitions", lambda: kpis.kpi_definitions(audit(p, "referential_checks"), audit(p, "business_checks"))),
         ("kpi_sales_monthly", lambda: kpis.kpi_sales_monthly(p.fct_orders())),
         ("kpi_delay_by_category", lambda: kpis.kpi_delay_by_category(p.fct_order_items())),
         ("kpi_delay_by_state", lambda: kpis.kpi_delay_by_state(p.fct_orders())),
@@ -73,6 +75,10 @@ def audit_builders(p: Pipeline) -> list[Step]:
             ("business_checks", lambda: quality.business_checks(p.stg))]
 
 
+def audit(p: Pipeline, name: str) -> DataFrame:
+    return p.table("qa", name, dict(audit_builders(p))[name])
+
+
 def steps(p: Pipeline, layer: str) -> list[Step]:
     """The tables of one layer in report order, with what builds and writes them."""
     if layer == "raw":
@@ -113,10 +119,50 @@ def build_layers(p: Pipeline, layers: Iterable[str]) -> DataFrame:
 
 
 def layered_build(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Rebuild every table from the sources, replacing those of an earlier build (see ``build_layers``)."""
+    """Rebuild every table from the sources (see ``build_layers``), then publish the results.
+
+    SQL users read both facts and every KPI by name, as in ``SELECT * FROM
+    kpi_sales_monthly``. The names give the former build until this one is
+    complete, and results taken from the former build stay readable until the
+    next one is.
+    """
     p = pipeline_for(spark, source_dir, fmt, fresh=True)
     p.check_sources()
-    return build_layers(p, LAYERS)
+    report = build_layers(p, LAYERS)
+    publish(p)
+    return report
+
+
+_PUBLISHED: dict[TableStore, set[str]] = {}
+
+
+def published_names(p: Pipeline) -> list[str]:
+    return [name for layer in ("mart", "kpi") for name, _ in steps(p, layer)]
+
+
+def publish(p: Pipeline) -> None:
+    """Let the names in SQL stand for this build, and delete the tables of builds before the former one."""
+    register(p.spark)
+    for name in published_names(p):
+        p.built[name].createOrReplaceTempView(name)
+    own = set(p.folders.values())
+    former = _PUBLISHED.get(p.store, set()) | set(p.former.folders.values() if p.former else ())
+    p.store.keep_only(own | former)
+    p.former, _PUBLISHED[p.store] = None, own
+
+
+def sql_result_catalog(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Publish all results, build them again, and count the rows behind every name, and those of the results taken before."""
+    layered_build(spark, source_dir, fmt)
+    names = published_names(pipeline_for(spark, source_dir, fmt))
+    earlier = {name: spark.table(name) for name in names}
+    layered_build(spark, source_dir, fmt)
+    rows = []
+    for name in names:
+        now = spark.sql(f"SELECT * FROM {name}")
+        counts = attach_scalars(now.agg(F.count(F.lit(1)).alias("n_rows")), earlier[name].agg(F.count(F.lit(1)).alias("n_rows_earlier")))
+        rows.append(counts.select(F.lit(name).alias("result_name"), "n_rows", F.lit(len(now.columns)).alias("n_columns"), "n_rows_earlier"))
+    return reduce(DataFrame.unionByName, rows)
 
 
 def rebuild_layers(spark: SparkSession, source_dir: str, layers: Iterable[str], fmt: str = "parquet") -> DataFrame:
@@ -132,7 +178,9 @@ def rebuild_layers(spark: SparkSession, source_dir: str, layers: Iterable[str],
     build_layers(p, LAYERS)
     for layer in chosen:
         p.forget(name for name, _ in steps(p, layer))
-    return build_layers(p, chosen)
+    report = build_layers(p, chosen)
+    publish(p)
+    return report
 
 
 def exported_results(p: Pipeline) -> list[Step]:
@@ -146,8 +194,11 @@ def exported_results(p: Pipeline) -> list[Step]:
 
 
 def rebuild_reproducibility(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Build everything twice, in two separate places, and count the rows in which the results differ."""
-    builds = [Pipeline(spark, source_dir, fmt) for _ in range(2)]
+    """Build everything twice, in two separate places, and count the rows in which the results differ.
+
+    The second build deals the source rows out anew, to another number of partitions.
+    """
+    builds = [Pipeline(spark, source_dir, fmt), Pipeline(spark, source_dir, fmt, source_partitions=7)]
     for p in builds:
         p.check_sources()
         build_layers(p, LAYERS[:-1])

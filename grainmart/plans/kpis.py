@@ -1,31 +1,29 @@
 """KPI results over the order and item-line facts.
 
-Every result states its group size in an ``n_*`` column, its filter and its
-denominator (see ``defined``). Rates are computed from counts, never
+Every result states its group size in an ``n_*`` column; ``DEFINITIONS`` states
+filters and denominators. Rates are computed from counts, never
 averaged; percentiles are exact unless a function says otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grainmart.functions.stats import mean_money, money_sum, pct, round_half
 from grainmart.operators.joins import attach_scalars
-
-from grainmart.functions.stats import money_sum, pct, round_half
 from grainmart.operators.rates import cohort_repeat_within, national_rate, rate_with_ci
+from grainmart.plans.orders import in_window
 
 
 def measured(fct: DataFrame) -> DataFrame:
     """Orders whose delay can be measured, purchased inside the analysis window."""
-    return fct.where(F.col("has_delivery_measurement") & F.col("in_analysis_window"))
+    return fct.where(F.col("has_delivery_measurement") & in_window())
 
 
 def sale_window(fct: DataFrame) -> DataFrame:
     """Sale-eligible orders purchased inside the analysis window."""
-    return fct.where(F.col("is_sale_eligible") & F.col("in_analysis_window"))
+    return fct.where(F.col("is_sale_eligible") & in_window())
 
 
 def count_if(c: Column) -> Column:
@@ -40,28 +38,43 @@ def _median(c: str) -> Column:
     return F.median(F.col(c)).cast("double")
 
 
-def defined(filter: str, denominator: str, caveat: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
-    """Attach what a KPI covers, what its rates divide by, and what a reader should know."""
-
-    def attach(kpi: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-        DEFINITIONS.append((kpi.__name__, (kpi.__doc__ or "").split("\n")[0], filter, denominator, caveat))
-        return kpi
-
-    return attach
-
-
-DEFINITIONS: list[tuple[str, str, str, str, str]] = []
-SALES = "orders neither canceled nor unavailable, purchased in the analysis window"
-DELIVERIES = "delivered orders with a delivery and a promised date, purchased in the analysis window"
+IN_SALES = "is_sale_eligible AND in_analysis_window"
+IN_DELIVERIES = "has_delivery_measurement AND in_analysis_window"
+REVIEWED = "has_review AND in_analysis_window"
+#: What each KPI means: name, definition, formula, filter over ``fct_orders``, denominator, and caveat.
+#: A caveat can quote a count of the audits, named in braces.
+DEFINITIONS = [
+    ("items_value", "Price of all lines sold", "sum(items_value)", IN_SALES, "none: a total", "Freight is not part of it."),
+    ("freight_value", "Freight charged for all lines sold", "sum(freight_value)", IN_SALES, "none: a total", "It is what buyers paid, not what carriers charged."),
+    ("payments_value", "Everything that buyers paid", "sum(payments_value)", IN_SALES, "none: a total",
+     "Interest and vouchers keep it apart from items plus freight."),
+    ("active_customers", "People who bought", "count(DISTINCT customer_unique_id)", IN_SALES, "none: a count",
+     "People are told apart by customer_unique_id; {repeat customers} people have several buyer records."),
+    ("review_coverage", "Share of orders with a review score", "100 * count_if(has_review) / count(*)", IN_SALES, "all orders of the filter",
+     "Only an order's latest review counts."),
+    ("aov", "Average item value of an order", "sum(items_value) / count(*)", f"{IN_SALES} AND items_value IS NOT NULL", "orders with a priced line",
+     "{orders without any item} orders have no line and are left out."),
+    ("late_rate", "Share of deliveries after the promised day", "100 * count_if(is_late) / count(*)", IN_DELIVERIES, "orders whose delay can be measured",
+     "{delivered orders missing a delivery date} delivered orders have no delivery date and are left out."),
+    ("delay_days", "Days from the promised to the actual delivery day", "median(delay_days)", IN_DELIVERIES, "orders whose delay can be measured",
+     "Early deliveries count as negative days."),
+    ("mean_review_score", "Mean review score from 1 to 5", "avg(review_score)", REVIEWED, "orders with a review score",
+     "{orders carrying more than one review} orders have several reviews, of which the latest counts."),
+    ("pct_low_score", "Share of reviewed orders with one or two stars", "100 * count_if(review_score <= 2) / count(*)", REVIEWED, "orders with a review score",
+     "A low score can be about the product, the seller or the delivery."),
+]
 
 
-def kpi_definitions(spark: SparkSession) -> DataFrame:
-    """One row for each KPI result, as stated beside the function that computes it."""
-    return spark.createDataFrame(DEFINITIONS, "kpi string, meaning string, filter string, denominator string, caveat string")
+def kpi_definitions(references: DataFrame, rules: DataFrame) -> DataFrame:
+    """What every KPI means. ``references`` and ``rules`` are the audits whose counts the caveats quote."""
+    counts = references.select(F.col("relationship").alias("audited"), F.col("n_orphans").alias("n")).unionByName(
+        rules.select(F.col("rule").alias("audited"), F.col("n_rows").alias("n")))
+    columns = "kpi string, definition string, formula string, filter_applied string, denominator string, caveat string"
+    known = rules.sparkSession.createDataFrame(DEFINITIONS, columns).withColumn("audited", F.nullif(F.regexp_extract("caveat", r"\{(.+)\}", 1), F.lit("")))
+    caveat = F.coalesce(F.replace("caveat", F.concat(F.lit("{"), "audited", F.lit("}")), F.col("n").cast("string")), "caveat")
+    return known.join(counts, "audited", "left").select("kpi", "definition", "formula", "filter_applied", "denominator", caveat.alias("caveat"))
 
 
-@defined(SALES, "orders with at least one line for the order value; lines for the item price",
-         "freight is apart from item value; a month's buyers can return in the next")
 def kpi_sales_monthly(fct: DataFrame) -> DataFrame:
     """Monthly orders, buyers and money."""
     with_items = F.col("items_value").isNotNull()
@@ -87,8 +100,6 @@ def kpi_sales_monthly(fct: DataFrame) -> DataFrame:
     )
 
 
-@defined(DELIVERIES, "measured orders of the state",
-         "small states move a lot with a few late orders")
 def kpi_delay_by_state(fct: DataFrame) -> DataFrame:
     """Delivery delay and lead times by customer state."""
     return measured(fct).groupBy("customer_state").agg(
@@ -130,8 +141,6 @@ def _orders_per_group(fci: DataFrame, group: str, where: Column | None = None) -
     )
 
 
-@defined(DELIVERIES, "measured orders with a line of the category; lines for medians",
-         "an order counts in each of its categories; small categories are left out")
 def kpi_delay_by_category(fci: DataFrame, min_orders: int = 100) -> DataFrame:
     """Delivery delay by product category."""
     per_order = _orders_per_group(fci, "category")
@@ -159,8 +168,6 @@ def kpi_delay_by_category(fci: DataFrame, min_orders: int = 100) -> DataFrame:
     )
 
 
-@defined(SALES, "sale-eligible orders of the month",
-         "only the latest review of an order counts")
 def kpi_review_coverage(fct: DataFrame) -> DataFrame:
     """Monthly share of orders with a review."""
     return sale_window(fct).groupBy("purchase_month").agg(
@@ -171,8 +178,6 @@ def kpi_review_coverage(fct: DataFrame) -> DataFrame:
              pct("n_reviewed", "n_sale_eligible_orders").alias("review_coverage_pct"), "mean_review_score")
 
 
-@defined(DELIVERIES + ", with a review", "reviewed orders of the same outcome",
-         "a difference in scores is no proof of its cause")
 def kpi_reviews_by_punctuality(fct: DataFrame) -> DataFrame:
     """Review scores of late and punctual orders."""
     score = F.col("review_score")
@@ -212,8 +217,6 @@ def delay_bucket(c: str = "delay_days") -> Column:
     return expr
 
 
-@defined(DELIVERIES + ", with a review", "reviewed orders of the bucket; all of them for the bucket's share",
-         "buckets differ in width")
 def kpi_reviews_by_delay_bucket(fct: DataFrame) -> DataFrame:
     """Review scores by days early or late."""
     rows = measured(fct).where(F.col("has_review"))
@@ -235,8 +238,6 @@ def _with_benchmark(df: DataFrame, fct: DataFrame) -> DataFrame:
     return attach_scalars(df, national_rate(measured(fct), "is_late").select("benchmark"))
 
 
-@defined(DELIVERIES, "measured orders of the category",
-         "excess can be negative; money of late orders isn't lost money")
 def kpi_category_priority(by_category: DataFrame, fct: DataFrame) -> DataFrame:
     """Product categories by late orders beyond the national rate."""
     b = F.col("benchmark")
@@ -251,8 +252,6 @@ def kpi_category_priority(by_category: DataFrame, fct: DataFrame) -> DataFrame:
     )
 
 
-@defined(DELIVERIES, "measured orders of the state",
-         "distance to the sellers explains part of the excess")
 def kpi_state_priority(by_state: DataFrame, fct: DataFrame) -> DataFrame:
     """Customer states by late orders beyond the national rate."""
     b = F.col("benchmark")
@@ -265,8 +264,6 @@ def kpi_state_priority(by_state: DataFrame, fct: DataFrame) -> DataFrame:
     )
 
 
-@defined(DELIVERIES, "measured orders of the state",
-         "the national rate is taken as exact")
 def kpi_state_late_rate_ci(fct: DataFrame) -> DataFrame:
     """Late rate by customer state, with its uncertainty."""
     m = measured(fct)
@@ -275,8 +272,6 @@ def kpi_state_late_rate_ci(fct: DataFrame) -> DataFrame:
     return rate_with_ci(counts, national_rate(m, "is_late"), key="customer_state", round_bounds_first=True)
 
 
-@defined(DELIVERIES, "measured orders with a line of the category",
-         "orders with several categories tie these together")
 def kpi_category_late_rate_ci(fci: DataFrame, fct: DataFrame, min_orders: int = 100) -> DataFrame:
     """Late rate by product category, with its uncertainty."""
     per_order = _orders_per_group(fci, "category")
@@ -288,8 +283,6 @@ def kpi_category_late_rate_ci(fci: DataFrame, fct: DataFrame, min_orders: int =
                         round_bounds_first=False)
 
 
-@defined("orders neither canceled nor unavailable, at any time", "all people, orders or item value",
-         "people are told apart by customer_unique_id, not by customer_id")
 def kpi_customer_orders(fct: DataFrame) -> DataFrame:
     """People by how often they bought."""
     per_person = fct.where(F.col("is_sale_eligible")).groupBy("customer_unique_id").agg(
@@ -298,7 +291,7 @@ def kpi_customer_orders(fct: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_customers"),
         F.sum("n").alias("n_orders"),
         F.sum("lifetime").alias("items_value"),
-        F.avg(F.col("lifetime").cast("double")).alias("_avg_lifetime"),
+        F.count("lifetime").alias("_n_valued"),
     )
     totals = hist.agg(F.sum("n_customers").alias("_people"), F.sum("n_orders").alias("_orders"),
                       F.sum("items_value").alias("_value"))
@@ -307,12 +300,10 @@ def kpi_customer_orders(fct: DataFrame) -> DataFrame:
         "n_orders", pct("n_orders", "_orders").alias("pct_of_orders"),
         F.col("items_value").cast("decimal(22,2)").alias("items_value"),
         pct("items_value", "_value").alias("pct_of_items_value"),
-        round_half("_avg_lifetime", 2).alias("avg_lifetime_items_value"),
+        mean_money("items_value", "_n_valued").alias("avg_lifetime_items_value"),
     )
 
 
-@defined("orders neither canceled nor unavailable, at any time", "people whose first purchase falls in the month",
-         "recent cohorts are incomplete and marked so")
 def kpi_cohort_retention_90d(fct: DataFrame, days: int = 90) -> DataFrame:
     """New customers who buy again within 90 days."""
     eligible = fct.where(F.col("is_sale_eligible")).select("customer_unique_id", "purchased_at")

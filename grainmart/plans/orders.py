@@ -7,7 +7,7 @@ every order (nothing is filtered, only flagged) and keep NULL flags NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainmart.operators.collapse import first_row
@@ -17,6 +17,12 @@ ANALYSIS_WINDOW = ("2017-01-01 00:00:00", "2018-09-01 00:00:00")
 SALE_EXCLUDED_STATUSES = ("canceled", "unavailable")
 
 
+def in_window() -> Column:
+    """Rows of a fact inside the analysis window; the months let Spark skip the folders of all others."""
+    first, end = (F.to_date(F.lit(t)) for t in ANALYSIS_WINDOW)
+    return F.col("in_analysis_window") & (F.col("purchase_month") >= first) & (F.col("purchase_month") < end)
+
+
 def items_by_order(items: DataFrame) -> DataFrame:
     return items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_items"),

@@ -32,15 +32,20 @@ STAGING = {
     "stg_geolocation": ("geolocation", staging.stg_geolocation),
 }
 CAMPAIGN = "stg_campaign_items"
+MONTH = "purchase_month"  # facts are partitioned by it
+
 
 class Pipeline:
     def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet",
-                 store: TableStore | None = None):
+                 store: TableStore | None = None, source_partitions: int | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt
+        self.source_partitions = source_partitions
         self.store = store or TableStore(spark)
         self.built: dict[str, DataFrame] = {}
+        self.folders: dict[str, str] = {}
+        self.former: Pipeline | None = None
         self._lock = threading.Lock()
         self._table_locks: dict[str, threading.RLock] = {}
 
@@ -49,26 +54,26 @@ class Pipeline:
         """The raw text table: the written copy once ingested, else the source as read."""
         if f"raw_{name}" in self.built:
             return self.built[f"raw_{name}"]
-        return read_source(self.spark, self.source_dir, name, self.fmt)
+        rows = read_source(self.spark, self.source_dir, name, self.fmt)
+        return rows.repartition(self.source_partitions) if self.source_partitions else rows
 
     def ingest_source(self, name: str) -> DataFrame:
         """Write one source as an all-text raw table; later layers read this copy."""
-        return self.table("raw", f"raw_{name}",
-                          lambda: read_source(self.spark, self.source_dir, name, self.fmt))
+        return self.table("raw", f"raw_{name}", lambda: self.raw(name))
 
     def check_sources(self) -> None:
         check_sources(self.spark, self.source_dir, SOURCES, self.fmt)
 
     # -- generic materialisation ------------------------------------------
-    def table(self, layer: str, name: str, build) -> DataFrame:
+    def table(self, layer: str, name: str, build, partition_by: str | None = None) -> DataFrame:
         """Build and write a table once; concurrent callers of the same name wait for it."""
         with self._lock:
             lock = self._table_locks.setdefault(name, threading.RLock())
         with lock:
             if name not in self.built:
-                written = self.store.write(layer, name, build())
+                folder, written = self.store.write(layer, name, build(), partition_by)
                 with self._lock:
-                    self.built[name] = written
+                    self.folders[name], self.built[name] = folder, written
             return self.built[name]
 
     def forget(self, names: Iterable[str]) -> None:
@@ -106,7 +111,7 @@ class Pipeline:
     def fct_orders(self) -> DataFrame:
         return self.table("mart", "fct_orders", lambda: order_plans.fct_orders(*self.together(
             lambda: self.stg("stg_orders"), lambda: self.stg("stg_customers"), self.items_by_order,
-            self.payments_by_order, self.reviews_by_order, lambda: self.stg("stg_geolocation"))))
+            self.payments_by_order, self.reviews_by_order, lambda: self.stg("stg_geolocation"))), MONTH)
 
     def _lines(self, items: Callable[[], DataFrame]) -> DataFrame:
         return order_plans.fct_order_items(*self.together(
@@ -114,7 +119,7 @@ class Pipeline:
             lambda: self.stg("stg_sellers")))
 
     def fct_order_items(self) -> DataFrame:
-        return self.table("mart", "fct_order_items", lambda: self._lines(lambda: self.stg("stg_order_items")))
+        return self.table("mart", "fct_order_items", lambda: self._lines(lambda: self.stg("stg_order_items")), MONTH)
 
     # -- campaign sales: not part of the layered build, as their export is optional ----
     def campaign_items(self) -> DataFrame:
@@ -123,7 +128,7 @@ class Pipeline:
 
     def campaign_lines(self) -> DataFrame:
         """Campaign lines with category, seller and order columns, as in ``fct_order_items``."""
-        return self.table("mart", "fct_campaign_items", lambda: self._lines(self.campaign_items))
+        return self.table("mart", "fct_campaign_items", lambda: self._lines(self.campaign_items), MONTH)
 
 
 _PIPELINES: dict[tuple[str, str, str], tuple[list[tuple[int, ...]], Pipeline]] = {}
@@ -134,12 +139,14 @@ def pipeline_for(spark: SparkSession, source_dir: str, fmt: str = "parquet", fre
     """The pipeline of a source folder in this application; its tables are built once.
 
     If a source file has changed since, or with ``fresh``, all tables count as
-    not built, and the next build of each replaces the old one in its place.
+    not built. Results taken from the earlier ones can still be read.
     """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), fmt)
     state = source_state(spark, source_dir, [*SOURCES, CAMPAIGN_ITEMS.name], fmt)
     with _GUARD:
         known = _PIPELINES.get(key)
         if fresh or known is None or known[0] != state:
-            _PIPELINES[key] = (state, Pipeline(spark, source_dir, fmt, known[1].store if known else None))
+            pipeline = Pipeline(spark, source_dir, fmt, known[1].store if known else None)
+            pipeline.former = known[1] if known else None
+            _PIPELINES[key] = (state, pipeline)
         return _PIPELINES[key][1]

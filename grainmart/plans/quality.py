@@ -7,12 +7,13 @@ flagged or kept, so every exclusion a KPI makes can be traced to a number.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainmart.functions.parse import is_blank, parse_double, parse_int, parse_money, parse_time
-from grainmart.operators.audit import key_profile, orphans, profile_columns, rows_from_one
+from grainmart.operators.audit import key_presence, key_profile, keys_without, profile_columns, rows_from_one, rows_without
 from grainmart.operators.joins import attach_scalars
 
 # -- cast audit ----------------------------------------------------------------
@@ -98,44 +99,38 @@ def key_checks(stg: Callable[[str], DataFrame]) -> DataFrame:
 # -- referential checks ----------------------------------------------------------
 
 def referential_checks(stg: Callable[[str], DataFrame]) -> DataFrame:
+    """Rows or keys of a table that another one lacks.
+
+    Each kind of key is grouped once over all tables that hold it, so the five
+    checks on order ids need no join, and hot keys are combined before the shuffle.
+    """
+    products, customers = stg("stg_products"), stg("stg_customers")
     orders, items = stg("stg_orders"), stg("stg_order_items")
-    products, translation = stg("stg_products"), stg("stg_category_translation")
-    translated = translation.where(F.col("category_en").isNotNull())
-    checks: list[tuple[str, DataFrame, bool, str]] = [
-        ("orders without any item", orphans(orders, items, "order_id"), False,
-         "canceled or unavailable orders may never have had lines"),
-        ("orders without any payment", orphans(orders, stg("stg_order_payments"), "order_id"), False,
-         "payments value stays NULL for these orders"),
-        ("orders without any review", orphans(orders, stg("stg_order_reviews"), "order_id"), False,
-         "has_review is false for these orders"),
-        ("items pointing to a missing order", orphans(items, orders, "order_id"), False,
-         "dropped from the item-line fact"),
-        ("items pointing to a missing product", orphans(items, products, "product_id"), False,
-         "category becomes 'unknown'"),
-        ("items pointing to a missing seller", orphans(items, stg("stg_sellers"), "seller_id"), False,
-         "seller state stays NULL"),
-        ("orders pointing to a missing customer", orphans(orders, stg("stg_customers"), "customer_id"), False,
-         "customer attributes stay NULL"),
-        ("reviews pointing to a missing order", orphans(stg("stg_order_reviews"), orders, "order_id"), False,
-         "never reach the order fact"),
-        ("categories without translation",
-         orphans(products.where(F.col("category_pt").isNotNull()).select("category_pt").distinct(),
-                 translated, "category_pt"), False, "source-language name kept and flagged"),
-        ("products without category", products.where(F.col("category_pt").isNull()), False,
-         "category becomes 'unknown'"),
-        ("customer zip prefixes absent from geolocation",
-         orphans(stg("stg_customers").where(F.col("customer_zip_prefix").isNotNull())
-                 .select("customer_zip_prefix").distinct(),
-                 stg("stg_geolocation"), "customer_zip_prefix", "zip_prefix"), False,
-         "customer coordinates stay NULL"),
+    order_ids = key_presence([(orders, "order_id"), (items, "order_id"), (stg("stg_order_payments"), "order_id"), (stg("stg_order_reviews"), "order_id")])
+    # Entry number, relationship, number of orphans, what becomes of them.
+    checks: list[tuple[DataFrame, list[tuple[int, str, Column, str]]]] = [
+        (order_ids, [
+            (1, "orders without any item", rows_without(0, 1), "canceled or unavailable orders may never have had lines"),
+            (2, "orders without any payment", rows_without(0, 2), "payments value stays NULL for these orders"),
+            (3, "orders without any review", rows_without(0, 3), "has_review is false for these orders"),
+            (4, "items pointing to a missing order", rows_without(1, 0), "dropped from the item-line fact"),
+            (8, "reviews pointing to a missing order", rows_without(3, 0), "never reach the order fact")]),
+        (key_presence([(items, "product_id"), (products, "product_id")]),
+         [(5, "items pointing to a missing product", rows_without(0, 1), "category becomes 'unknown'")]),
+        (key_presence([(items, "seller_id"), (stg("stg_sellers"), "seller_id")]),
+         [(6, "items pointing to a missing seller", rows_without(0, 1), "seller state stays NULL")]),
+        (key_presence([(orders, "customer_id"), (customers, "customer_id")]),
+         [(7, "orders pointing to a missing customer", rows_without(0, 1), "customer attributes stay NULL")]),
+        (key_presence([(products, "category_pt"), (stg("stg_category_translation").where("category_en IS NOT NULL"), "category_pt")]),
+         [(9, "categories without translation", keys_without(0, 1), "source-language name kept and flagged"),
+          (10, "products without category", F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n0"))), F.lit(0)), "category becomes 'unknown'")]),
+        (key_presence([(customers, "customer_zip_prefix"), (stg("stg_geolocation"), "zip_prefix")]),
+         [(11, "customer zip prefixes absent from geolocation", keys_without(0, 1), "customer coordinates stay NULL")]),
     ]
-    out = None
-    for i, (label, rows, _, note) in enumerate(checks):
-        part = rows.agg(F.count(F.lit(1)).alias("n_orphans")).select(
-            F.lit(i + 1).alias("entry_order"), F.lit(label).alias("relationship"), "n_orphans",
-            F.lit(note).alias("note"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    parts = [keys.agg(*[n.cast("bigint").alias(f"c{i}") for i, _, n, _ in entries]).select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("entry_order"), F.lit(label).alias("relationship"), F.col(f"c{i}").alias("n_orphans"), F.lit(note).alias("note"))
+        for i, label, _, note in entries]))) for keys, entries in checks]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # -- business rules --------------------------------------------------------------
@@ -285,7 +280,7 @@ def schema_contract_check(spark: SparkSession, results: list[tuple[str, DataFram
         rows.append((name, cols))
     listed = spark.createDataFrame(rows, "result_name string, count_columns string")
     filled = definitions.agg(F.min(
-        (F.coalesce(F.length(F.trim("filter")), F.lit(0)) > 0)
+        (F.coalesce(F.length(F.trim("filter_applied")), F.lit(0)) > 0)
         & (F.coalesce(F.length(F.trim("denominator")), F.lit(0)) > 0)
         & (F.coalesce(F.length(F.trim("caveat")), F.lit(0)) > 0)).alias("_ok"))
     def_cols = ",".join(sorted(c for c in definitions.columns if c.startswith("n_")))
@@ -352,3 +347,10 @@ def compare_rows(name: str, first: DataFrame, second: DataFrame) -> DataFrame:
     total = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(n) for c, n in (
         (F.col("a"), "n_rows_first"), (F.col("b"), "n_rows_second"), (F.abs(F.col("a") - F.col("b")), "n_differing"))])
     return total.select(F.lit(name).alias("result_name"), "*", (F.col("n_differing") == 0).alias("identical"))
+
+
+def loaded_rows(name: str, source: DataFrame, loaded: DataFrame) -> DataFrame:
+    """One row: how many rows a source has after loading, how many hold a line break, and how many differ from the source."""
+    breaks = reduce(Column.__or__, [F.coalesce(F.col(c).rlike(r"[\r\n]"), F.lit(False)) for c in loaded.columns])
+    return attach_scalars(compare_rows(name, source, loaded), loaded.agg(F.count_if(breaks).alias("n_multiline_rows"))).select(
+        F.col("result_name").alias("source_table"), F.col("n_rows_second").alias("n_rows"), "n_multiline_rows", "n_differing")

@@ -1,8 +1,8 @@
 """Export results to files and prove each file by reading it back.
 
 A result is written, read back from storage with its own schema (no type
-guessing), and compared with a fresh evaluation of the result it came from:
-by the sum of a check column within a tolerance, or by row count.
+guessing), and compared with the rows that went into the file: by the sum of a
+check column within a tolerance, or by row count.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from grainmart.sources.raw import CSV_READ, CSV_WRITE
@@ -30,19 +30,14 @@ class Reconciliation:
     matches: bool
 
 
-def _measure(df: DataFrame, column: str | None) -> float | None:
-    if column is None:
-        return float(df.count())
-    value = df.agg(F.sum(F.col(column).cast("double"))).first()[0]
-    return None if value is None else float(value)
+def _measures(column: str | None) -> list[Column]:
+    value = F.count(F.lit(1)) if column is None else F.sum(F.col(column).cast("double"))
+    return [value.cast("double").alias("value"), F.count(F.lit(1)).alias("n_rows")]
 
 
-def reconcile(source: DataFrame, written: DataFrame, column: str | None = None,
-              tolerance: float = TOLERANCE) -> Reconciliation:
-    """Compare a result with its written copy; an all-NULL check column never matches."""
-    src, out = _measure(source, column), _measure(written, column)
-    ok = src is not None and out is not None and abs(src - out) <= tolerance
-    return Reconciliation(column or "row count", src, out, ok)
+def compare(source: float | None, written: float | None, column: str | None = None, tolerance: float = TOLERANCE) -> Reconciliation:
+    """Whether two sums or row counts agree; the sum of an all-NULL column never does."""
+    return Reconciliation(column or "row count", source, written, None not in (source, written) and abs(source - written) <= tolerance)
 
 
 def reconciliation_frame(spark: SparkSession, result: Reconciliation) -> DataFrame:
@@ -60,12 +55,15 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).options(**CSV_READ).csv(path)
 
 
-def _export_one(spark: SparkSession, path: str, df: DataFrame, column: str | None) -> tuple[Reconciliation, int]:
-    write_csv(df, path)
-    back = read_back(spark, path, df)
-    result = reconcile(df, back, column)
-    n_rows = int(result.written_value) if column is None else back.count()
-    return result, n_rows
+def export(spark: SparkSession, path: str, df: DataFrame, column: str | None = None) -> tuple[Reconciliation, int]:
+    """Write a result, read it back and compare it by the sum of a column or by row count; also the number of written rows.
+
+    The result's own figure is taken while its rows are written, so that it isn't computed twice.
+    """
+    seen = Observation()
+    write_csv(df.observe(seen, *_measures(column)), path)
+    written = read_back(spark, path, df).agg(*_measures(column)).first()
+    return compare(seen.get["value"], written["value"], column), written["n_rows"]
 
 
 def export_and_reconcile(spark: SparkSession, folder: str,
@@ -77,7 +75,7 @@ def export_and_reconcile(spark: SparkSession, folder: str,
     manifest, which is also written beside the exports.
     """
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(exports)))) as pool:
-        futures = [pool.submit(_export_one, spark, f"{folder}/{name}", df, column) for name, df, column in exports]
+        futures = [pool.submit(export, spark, f"{folder}/{name}", df, column) for name, df, column in exports]
         outcomes = [f.result() for f in futures]
     rows = []
     for (name, df, _), (result, n_rows) in zip(exports, outcomes):

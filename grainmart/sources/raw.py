@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from grainmart.sources import csv_records
 
 #: Quotes are doubled inside quoted values. Text is empty where the file has two quotes, and NULL where it has nothing.
 #: The value that stands for NULL is one that no file can hold; nothing at all is NULL anyway.
@@ -108,15 +109,14 @@ def check_sources(spark: SparkSession, source_dir: str, names: Iterable[str] = S
 def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one source with every column as text, in header order.
 
-    CSV is read with an explicit all-text schema (no inference pass). A quoted
-    value keeps its line breaks, and a quoted empty value stays empty while an
-    absent one is NULL. As quoted line breaks prevent splitting, one CSV file is
-    read by one task: deliver large sources as many files, or as Parquet.
+    CSV is read with an explicit all-text schema (no inference pass), large files
+    by many tasks. A quoted value keeps its line breaks, and a quoted empty value
+    stays empty while an absent one is NULL.
     """
     src = CAMPAIGN_ITEMS if name == CAMPAIGN_ITEMS.name else SOURCES[name]
     path = source_path(source_dir, name, fmt)
     if fmt == "csv":
-        df = spark.read.schema(src.schema).options(**CSV_READ).csv(path)
+        df = csv_records.read(spark, path, src.schema, CSV_READ)
     else:
         df = spark.read.parquet(path)
     return df.select([F.col(c).cast("string").alias(c) for c in src.columns])

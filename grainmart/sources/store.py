@@ -1,12 +1,14 @@
 """Where a build keeps its tables.
 
 Tables lie as Parquet in a folder of this application, inside the shared folder.
-A table has one place: writing it again replaces it.
+A table written again gets a new folder, so that results taken from the old one
+can still be read.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,16 +30,33 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 class TableStore:
-    """Writes and reads the tables of one build."""
+    """Writes tables, each to a folder of its own, and removes those that nobody needs any more."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or f"{shared_folder(spark)}/grainmart-{uuid.uuid4().hex}"
-
-    def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
-
-    def write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        """Write a table, replacing an earlier one, and return it as read back."""
-        df.write.mode("overwrite").parquet(self.path(layer, name))
-        return self.spark.read.parquet(self.path(layer, name))
+        self.written: set[str] = set()
+
+    def new_folder(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name}-{uuid.uuid4().hex[:8]}"
+
+    def write(self, layer: str, name: str, df: DataFrame, partition_by: str | None = None) -> tuple[str, DataFrame]:
+        """Write a table; its folder, and the table as read back.
+
+        With ``partition_by``, rows lie in one folder for each value of that
+        column, and a filter on it reads only the folders that can match.
+        """
+        folder = self.new_folder(layer, name)
+        self.written.add(folder)
+        if partition_by:
+            df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
+        else:
+            df.write.parquet(folder)
+        return folder, self.spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+    def keep_only(self, folders: Iterable[str]) -> None:
+        """Delete the tables that this store has written to other folders."""
+        for folder in self.written - set(folders):
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self.written.discard(folder)

@@ -2,7 +2,7 @@
 
 Each table's rows are computed by the batch functions (staging, collapses, fact),
 restricted to the keys a batch touches, so after all input the table equals the
-batch result. Late rows are simply logged: an item that arrives before its order
+batch result. Late rows are simply stored: an item that arrives before its order
 joins as soon as the order arrives, because that touches the order's key.
 
 Monthly late rates and cohorts are aggregates of the maintained order fact: run
@@ -19,17 +19,17 @@ from grainmart.operators.collapse import collapse_latest
 from grainmart.plans import orders as order_plans
 from grainmart.plans import staging
 from grainmart.sources.raw import SOURCES
-from grainmart.streaming.upsert import BATCH_COLUMN, IncrementalTable, Log, Source, semi_join
+from grainmart.streaming.upsert import BATCH_COLUMN, Rows, Source, UpsertTable, semi_join
 
 
 def _latest(df: DataFrame, key: str) -> DataFrame:
-    """The last logged version of each row. Of several in one batch, the first in order of their values."""
+    """The last version of each row. Of several in one batch, the first in order of their values."""
     keep = [c for c in df.columns if c != key]
     return collapse_latest(df, key, [(BATCH_COLUMN, True), *[(c, False) for c in keep if c != BATCH_COLUMN]], keep)
 
 
 def _source(name: str, key: str, touched=None) -> Source:
-    return Source(name, SOURCES[name].columns, key, touched or (lambda batch, log: batch.select(key)))
+    return Source(name, SOURCES[name].columns, key, touched or (lambda batch, rows: batch.select(key)))
 
 
 def month_number(at: str) -> Column:
@@ -38,7 +38,7 @@ def month_number(at: str) -> Column:
 
 
 def order_fact_table(spark: SparkSession, root: str, geolocation: DataFrame | None = None,
-                     customers: DataFrame | None = None) -> IncrementalTable:
+                     customers: DataFrame | None = None) -> UpsertTable:
     """The order fact, upserted per touched order and partitioned by purchase month.
 
     ``geolocation`` is the staged gazetteer; ``customers`` optionally gives raw
@@ -48,33 +48,33 @@ def order_fact_table(spark: SparkSession, root: str, geolocation: DataFrame | No
     if geolocation is None:
         geolocation = staging.stg_geolocation(spark.createDataFrame([], SOURCES["geolocation"].schema))
 
-    def customers_touched(batch: DataFrame, log: Log) -> DataFrame:
-        # A customer record belongs to one order; the log finds orders by id only, so two columns of it are scanned.
-        return semi_join(log("market_orders").select("order_id", "customer_id"), batch, "customer_id").select("order_id")
+    def customers_touched(batch: DataFrame, rows: Rows) -> DataFrame:
+        # A customer record belongs to one order, which is found by two columns of the stored orders.
+        return semi_join(rows("market_orders").select("order_id", "customer_id"), batch, "customer_id").select("order_id")
 
-    def compute(log: Log, keys: DataFrame) -> DataFrame:
-        orders = _latest(log("market_orders", keys), "order_id")
+    def compute(rows: Rows, keys: DataFrame) -> DataFrame:
+        orders = _latest(rows("market_orders", keys), "order_id")
         buyers = orders.select("customer_id").distinct()
-        records = log("customers", buyers)
+        records = rows("customers", buyers)
         if customers is not None:
             held = customers.select(*SOURCES["customers"].columns, F.lit(-1).cast("bigint").alias(BATCH_COLUMN))
             records = semi_join(held, buyers, "customer_id").unionByName(records)
         return order_plans.fct_orders(
             staging.stg_orders(orders), staging.stg_customers(_latest(records, "customer_id")),
-            order_plans.items_by_order(staging.stg_order_items(log("order_items", keys))),
-            order_plans.payments_by_order(staging.stg_order_payments(log("order_payments", keys))),
-            order_plans.reviews_by_order(staging.stg_order_reviews(log("order_reviews", keys))), geolocation)
+            order_plans.items_by_order(staging.stg_order_items(rows("order_items", keys))),
+            order_plans.payments_by_order(staging.stg_order_payments(rows("order_payments", keys))),
+            order_plans.reviews_by_order(staging.stg_order_reviews(rows("order_reviews", keys))), geolocation)
 
     lines = [_source(name, "order_id") for name in ("market_orders", "order_items", "order_payments", "order_reviews")]
-    return IncrementalTable(spark, root, "order_id", "string", [*lines, _source("customers", "customer_id", customers_touched)],
-                            compute, lambda fct: month_number("purchased_at"))
+    return UpsertTable(spark, root, "order_id", [*lines, _source("customers", "customer_id", customers_touched)],
+                       compute, lambda fct: month_number("purchased_at"))
 
 
-def review_collapse_table(spark: SparkSession, root: str) -> IncrementalTable:
+def review_collapse_table(spark: SparkSession, root: str) -> UpsertTable:
     """The latest review of each order, partitioned by the month it was written."""
-    return IncrementalTable(
-        spark, root, "order_id", "string", [_source("order_reviews", "order_id")],
-        lambda log, keys: order_plans.reviews_by_order(staging.stg_order_reviews(log("order_reviews", keys))),
+    return UpsertTable(
+        spark, root, "order_id", [_source("order_reviews", "order_id")],
+        lambda rows, keys: order_plans.reviews_by_order(staging.stg_order_reviews(rows("order_reviews", keys))),
         lambda reviews: month_number("review_created_at"))
 
 
@@ -92,13 +92,13 @@ def _unwrap(batch: DataFrame, name: str) -> DataFrame:
             .select(F.from_json("payload", SOURCES[name].schema).alias("r")).select("r.*"))
 
 
-def run_stream(spark: SparkSession, table: IncrementalTable, folders: dict[str, str],
+def run_stream(spark: SparkSession, table: UpsertTable, folders: dict[str, str],
                checkpoint: str) -> StreamingQuery:
     """Process every file present in the source folders, then stop (restartable).
 
-    Each micro-batch is applied to ``table`` under its epoch id; the stream's
-    checkpoint keeps source offsets and the table's commit markers make a
-    replayed epoch a no-op, so a restart neither loses nor repeats rows.
+    Each micro-batch is applied to ``table`` under its epoch id. The stream's
+    checkpoint keeps the source offsets, and a replayed epoch changes nothing, so a
+    restart neither loses nor repeats rows.
     """
     streams = [source_stream(spark, name, folder) for name, folder in folders.items()]
     merged = streams[0]

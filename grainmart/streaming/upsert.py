@@ -1,31 +1,21 @@
-"""Keyed incremental tables: apply batches of new source rows by upsert.
-
-A batch is applied in five steps:
-
-1. its rows are appended to a log for each source, dealt to folders by a hash
-   of the source's key (one folder for a small batch, more for a large one),
-2. the keys it touches are derived and written once,
-3. the result rows of only those keys are computed again, by the same functions
-   that build the table from scratch; of the log, only folders that can hold
-   these keys are read,
-4. the partitions to rewrite are found: those of the new result rows, and those
-   where the previous version holds a touched key (a scan of two columns),
-5. only those partitions are rewritten: their previous rows without the touched
-   keys, plus the new rows. The version's manifest (partition -> folder) takes
-   over every other partition as it is.
-
-A commit marker holding the manifest is written last. A batch whose marker
-exists is skipped, so replaying a batch changes nothing, and a batch that failed
-half way is redone in a fresh attempt folder whose files nobody reads until its
-marker exists. Nothing is ever deleted.
-
-Structured Streaming drives the same object from ``foreachBatch``: the epoch id
-is the batch id and the stream's checkpoint remembers the source offsets.
+"""Tables kept current by upsert while rows of their sources keep arriving.
+
+Everything is plain Parquet. The rows of each source lie in a partition for each
+batch, the table's rows in a partition for each month. A batch
+
+1. stores its source rows,
+2. finds the keys that it touches,
+3. computes the rows of these keys again from all their source rows, by the same
+   functions that build the table from scratch,
+4. writes the months that have such a key anew, by dynamic partition overwrite.
+
+Applying a batch again writes the same partitions with the same rows, so a
+replayed or half-finished batch does no harm. ``foreachBatch`` drives it for
+streams, whose checkpoint remembers what has been read.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -33,22 +23,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_COLUMN = "_batch"
-PART_COLUMN = "_part"
-PARTS_COLUMN = "_parts"
-SLOTS = 4096  # most folders that one batch's log is dealt to
-ROWS_PER_FOLDER = 1_000_000
-
-
-def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """Folders that match a pattern, in order."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(str(f.getPath().toString()) for f in found or [])
+from grainmart.sources.raw import path_exists
+from grainmart.sources.store import checkpointed
 
-
-def slot(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int")
+BATCH_COLUMN = "_batch"
+MONTH_COLUMN = "_month"
+#: Marks where a key was before it moved to another month, so that the month it left is written even if nothing else is in it.
+GONE_COLUMN = "_gone"
 
 
 def semi_join(df: DataFrame, keys: DataFrame, key: str, anti: bool = False) -> DataFrame:
@@ -57,158 +38,79 @@ def semi_join(df: DataFrame, keys: DataFrame, key: str, anti: bool = False) -> D
     return df.join(k, df[key].eqNullSafe(k["_k"]), "left_anti" if anti else "left_semi")
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Replace the partitions that ``df`` has rows for, and no others."""
+    (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+
+
+#: Reads the stored rows of a source: all, or those whose key is among the given ones.
+Rows = Callable[..., DataFrame]
+
+
 @dataclass
 class Source:
-    """A logged input. ``touched(batch_rows, log)`` gives the table's keys that a batch touches.
+    """An input. ``touched(batch_rows, rows)`` gives the table's keys that a batch touches.
 
-    The log finds rows by ``key``. Logged rows carry the id of the batch that
-    brought them in ``_batch``, so that a later version of a row can replace an earlier one.
+    Rows are found by ``key``. They carry the id of the batch that brought them in
+    ``_batch``, so that a later version of a row can replace an earlier one.
     """
     name: str
     columns: tuple[str, ...]
     key: str
-    touched: Callable[[DataFrame, Log], DataFrame]
-
-    @property
-    def schema(self) -> str:
-        return ", ".join([f"{c} string" for c in self.columns] + [f"{BATCH_COLUMN} bigint"])
-
+    touched: Callable[[DataFrame, Rows], DataFrame]
 
-class Log:
-    """The logged rows of several sources, over given batches (batch id -> attempt id)."""
 
-    def __init__(self, spark: SparkSession, root: str, sources: dict[str, Source], batches: dict[int, str]):
-        self.spark, self.root, self.sources, self.batches = spark, root, sources, batches
+class UpsertTable:
+    """A table of one row per ``key``, kept below the folder ``root``.
 
-    def path(self, name: str, batch: int, attempt: str) -> str:
-        return f"{self.root}/log/{name}/batch={batch:012d}/attempt={attempt}"
-
-    def append(self, name: str, batch: int, attempt: str, rows: DataFrame) -> DataFrame:
-        """Write one batch of a source, and return it as read back."""
-        source = self.sources[name]
-        wanted = min(SLOTS, rows.count() // ROWS_PER_FOLDER + 1)
-        parts = 1 << (wanted - 1).bit_length()
-        (rows.select(*[F.col(c).cast("string") for c in source.columns], F.lit(batch).cast("bigint").alias(BATCH_COLUMN),
-                     F.lit(parts).alias(PARTS_COLUMN), (slot(source.key) % parts).alias(PART_COLUMN))
-         .hint("rebalance", PART_COLUMN).write.mode("errorifexists").partitionBy(PARTS_COLUMN, PART_COLUMN)
-         .parquet(self.path(name, batch, attempt)))
-        return self.spark.read.schema(source.schema).parquet(self.path(name, batch, attempt))
-
-    def __call__(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """All rows of a source, or those with the given keys, for which only their folders are read."""
-        source = self.sources[name]
-        ours = {self.path(name, b, a).removeprefix(self.root) for b, a in self.batches.items()}
-        dealt = [path.rsplit("/", 1) for path in matching_folders(self.spark, f"{self.root}/log/{name}/batch=*/attempt=*/{PARTS_COLUMN}=*")]
-        dealt = [(path, int(parts.split("=")[1])) for path, parts in dealt if path[path.index("/log/" + name):] in ours]
-        schema = f"{source.schema}, {PARTS_COLUMN} int, {PART_COLUMN} int"
-        if not dealt:
-            return self.spark.createDataFrame([], schema).select(*source.columns, BATCH_COLUMN)
-        base = f"{self.root}/log/{name}"
-        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*sorted({path for path, _ in dealt}))
-        if keys is not None:
-            sizes = {parts for _, parts in dealt}
-            if sizes != {1}:
-                slots = {r[0] for r in keys.select(slot(source.key)).distinct().collect()}
-                rows = rows.where(reduce(lambda a, b: a | b, [
-                    (F.col(PARTS_COLUMN) == n) & F.col(PART_COLUMN).isin(sorted({s % n for s in slots})) for n in sizes]))
-            rows = semi_join(rows, keys, source.key)
-        return rows.select(*source.columns, BATCH_COLUMN)
-
-
-class IncrementalTable:
-    """A table of one row per ``key``, maintained from logged source batches.
-
-    ``compute(log, keys)`` must return the table's rows for the given keys (a
-    one-column DataFrame named ``key``). ``partition_of(rows)`` gives each row's
-    partition, an integer computed from the row's own columns; one that groups
-    rows which change together keeps the rewritten part small.
+    ``compute(rows, keys)`` returns the table's rows for the given keys (a
+    one-column DataFrame). ``month_of(rows)`` gives each row's partition as an
+    integer. What ``current`` returns must be read before the next batch is applied.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, key_type: str, sources: list[Source],
-                 compute: Callable[[Log, DataFrame], DataFrame], partition_of: Callable[[DataFrame], Column]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-        self.key_type = key_type
+    def __init__(self, spark: SparkSession, root: str, key: str, sources: list[Source],
+                 compute: Callable[[Rows, DataFrame], DataFrame], month_of: Callable[[DataFrame], Column]):
+        self.spark, self.root, self.key = spark, root.rstrip("/"), key
         self.sources = {s.name: s for s in sources}
-        self.compute = compute
-        self.partition_of = partition_of
+        self.compute, self.month_of = compute, month_of
 
-    # -- committed state ------------------------------------------------------
-    def committed(self) -> dict[int, str]:
-        """batch id -> attempt id of every committed batch."""
-        markers = matching_folders(self.spark, f"{self.root}/commits/batch=*/attempt=*/_SUCCESS")
-        parts = [m.split("/")[-3:-1] for m in markers]
-        return {int(batch.split("=")[1]): attempt.split("=")[1] for batch, attempt in parts}
+    def _read(self, folder: str, schema: str) -> DataFrame:
+        if path_exists(self.spark, folder):
+            return self.spark.read.schema(schema).parquet(folder)
+        return self.spark.createDataFrame([], schema)
 
-    def _work_path(self, kind: str, batch: int, attempt: str) -> str:
-        return f"{self.root}/{kind}/batch={batch:012d}/attempt={attempt}"
-
-    def _log(self, batches: dict[int, str]) -> Log:
-        return Log(self.spark, self.root, self.sources, batches)
-
-    def manifest(self, batch: int, attempt: str) -> dict[int, str]:
-        """Partition -> folder of one committed version (one row per partition)."""
-        return {r.part: r.path for r in self.spark.read.parquet(self._work_path("commits", batch, attempt)).collect()}
-
-    def _no_keys(self) -> DataFrame:
-        return self.spark.createDataFrame([], f"{self.key} {self.key_type}")
+    def rows(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """The stored rows of a source, or those with the given keys."""
+        source = self.sources[name]
+        found = self._read(f"{self.root}/sources/{name}", ", ".join([f"{c} string" for c in source.columns] + [f"{BATCH_COLUMN} bigint"]))
+        return found if keys is None else semi_join(found, keys, source.key)
 
-    def _read(self, manifest: dict[int, str]) -> DataFrame | None:
-        paths = [manifest[p] for p in sorted(manifest)]
-        return self.spark.read.parquet(*paths) if paths else None
+    def _stored(self) -> DataFrame:
+        columns = self.compute(self.rows, self.spark.createDataFrame([], f"{self.key} string")).schema
+        kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns)
+        return self._read(f"{self.root}/table", f"{kinds}, {GONE_COLUMN} boolean, {MONTH_COLUMN} int")
 
     def current(self) -> DataFrame:
-        """The latest committed version (empty, with the table's columns, before any row)."""
-        batches = self.committed()
-        table = None
-        if batches:
-            b = max(batches)
-            table = self._read(self.manifest(b, batches[b]))
-        return table if table is not None else self.compute(self._log(batches), self._no_keys())
-
-    # -- applying a batch -------------------------------------------------------
+        """The table after the latest batch."""
+        return self._stored().where(~F.col(GONE_COLUMN)).drop(GONE_COLUMN, MONTH_COLUMN)
+
     def apply(self, batch: int, rows: dict[str, DataFrame]) -> DataFrame:
-        """Upsert one batch of source rows; a committed batch is not applied again."""
-        committed = self.committed()
-        if batch in committed:
-            return self.current()
-        previous = max((b for b in committed if b < batch), default=None)
-        attempt = uuid.uuid4().hex[:12]
-        log = self._log(committed | {batch: attempt})
-        written = {name: log.append(name, batch, attempt, df) for name, df in rows.items()}
-        touched = reduce(DataFrame.unionByName, [self.sources[name].touched(df, log).select(self.key) for name, df in written.items()],
-                         self._no_keys())
-        touched_path = self._work_path("touched", batch, attempt)
-        touched.distinct().write.mode("errorifexists").parquet(touched_path)
-        touched = self.spark.read.schema(f"{self.key} {self.key_type}").parquet(touched_path)
-
-        fresh_path = self._work_path("fresh", batch, attempt)
-        fresh = self.compute(log, touched)
-        fresh.write.mode("errorifexists").parquet(fresh_path)
-        fresh = self.spark.read.schema(fresh.schema).parquet(fresh_path)
-
-        base = {} if previous is None else self.manifest(previous, committed[previous])
-        prev = self._read(base)
-        parts_df = fresh.select(self.partition_of(fresh).alias(PART_COLUMN))
-        if prev is not None:
-            held = semi_join(prev.select(self.key, self.partition_of(prev).alias(PART_COLUMN)), touched, self.key)
-            parts_df = parts_df.unionByName(held.select(PART_COLUMN))
-        # At most one row per partition of the table.
-        parts = {r[0] for r in parts_df.distinct().collect()}
-
-        out = fresh
-        rewritten = {p: base[p] for p in parts if p in base}
-        if rewritten:
-            kept = semi_join(self._read(rewritten), touched, self.key, anti=True)
-            out = kept.select(*fresh.columns).unionByName(fresh)
-        table_path = self._work_path("table", batch, attempt)
-        # Rebalance: adaptive execution packs small partitions into few files and splits large ones.
-        (out.withColumn(PART_COLUMN, self.partition_of(out)).hint("rebalance", PART_COLUMN)
-         .write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(table_path))
-        manifest = {p: path for p, path in base.items() if p not in parts}
-        for folder in matching_folders(self.spark, f"{table_path}/{PART_COLUMN}=*"):
-            manifest[int(folder.rsplit("=", 1)[1])] = folder
-        self.spark.createDataFrame(sorted(manifest.items()), "part int, path string").coalesce(1) \
-            .write.mode("errorifexists").parquet(self._work_path("commits", batch, attempt))
+        """Upsert one batch of source rows; applying it again changes nothing."""
+        touched = []
+        for name, df in rows.items():
+            texts = df.select(*[F.col(c).cast("string") for c in self.sources[name].columns], F.lit(batch).cast("bigint").alias(BATCH_COLUMN))
+            overwrite_partitions(texts, f"{self.root}/sources/{name}", BATCH_COLUMN)
+            stored = self.rows(name).where(F.col(BATCH_COLUMN) == batch)
+            touched.append(self.sources[name].touched(stored, self.rows).select(self.key))
+        keys = checkpointed(reduce(DataFrame.unionByName, touched).distinct())
+        fresh = self.compute(self.rows, keys)
+        fresh = checkpointed(fresh.withColumns({GONE_COLUMN: F.lit(False), MONTH_COLUMN: self.month_of(fresh)}))
+
+        stored = self._stored()
+        place = [self.key, MONTH_COLUMN]
+        before = checkpointed(semi_join(stored.where(~F.col(GONE_COLUMN)).select(*place), keys, self.key))
+        months = [r[0] for r in fresh.select(MONTH_COLUMN).union(before.select(MONTH_COLUMN)).distinct().collect()]
+        kept = semi_join(stored.where(F.col(MONTH_COLUMN).isin(months) & ~F.col(GONE_COLUMN)), keys, self.key, anti=True)
+        left = before.join(fresh.select(*place), place, "left_anti").withColumn(GONE_COLUMN, F.lit(True))
+        overwrite_partitions(kept.unionByName(fresh).unionByName(left, allowMissingColumns=True), f"{self.root}/table", MONTH_COLUMN)
         return self.current()

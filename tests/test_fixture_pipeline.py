@@ -32,7 +32,7 @@ ROWS = {
         # delivered without a delivery time; payment split over two types
         ("o4", "c4", "delivered", "2017-06-02 10:00:00", "2017-06-02 10:30:00", "2017-06-04 10:00:00",
          None, "2017-06-30 00:00:00"),
-        # early by ten days; shares a review id with o6
+        # early by ten days
         ("o5", "c5", "delivered", "2018-01-05 12:00:00", "2018-01-05 13:00:00", "2018-01-07 12:00:00",
          "2018-01-10 12:00:00", "2018-01-20 00:00:00"),
         ("o6", "c6", "shipped", "2018-02-05 12:00:00", "2018-02-05 13:00:00", "2018-02-07 12:00:00", None,
@@ -44,9 +44,9 @@ ROWS = {
         ("o8", "c8", "Delivered", "2017-02-30 10:00:00", "2017", "31/12/2017 08:00", "0000-00-00 00:00:00", ""),
     ],
     "customers": [
-        ("c1", "p1", "1037", " São Paulo ", "sp"), ("c2", "p1", "01037", "sao paulo", "SP"),
-        ("c3", "p2", "20000", "RIO", " rj "), ("c4", "p3", None, "x", "mg"), ("c5", "p4", "20000", "rio", "RJ"),
-        ("c6", "p5", "30000", "bh", "MG"), ("c7", "p6", "30000", "bh", "MG"), ("c8", "p7", "1037", "sp", "SP"),
+        ("c1", "p1", "1037", " Pedra Azúl ", "qa"), ("c2", "p1", "01037", "pedra azul", "QA"),
+        ("c3", "p2", "20000", "LAGOA", " qb "), ("c4", "p3", None, "x", "qc"), ("c5", "p4", "20000", "lagoa", "QB"),
+        ("c6", "p5", "30000", "vila", "QC"), ("c7", "p6", "30000", "vila", "QC"), ("c8", "p7", "1037", "qa", "QA"),
     ],
     "order_items": [
         ("o1", "1", "pr1", "s1", "2017-03-11 00:00:00", "100.00", "10.00"),
@@ -62,24 +62,26 @@ ROWS = {
         ("o5", "1", "credit_card", "1", "7.00"), ("o7", "1", "voucher", "1", "3.00"),
     ],
     "order_reviews": [
-        ("r1", "o1", "5", None, "chegou certinho", "2017-03-21 00:00:00", "2017-03-22 10:00:00"),
-        ("r2a", "o2", "5", None, None, "2017-04-26 00:00:00", "2017-04-27 00:00:00"),
-        ("r2b", "o2", "2.0", "atraso", "   ", "2017-04-28 00:00:00", "2017-04-28 05:00:00"),
-        ("rshared", "o5", "4", None, "linha 1\r\nlinha 2", "2018-01-11 00:00:00", "2018-01-12 00:00:00"),
-        ("rshared", "o6", "five", None, None, "2018-02-20 00:00:00", None),
+        ("v1", "o1", "4", "good", "arrived in one piece", "2017-03-21 00:00:00", "2017-03-23 08:00:00"),
+        # written on one day: the review with the later answer is the latest
+        ("v2", "o2", "3", None, None, "2017-04-27 00:00:00", "2017-04-28 09:00:00"),
+        ("v3", "o2", "2.0", None, "   ", "2017-04-27 00:00:00", "2017-04-29 07:00:00"),
+        # an id that another order has, too, and a score that isn't a number
+        ("v2", "o5", "5", None, "line 1\r\nline 2", "2018-01-11 00:00:00", "2018-01-12 00:00:00"),
+        ("v6", "o6", "five", None, None, "2018-02-20 00:00:00", None),
     ],
     "products": [
-        ("pr1", "cama_mesa_banho", "40", "300", "1", "500", "10", "10", "10"),
+        ("pr1", "brinquedo_de_pau", "40", "300", "1", "500", "10", "10", "10"),
         ("pr2", None, None, None, None, "12.0", None, None, None),
         ("pr3", "slug_sem_traducao", "40", "300", "2", "800", "20", "10", "10"),
     ],
-    "sellers": [("s1", "1037", "sao paulo", "SP"), ("s2", "20000", "rio", "rj")],
+    "sellers": [("s1", "1037", "pedra azul", "QA"), ("s2", "20000", "lagoa", "qb")],
     "geolocation": [
-        ("1037", "-23.5", "-46.6", "sao paulo", "SP"), ("1037", "-23.6", "-46.7", "são paulo", "SP"),
-        ("1037", "-23.5", "-46.6", "sao paulo", "SP"), ("20000", "-22.9", "-43.2", "rio", "RJ"),
-        ("20000", "-23,5", "-43.4", "Rio", "rj"), (None, "1.0", "1.0", "nowhere", "XX"),
+        ("1037", "-23.5", "-46.6", "pedra azul", "QA"), ("1037", "-23.6", "-46.7", "pedra azúl", "QA"),
+        ("1037", "-23.5", "-46.6", "pedra azul", "QA"), ("20000", "-22.9", "-43.2", "lagoa", "QB"),
+        ("20000", "-23,5", "-43.4", "Lagoa", "qb"), (None, "1.0", "1.0", "nowhere", "XX"),
     ],
-    "category_translation": [("cama_mesa_banho", "bed_bath_table"), ("unused_slug", "unused")],
+    "category_translation": [("brinquedo_de_pau", "wooden_toys"), ("unused_slug", "unused")],
 }
 
 
@@ -114,11 +116,11 @@ def test_staging_rules(spark, folder):
     assert {r.item_price for r in items if r.order_id == "o5"} == {None}
     assert {r.order_item_id for r in items if r.order_id == "o7"} == {1}
     reviews = {r.review_id + r.order_id: r for r in jobs.stg_order_reviews(spark, folder).collect()}
-    assert reviews["r2bo2"].review_score == 2 and reviews["r2bo2"].has_comment is False
-    assert reviews["rsharedo5"].has_comment is True and reviews["rsharedo6"].review_score is None
+    assert reviews["v3o2"].review_score == 2 and reviews["v3o2"].has_comment is False
+    assert reviews["v2o5"].has_comment is True and reviews["v6o6"].review_score is None
     customers = by_id(jobs.stg_customers(spark, folder), "customer_id")
     assert customers["c1"].customer_zip_prefix == "01037"
-    assert customers["c1"].customer_city == "são paulo" and customers["c3"].customer_state == "RJ"
+    assert customers["c1"].customer_city == "pedra azúl" and customers["c3"].customer_state == "QB"
     products = by_id(jobs.stg_products(spark, folder), "product_id")
     assert products["pr2"].weight_g == 12
 
@@ -127,9 +129,9 @@ def test_geolocation_collapse(spark, folder):
     geo = by_id(jobs.stg_geolocation(spark, folder), "zip_prefix")
     assert set(geo) == {"01037", "20000"}
     assert (geo["01037"].lat, geo["01037"].lng, geo["01037"].city, geo["01037"].source_points) == (
-        -23.5, -46.6, "sao paulo", 3)
-    # '-23,5' is not a number: one latitude left; the (rio, RJ) spelling wins the tie on city order.
-    assert (geo["20000"].lat, geo["20000"].city, geo["20000"].state) == (-22.9, "rio", "RJ")
+        -23.5, -46.6, "pedra azul", 3)
+    # '-23,5' is not a number: one latitude left; the (lagoa, QB) spelling wins the tie on city order.
+    assert (geo["20000"].lat, geo["20000"].city, geo["20000"].state) == (-22.9, "lagoa", "QB")
     assert geo["20000"].lng == pytest.approx(-43.3)
 
 
@@ -139,7 +141,7 @@ def test_order_fact_flags_and_grain(spark, folder):
     o1, o2, o3, o4 = fct["o1"], fct["o2"], fct["o3"], fct["o4"]
     assert (o1.is_multi_seller, o1.n_sellers, o1.delay_days, o1.is_late) == (True, 2, 0, False)
     assert (o2.is_late, o2.delay_days, o2.review_score, o2.n_reviews_collapsed, o2.review_score_spread) == (
-        True, 5, 2, 2, 3)
+        True, 5, 2, 2, 1)
     assert (o3.items_value, o3.is_sale_eligible, o3.is_multi_seller) == (None, False, None)
     assert (o4.payments_value, o4.n_payment_lines, o4.dominant_payment_type, o4.max_installments) == (
         D("50.00"), 2, "credit_card", 2)
@@ -155,7 +157,7 @@ def test_item_fact_categories(spark, folder):
     assert ("o_missing", 1) not in lines and len(lines) == 5
     assert lines[("o1", 2)].category == "unknown" and lines[("o1", 2)].category_missing
     assert lines[("o2", 1)].category == "slug_sem_traducao" and lines[("o2", 1)].category_untranslated
-    assert lines[("o1", 1)].category == "bed_bath_table"
+    assert lines[("o1", 1)].category == "wooden_toys"
     assert lines[("o1", 2)].is_interstate is True and lines[("o1", 1)].is_interstate is False
 
 
@@ -219,7 +221,7 @@ def test_layered_build_reports_layers_in_order(spark, folder):
     assert counts["market_orders"] == len(ROWS["market_orders"])
     assert counts["fct_orders"] == counts["stg_orders"] == len(ROWS["market_orders"])
     assert counts["fct_order_items"] <= counts["stg_order_items"]
-    assert counts["kpi_definitions"] == 12
+    assert counts["kpi_definitions"] == 10
 
 
 def files(root):
@@ -232,14 +234,14 @@ def test_selective_rebuild_leaves_other_layers(spark, folder):
     before = files(root)
     rebuilt = jobs.selective_layer_rebuild(spark, folder).collect()
     assert [r.layer for r in rebuilt] == ["stg"] * 9 + ["int"] * 3
-    kept = {f for f, at in files(root).items() if before.get(f) == at}
-    assert {f.split(root)[1].split("/")[1] for f in kept} - {"exports"} == {"raw", "qa", "mart", "kpi"}
-    assert len(files(root)) == len(before)
+    after = files(root)
+    assert {f.split(root)[1].split("/")[1] for f in after.keys() - before.keys()} == {"stg", "int"}
+    assert all(before[f] == at for f, at in after.items() if f in before)
     with pytest.raises(ValueError, match="no layer matches"):
         build.rebuild_layers(spark, folder, ["staging"])
 
 
-def test_reruns_see_changed_sources_and_leave_no_copy(spark):
+def test_reruns_see_changed_sources_and_keep_one_former_build(spark):
     root = tempfile.mkdtemp(prefix="grainmart-changing-")
 
     def put(name, rows):
@@ -249,11 +251,12 @@ def test_reruns_see_changed_sources_and_leave_no_copy(spark):
         put(name, rows)
     assert jobs.stg_sellers(spark, root).count() == 2
     assert {r.source_table: r.n_rows for r in jobs.ingest_raw_sources(spark, root).collect()}["sellers"] == 2
-    put("sellers", [*ROWS["sellers"], ("s3", "1", "x", "SP")])
+    put("sellers", [*ROWS["sellers"], ("s3", "1", "x", "QA")])
     assert jobs.stg_sellers(spark, root).count() == 3
     assert {r.source_table: r.n_rows for r in jobs.ingest_raw_sources(spark, root).collect()}["sellers"] == 3
     built = {r.table_name: r.n_rows for r in jobs.layered_build(spark, root).collect()}
     assert built["sellers"] == built["stg_sellers"] == 3
+    jobs.layered_build(spark, root)
     store = pipeline_for(spark, root).store.root.removeprefix("file:")
     before = len(files(store))
     jobs.layered_build(spark, root).collect()

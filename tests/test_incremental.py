@@ -52,11 +52,9 @@ def test_upsert_matches_rebuild_and_replay_is_a_no_op(spark):
         earlier[name] = raw[name].where(~late)
         batch[name] = raw[name].where(late)
     table.apply(0, earlier)
-    first = table.apply(1, batch)
-    again = table.apply(1, batch)
     expected = batch_fact(spark, raw)
-    assert same_rows(first, expected)
-    assert same_rows(again, expected)
+    assert same_rows(table.apply(1, batch), expected)
+    assert same_rows(table.apply(1, batch), expected)
 
 
 def test_review_stream_resumes_without_loss_or_repeats(spark):
@@ -66,14 +64,15 @@ def test_review_stream_resumes_without_loss_or_repeats(spark):
     table = review_collapse_table(spark, os.path.join(root, "table"))
     checkpoint = os.path.join(root, "checkpoint")
     # The newer review of o2 arrives first, the older one after a restart.
-    reviews.where(F.col("review_id") != "r2a").coalesce(1).write.mode("append").parquet(source)
+    older = (F.col("review_id") == "v2") & (F.col("order_id") == "o2")
+    reviews.where(~older).coalesce(1).write.mode("append").parquet(source)
     run_stream(spark, table, {"order_reviews": source}, checkpoint).awaitTermination()
-    reviews.where(F.col("review_id") == "r2a").coalesce(1).write.mode("append").parquet(source)
+    reviews.where(older).coalesce(1).write.mode("append").parquet(source)
     run_stream(spark, table, {"order_reviews": source}, checkpoint).awaitTermination()
     run_stream(spark, table, {"order_reviews": source}, checkpoint).awaitTermination()
     expected = order_plans.reviews_by_order(staging.stg_order_reviews(reviews))
     assert same_rows(table.current(), expected)
-    assert {r.order_id: r.review_id for r in table.current().collect()}["o2"] == "r2b"
+    assert {r.order_id: r.review_id for r in table.current().collect()}["o2"] == "v3"
 
 
 def test_aggregates_of_the_streamed_fact_equal_the_batch_results(spark):
@@ -94,28 +93,27 @@ def test_aggregates_of_the_streamed_fact_equal_the_batch_results(spark):
     assert same_rows(kpis.kpi_cohort_retention_90d(table.current()), kpis.kpi_cohort_retention_90d(expected))
 
 
-def test_batch_reads_and_rewrites_only_what_it_touches(spark, monkeypatch):
-    monkeypatch.setattr(upsert, "ROWS_PER_FOLDER", 4)  # so that the first batch is dealt to many folders
+def test_batch_rewrites_only_the_months_it_touches(spark):
+    source = upsert.Source("events", ("k", "month"), "k", lambda batch, rows: batch.select("k"))
 
-    def compute(log, keys):
-        return log("events", keys).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    def compute(rows, keys):
+        latest = F.max_by(F.col("month").cast("int"), upsert.BATCH_COLUMN).alias("month")
+        return rows("events", keys).groupBy("k").agg(F.count(F.lit(1)).alias("n"), latest)
 
-    source = upsert.Source("events", ("k",), "k", lambda batch, log: batch.select("k"))
     root = tempfile.mkdtemp(prefix="grainmart-parts-")
-    table = upsert.IncrementalTable(spark, root, "k", "string", [source], compute,
-                                    lambda rows: upsert.slot("k") % 8)
-    events = lambda keys: spark.createDataFrame([(k,) for k in keys], "k string")
-    table.apply(0, {"events": events([f"key{i}" for i in range(40)] + ["key1"])})
-    before = table.manifest(0, table.committed()[0])
-    folders = {int(p.name.split("=")[1]): p for p in Path(root, "log/events").glob("*/*/_parts=16/_part=*")}
-    needed = {r[0] for r in events(["key1", "new"]).select(upsert.slot("k") % 16).collect()}
-    assert len(folders) > 8
-    for part in folders.keys() - needed:  # made unreadable for this test, so that reading one would fail
-        for file in folders[part].glob("*.parquet"):
-            file.write_bytes(b"no table")
-    table.apply(1, {"events": events(["key1", "new"])})
-    after = table.manifest(1, table.committed()[1])
-    touched = {r[0] for r in events(["key1", "new"]).select(upsert.slot("k") % 8).collect()}
-    assert {p for p in after if after[p] != before.get(p)} == touched
-    got = {r.k: r.n for r in table.current().collect()}
-    assert got["key1"] == 3 and got["new"] == 1 and got["key7"] == 1 and len(got) == 41
+    table = upsert.UpsertTable(spark, root, "k", [source], compute, lambda rows: F.col("month"))
+
+    def events(*rows):
+        return {"events": spark.createDataFrame(rows, "k string, month string")}
+
+    def months():
+        return {p.name: sorted(f.name for f in p.glob("*.parquet")) for p in Path(root, "table").glob("_month=*")}
+
+    table.apply(0, events(*[(f"key{i}", str(i % 5)) for i in range(20)], ("alone", "7"), (None, "1")))
+    before = months()
+    # key1 stays in month 1; "alone" leaves month 7, in which nothing else is, for month 2.
+    batch = events(("key1", "1"), ("alone", "2"), ("new", "9"))
+    for _ in range(2):  # applied again, it changes nothing
+        got = {r.k: (r.n, r.month) for r in table.apply(1, batch).collect()}
+        assert len(got) == 23 and (got["key1"], got["alone"], got["new"], got[None], got["key7"]) == ((2, 1), (2, 2), (1, 9), (1, 1), (1, 2))
+    assert {m for m, files in months().items() if files != before.get(m)} == {"_month=1", "_month=2", "_month=7", "_month=9"}

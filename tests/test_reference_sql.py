@@ -30,9 +30,11 @@ def duck(spark, folder):
     build.build_layers(p, ["stg", "int", "mart"])
     p.campaign_lines()
     con = duckdb.connect()
-    for layer in ("stg", "int", "mart"):
-        for table in Path(p.store.path(layer, "").removeprefix("file:")).iterdir():
-            con.execute(f"CREATE VIEW {table.name} AS SELECT * FROM read_parquet('{table}/*.parquet')")
+    for name, table in p.folders.items():
+        if not name.startswith("raw_"):
+            # Months are in the names of the folders.
+            files = f"read_parquet('{table.removeprefix('file:')}/**/*.parquet', hive_types = {{purchase_month: DATE}})"
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM {files}")
     deliveries, sales = "has_delivery_measurement AND in_analysis_window", "is_sale_eligible AND in_analysis_window"
     con.execute(f"CREATE VIEW measured AS SELECT * FROM fct_orders WHERE {deliveries}")
     con.execute(f"CREATE VIEW measured_lines AS SELECT * FROM fct_order_items WHERE {deliveries}")

@@ -36,7 +36,7 @@ def test_checks_pass(spark, folder):
 
 def test_state_series(spark, folder):
     rows = {r.customer_state: r for r in jobs.late_rate_ci_series(spark, folder).collect()}
-    sp = rows["SP"]
+    sp = rows["QA"]
     assert (sp.n_orders, sp.n_late_orders, sp.late_rate_pct, sp.months) == (2, 1, 50.0, [])
     assert sp.arm_up == pytest.approx(sp.ci_upper_pct - 50) and sp.arm_down == pytest.approx(50 - sp.ci_lower_pct)
 
@@ -47,7 +47,7 @@ def test_approximate_results(spark, folder):
         assert (r.city, r.state, r.source_points) == (exact[r.zip_prefix].city, exact[r.zip_prefix].state, exact[r.zip_prefix].source_points)
         assert abs(r.lat - exact[r.zip_prefix].lat) <= 0.1
     quantiles = {r.customer_state: tuple(r)[1:] for r in jobs.approx_delay_quantiles_by_state(spark, folder).collect()}
-    assert quantiles == {"SP": (2, 0, 5), "RJ": (1, -10, -10)}
+    assert quantiles == {"QA": (2, 0, 5), "QB": (1, -10, -10)}
     people = {str(r.purchase_month)[:7]: (r.n_orders, r.approx_customers) for r in jobs.approx_active_customers_monthly(spark, folder).collect()}
     assert people == {m: (1, 1) for m in ("2017-03", "2017-04", "2017-06", "2018-01", "2018-02")}
 
@@ -57,7 +57,7 @@ def test_chart_points(spark, folder):
     assert points["sales", "items_value", "2017-03"] == (150.0, 1)
     assert points["delays", "n_orders", "5"] == (1.0, 1)
     assert points["reviews", "pct_1_2_star", "late 4-7 days"] == (100.0, 1)
-    assert points["states", "late_rate_pct", "SP"] == (50.0, 2)
+    assert points["states", "late_rate_pct", "QA"] == (50.0, 2)
     assert not [p for p in points if p[0] == "cohorts"]  # none has 100 people
 
 
