@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainmart.llm.arrow_text import ALPHANUMERIC, Words, pieces
+from grainmart.sources.store import checkpointed
 
 SAMPLE_EVERY = 8
-MAX_TEST_WORDS = 20_000_000
+TEST_WORDS_AT_ONCE = 1_000_000  # about 100 MB of search data in each Python worker
+FOUND = "n_words long, n_hit long, spans array<struct<start:long,end:long,first_word:long,end_word:long>>, items array<string>"
 SPACES = "".join(map(chr, range(0x30))) + "".join(map(chr, [*range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 
 
@@ -159,8 +161,10 @@ def find(texts: pa.Array, phrases: Phrases) -> pa.Array:
     starts, ends = np.flatnonzero(after & (~before | new_text)), np.flatnonzero(before & (~after | new_text))
     # Byte offsets of the spans within their own texts.
     origin = np.cumsum([0, *(len(x) + 1 for x in texts.fill_null("").cast(pa.binary()).to_pylist())])[text_of[starts]]
-    spans = pa.StructArray.from_arrays([pa.array(words.starts[starts] - origin), pa.array(words.ends[ends - 1] - origin)],
-                                       ["start", "end"])
+    first_word = words.bounds[text_of[starts]]
+    spans = pa.StructArray.from_arrays(
+        [pa.array(x) for x in (words.starts[starts] - origin, words.ends[ends - 1] - origin, starts - first_word, ends - first_word)],
+        ["start", "end", "first_word", "end_word"])
     per_text = pa.array(np.searchsorted(starts, words.bounds).astype(np.int32))
     return pa.StructArray.from_arrays(
         [pa.array(words.per_text), pa.array(np.diff(np.append(0, np.cumsum(hit))[words.bounds])),
@@ -168,30 +172,68 @@ def find(texts: pa.Array, phrases: Phrases) -> pa.Array:
         ["n_words", "n_hit", "spans", "items"])
 
 
-def contamination(text: Column, benchmark: DataFrame, size: int = 13, id: str = "item_id", test_text: str = "text") -> Column:
-    """Where a text repeats test phrases.
+def search(text: Column, phrases: Phrases) -> Column:
+    """Matches of the phrases in a text (see ``contamination``)."""
 
-    A struct of ``n_words``, ``n_hit`` (words inside any match), ``spans``
-    (merged matches as byte offsets into the UTF-8 text, end excluded) and
+    @F.arrow_udf(FOUND)
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([find(piece, phrases) for piece in pieces(texts)] or [find(texts, phrases)])
+
+    return found(text.cast("string"))
+
+
+def together(a: Column, b: Column) -> Column:
+    """Matches of two sets of phrases in the same text, as if they had been searched at once."""
+
+    def add(done: Column, s: Column) -> Column:
+        last, rest = F.element_at(done, -1), F.slice(done, 1, F.size(done) - 1)
+        wider = F.struct(last["start"], F.greatest(last["end"], s["end"]).alias("end"), last["first_word"], F.greatest(last["end_word"], s["end_word"]).alias("end_word"))
+        return F.when(F.size(done) == 0, F.array(s)).when(s["first_word"] <= last["end_word"], F.concat(rest, F.array(wider))).otherwise(F.concat(done, F.array(s)))
+
+    kind = "array<struct<start:bigint,end:bigint,first_word:bigint,end_word:bigint>>"
+    spans = F.aggregate(F.array_sort(F.concat(a["spans"], b["spans"])), F.array().cast(kind), lambda done, s: add(done, s).cast(kind))
+    n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
+    return F.struct(a["n_words"].alias("n_words"), n_hit.alias("n_hit"), spans.alias("spans"), F.array_sort(F.array_union(a["items"], b["items"])).alias("items"))
+
+
+def phrases_of(benchmark: DataFrame, size: int, id: str, text: str, longest: int) -> DataFrame:
+    """Rows ``id, text, n``: the items and their numbers of words. Longer ones are cut into parts that have the same windows."""
+    words = F.filter(F.split(F.translate(text, SPACES, " " * len(SPACES)), " "), lambda w: w != "")
+    items = benchmark.select(F.col(id).cast("string").alias("id"), F.col(text).cast("string").alias("text")).distinct().withColumn("words", words)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)), F.lit(longest))
+    part = F.array_join(F.slice("words", F.col("start"), longest + size - 1), " ")
+    n = F.size("words")
+    return items.where(n > 0).select("id", "text", "words", n.alias("n"), F.explode(starts).alias("start")).select(
+        "id", F.when(F.col("n") < longest + size, F.col("text")).otherwise(part).alias("text"), F.least("n", F.lit(longest + size - 1)).alias("n"))
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13, text: str = "text", id: str = "item_id", test_text: str = "text",
+                  found: str = "found", words_at_once: int = TEST_WORDS_AT_ONCE) -> DataFrame:
+    """Add a column that tells where each text repeats test phrases.
+
+    A struct of ``n_words``, ``n_hit`` (words inside any match), ``spans`` (merged
+    matches as byte offsets into the UTF-8 text and as word numbers, ends excluded) and
     ``items`` (sorted ids, as strings, of the items that match). Words are runs
     of digits, letters and characters beyond ASCII, without regard to the case
     of A-Z. Null and empty texts have no words; items without words match nothing.
 
-    The benchmark goes to every executor, so it may have at most 20 million
-    words; compare a larger one in parts.
+    The phrases go to every executor. Those of a benchmark with more than
+    ``words_at_once`` words go there in parts, one after the other, and each
+    part's matches are merged with the earlier ones.
     """
-    items = benchmark.select(F.col(id).cast("string").alias("id"), F.col(test_text).cast("string").alias("text"))
-    n_words = items.agg(F.sum(F.size(F.split(F.translate("text", SPACES, " " * len(SPACES)), " +")))).first()[0] or 0
-    if n_words > MAX_TEST_WORDS:
-        raise ValueError(f"the benchmark has {n_words} words; at most {MAX_TEST_WORDS} can be compared at once")
-    phrases = Phrases([tuple(r) for r in items.distinct().collect()], size)
-
-    @F.arrow_udf("n_words long, n_hit long, spans array<struct<start:long,end:long>>, items array<string>")
-    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.concat_arrays([find(piece, phrases) for piece in pieces(texts)] or [find(texts, phrases)])
-
-    return search(text.cast("string"))
+    items = phrases_of(benchmark, size, id, test_text, max(1, words_at_once // 10))
+    parts = -(-(items.agg(F.sum("n")).first()[0] or 1) // words_at_once)
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part) if parts > 1 else items
+        matches = search(F.col(text), Phrases([tuple(r) for r in own.select("id", "text").collect()], size))
+        if part:
+            docs = docs.withColumn("_more", matches).withColumn(found, together(F.col(found), F.col("_more"))).drop("_more")
+        else:
+            docs = docs.withColumn(found, matches)
+        if parts > 1:
+            docs = checkpointed(docs)
+    return docs
 
 
 def is_contaminated(found: Column, one_in: int = 20) -> Column:

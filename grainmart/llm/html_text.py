@@ -12,27 +12,29 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
-MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
-    rf"|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})>|<[!?/][^>]*>", re.S | re.I)
+#: Beginning of a comment, a tag or another declaration.
+MARKUP = re.compile(r"<(?:(!--)|(/?)([a-z][a-z0-9:-]*)|[!?/])", re.I)
+#: Elements whose content is no markup, and no text of the page either.
+RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "title", "textarea", "noscript", "template", "svg", "iframe")}
 #: Elements inside a line of text. All others, but for line breaks, begin and end a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ASIDE = frozenset("aside button dialog footer form header menu nav select".split())
-#: First part of a class, id or role that marks an element as no main text.
-ASIDE_NAME = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?(?:[^"'>]*\s)?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|"""
-    r"""contentinfo|cookies?|footer|header|menu|modal|navbar|navigation|nav|newsletter|notice|popup|promo|related|share|sidebar|"""
-    r"""social|sponsored|subscribe)(?=[-_\s"'>]|$)""", re.I)
+NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Words that a class, id or role of an element beside the main text consists of, and words that can stand with them.
+ASIDE_WORDS = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+                        "cookies footer header menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social "
+                        "sponsored subscribe".split())
+BESIDE = frozenset("area bar block bottom box buttons container item items left links list main page panel section site slot top right widget wrapper".split())
 KEPT = frozenset(("html", "body", "main", "article"))
 #: Elements that can hold a whole main text, and those that are preferred.
 HOLDERS, MAIN = frozenset(("article", "body", "div", "main", "section")), frozenset(("article", "main"))
@@ -41,17 +43,66 @@ IN_BLOCK = INLINE | {"", "br"}
 TAG_COST, UNKNOWN_TAG = 10.0, 0.1
 
 
+def tag_ends(page: str) -> Callable[[int], int]:
+    """A function that gives the end of the tag whose attributes start at a position, or 0 if it never ends.
+
+    A ``>`` inside quotes ends no tag. Quotes that a failed search has stepped on
+    lead nowhere from other tags either, so all searches together take linear time.
+    """
+    marks, dead = [m.start() for m in re.finditer("[>\"']", page)], set()
+
+    def end(at: int) -> int:
+        i, steps = bisect_left(marks, at), []
+        while i < len(marks) and marks[i] not in dead:
+            mark = marks[i]
+            if page[mark] == ">":
+                return mark + 1
+            steps.append(mark)
+            closing = page.find(page[mark], mark + 1)
+            if closing < 0:
+                break
+            i = bisect_left(marks, closing + 1, i)
+        dead.update(steps)
+        return 0
+
+    return end
+
+
 def tokens(page: str) -> Iterator[tuple[str, str, str]]:
-    """Texts as ("", text, "") and tags as (name, "/" if closing, attributes)."""
-    at = 0
-    for tag in MARKUP.finditer(page):
-        if tag.start() > at:
-            yield "", page[at:tag.start()], ""
-        at = tag.end()
-        if tag[3]:
-            yield tag[3].lower(), tag[2], tag[4]
-    if at < len(page):
-        yield "", page[at:], ""
+    """Texts as ("", text, "") and tags as (name, "/" if closing, attributes), in one pass over the page."""
+    end_of, last = tag_ends(page), page.rfind(">")
+    done = at = 0  # all before ``done`` has been given out
+    while tag := MARKUP.search(page, at):
+        at, name = tag.end(), (tag[3] or "").lower()
+        if tag[1]:
+            end = page.find("-->", at) + 3
+            end = end if end > 2 else len(page)
+        elif at > last:
+            continue
+        else:
+            end = end_of(at) if name else page.find(">", at) + 1
+        if not end:
+            continue
+        if tag.start() > done:
+            yield "", page[done:tag.start()], ""
+        if name in RAW and not tag[2]:
+            closing = RAW[name].search(page, end)
+            end = closing.end() if closing else len(page)
+        elif name:
+            yield name, tag[2], page[at:end - 1]
+        done = at = end
+    if done < len(page):
+        yield "", page[done:], ""
+
+
+def is_aside(attributes: str) -> bool:
+    """Whether a class, id or role says that an element is no main text: all its words must, not only the first."""
+    for values in NAMES.findall(attributes):
+        for value in "".join(values).lower().split():
+            words = set(re.split("[-_]+", value)) - {""}
+            if words & ASIDE_WORDS and words <= ASIDE_WORDS | BESIDE:
+                return True
+    return False
 
 
 def element_ends(items: list[tuple[str, str, str]]) -> dict[int, int]:
@@ -76,7 +127,7 @@ def without_asides(page: str) -> Iterator[tuple[str, str]]:
         if i < at:
             continue
         if (name and not value and i in ends and name not in VOID and name not in KEPT
-                and (name in ASIDE or ASIDE_NAME.search(attributes))):
+                and (name in ASIDE or is_aside(attributes))):
             at = ends[i]
         else:
             yield name, value

@@ -54,8 +54,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats 13-word phrases of the benchmark, and of which items."""
-    found = decontamination.contamination(F.col("text"), table(spark, folder, "benchmark"))
-    docs = table(spark, folder, "documents").select("doc_id", found.alias("found"))
+    docs = decontamination.contamination(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
     return docs.select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
                        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
                        decontamination.is_contaminated(F.col("found")).alias("contaminated"), "found.spans")

@@ -11,14 +11,25 @@ NOT_MODIFIED = 304
 
 
 def canonical_url(url: Column) -> Column:
-    """Lower-case scheme and host, no default port, no fragment, and a path of at least ``/``."""
+    """Lower-case scheme and host, without the scheme's own port or a fragment, and a path of at least ``/``."""
     parts = r"(?s)^\s*([^:/?#]+)://([^/?#]*)([^?#]*)(\?[^#]*)?.*$"
     scheme, host, path, query = (F.regexp_extract(url, parts, i) for i in (1, 2, 3, 4))
-    host = F.regexp_replace(F.lower(host), r":(80|443)?$", "")
-    full = F.concat(F.lower(scheme), F.lit("://"), host, F.when(path == "", "/").otherwise(path), query)
+    scheme, host = F.lower(scheme), F.lower(host)
+    host = (F.when(scheme == "http", F.regexp_replace(host, ":(80)?$", "")).when(scheme == "https", F.regexp_replace(host, ":(443)?$", ""))
+            .otherwise(F.regexp_replace(host, ":$", "")))
+    full = F.concat(scheme, F.lit("://"), host, F.when(path == "", "/").otherwise(path), query)
     return F.when(url.rlike(parts), full).otherwise(url)
 
 
+def lower_names(headers: Column) -> Column:
+    """Headers with names in lower case. Values of names that differ only in case are joined by a comma; null has no headers."""
+    headers = F.coalesce(headers, F.create_map().cast("map<string,string>"))
+    names = F.array_distinct(F.transform(F.map_keys(headers), F.lower))
+    joined = F.map_from_arrays(names, F.transform(names, lambda name: F.array_join(F.transform(F.array_sort(F.map_entries(
+        F.map_filter(headers, lambda key, _: F.lower(key) == name))), lambda e: e["value"]), ", ")))
+    return F.when(F.size(names) < F.size(headers), joined).otherwise(F.transform_keys(headers, lambda name, _: F.lower(name)))
+
+
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Give every not-modified capture the body and headers it stands for.
 
@@ -34,23 +45,22 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     status codes and rows without URL or time) and ``resolved_from``. Resolved
     revisits get the stored body, and its headers updated by the permitted ones.
 
-    A URL's captures are searched day by day: within each day, and then from day
-    to day by each day's last response alone. No task needs a URL's whole history.
+    A URL's captures are searched hour by hour: within each hour, and then from hour
+    to hour by each one's last response alone. No task needs a URL's whole history.
     """
-    names = F.transform_keys(F.coalesce("headers", F.create_map().cast("map<string,string>")), lambda name, _: F.lower(name))
-    rows = captures.withColumn("headers", names)
+    rows = captures.withColumn("headers", lower_names(F.col("headers")))
     small = rows.select("record_id", canonical_url(F.col("url")).alias("page"), F.col("fetched_at").alias("at"),
-                        F.to_date("fetched_at").alias("day"), "status", F.col("headers")["etag"].alias("etag"),
+                        F.date_trunc("hour", "fetched_at").alias("hour"), "status", F.col("headers")["etag"].alias("etag"),
                         F.col("headers")["last-modified"].alias("modified")).where("page is not null and at is not null")
     response = F.when(F.col("status") == 200, F.struct("at", "record_id", "etag", "modified"))
-    earlier_today = Window.partitionBy("page", "day").orderBy("moment").rangeBetween(Window.unboundedPreceding, -1)
-    today = (small.withColumn("moment", F.unix_micros("at")).withColumn("today", F.max(response).over(earlier_today))
+    earlier_then = Window.partitionBy("page", "hour").orderBy("moment").rangeBetween(Window.unboundedPreceding, -1)
+    within = (small.withColumn("moment", F.unix_micros("at")).withColumn("within", F.max(response).over(earlier_then))
              .where(F.col("status") == NOT_MODIFIED))
-    before = (small.groupBy("page", "day").agg(F.max(response).alias("last"))
-              .withColumn("before", F.max("last").over(Window.partitionBy("page").orderBy("day")
+    before = (small.groupBy("page", "hour").agg(F.max(response).alias("last"))
+              .withColumn("before", F.max("last").over(Window.partitionBy("page").orderBy("hour")
                                                        .rowsBetween(Window.unboundedPreceding, -1)))
-              .select("page", "day", "before"))
-    found = today.join(before, ["page", "day"]).withColumn("source", F.coalesce("today", "before"))
+              .select("page", "hour", "before"))
+    found = within.join(before, ["page", "hour"]).withColumn("source", F.coalesce("within", "before"))
     agrees = [F.col(v) == F.col(f"source.{v}") for v in ("etag", "modified")]
     valid = F.coalesce(*agrees, F.lit(False)) & F.coalesce(agrees[1], F.lit(True))
     links = found.select(F.col("record_id").alias("_revisit"), F.col("source.record_id").alias("_source"), valid.alias("_valid"))

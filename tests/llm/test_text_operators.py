@@ -77,7 +77,9 @@ def test_substring_dedup(docs, texts, no_docs):
     assert substring_dedup.remove_repeats(no_docs).count() == 0
 
 
-def test_decontamination(spark, docs, texts, no_docs):
+@pytest.mark.parametrize("words_at_once", [decontamination.TEST_WORDS_AT_ONCE, 60])
+def test_decontamination(spark, docs, texts, no_docs, words_at_once):
+    """The same matches, whether all phrases are searched at once or in many parts."""
     items = [(1, " ".join(spaced(texts[4])[5:40])), (1, "w1 w2"), (2, "ÉTÉ"), (3, None), (4, ""), (None, "w3 w4 w5"), (10, texts[81][:400])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
@@ -86,8 +88,8 @@ def test_decontamination(spark, docs, texts, no_docs):
         w = words(t)
         for k in range(max(1, len(w) - 12)) if w else []:
             phrases.setdefault(tuple(w[k:k + 13]), set()).add(item)
-    found = decontamination.contamination(F.col("text"), benchmark)
-    for r in docs.select("doc_id", "text", found.alias("f")).select("doc_id", "text", "f.*").collect():
+    found = decontamination.contamination(docs, benchmark, words_at_once=words_at_once)
+    for r in found.select("doc_id", "text", "found.*").collect():
         w = words(r.text)
         hit, names = [0] * len(w), set()
         for n in {len(p) for p in phrases}:
@@ -98,9 +100,11 @@ def test_decontamination(spark, docs, texts, no_docs):
         assert (r.n_words, r.n_hit, r["items"]) == (len(w), sum(hit), sorted(str(x) for x in names if x is not None))
         inside = " ".join((r.text or "").encode()[s.start:s.end].decode() for s in r.spans)
         assert words(inside) == [x for x, h in zip(w, hit, strict=True) if h]
-    nothing = decontamination.contamination(F.col("text"), benchmark.where("false"))
-    assert docs.where(decontamination.is_contaminated(nothing)).count() == 0
-    assert no_docs.select(found).count() == 0
+        assert [k for s in r.spans for k in range(s.first_word, s.end_word)] == [k for k, h in enumerate(hit) if h]
+        assert all(a.end_word < b.first_word for a, b in zip(r.spans, r.spans[1:]))
+    nothing = decontamination.contamination(docs, benchmark.where("false"))
+    assert nothing.where(decontamination.is_contaminated(F.col("found"))).count() == 0
+    assert decontamination.contamination(no_docs, benchmark).count() == 0
 
 
 def simhash_of(text):

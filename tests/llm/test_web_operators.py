@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -93,6 +94,35 @@ def test_main_text_keeps_short_entries():
     assert html_text.main_text(f"<body>{rest}<div><p>{before}</p>{items}</div>{rest}</body>", costs).split("\n\n") == [before, *words]
 
 
+def test_broken_markup_takes_linear_time():
+    for page in ("<a " * 350_000, "a <b '" + "a <b " * 200_000, "</" * 500_000, "<a '\"" * 200_000, "<!" * 500_000, "<p \"'>" * 150_000):
+        start = time.perf_counter()
+        list(html_text.tokens(page))
+        assert time.perf_counter() - start < 5, page[:10]  # a search that starts again from each place would take hours
+    assert list(html_text.tokens("a <b 'x' <i>c</i> <p title='>'>d")) == [
+        ("", "a ", ""), ("b", "", " 'x' <i"), ("", "c", ""), ("i", "/", ""), ("", " ", ""), ("p", "", " title='>'"), ("", "d", "")]
+
+
+def test_sections_whose_names_begin_like_asides_stay():
+    keep = ["notice-period", "related-work", "header-files", "menu-of-the-day", "no-sidebar", "share-price"]
+    drop = ["notice", "cookie-notice", "ad_slot", "site-header", "related links", "main-menu", "Social-Share-Buttons"]
+    for name, stays in [*((n, True) for n in keep), *((n, False) for n in drop)]:
+        for attribute in (f'class="{name}"', f"id='{name}'"):
+            page = f"<article><p>One two three four five</p><div {attribute}><p>six seven</p></div><p>eight nine ten eleven</p></article>"
+            assert ("six seven" in html_text.main_text(page, {"article": 0.0, "p": 0.1, "div": 0.1})) == stays, attribute
+
+
+def test_odd_headers_and_ports(spark):
+    rows = [("http://x.org:80/", "http://x.org/"), ("https://x.org:80/", "https://x.org:80/"), ("https://X.org:443?q", "https://x.org/?q"),
+            ("http://x.org:443/", "http://x.org:443/"), ("ftp://x.org:/a", "ftp://x.org/a"), ("http://x.org:8080", "http://x.org:8080/")]
+    got = spark.createDataFrame(rows, "url string, expected string").select(revisits.canonical_url(F.col("url")), "expected").collect()
+    assert all(a == b for a, b in got)
+    # A map from Spark can't hold one name twice, but it can hold names that differ only in case.
+    headers = [({"Set-Cookie": "a", "set-cookie": "b", "ETag": "e"}, {"set-cookie": "a, b", "etag": "e"}), (None, {}), ({"A": None}, {"a": None})]
+    got = spark.createDataFrame([(h,) for h, _ in headers], "h map<string,string>").select(revisits.lower_names(F.col("h"))).collect()
+    assert [r[0] for r in got] == [e for _, e in headers]
+
+
 def test_revisits(spark):
     def at(day, hour=0):
         return dt.datetime(2026, 1, day, hour)
