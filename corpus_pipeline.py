@@ -46,8 +46,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats phrases of the benchmark."""
-    found = decontamination.contamination(F.col("text"), table(spark, sf_dir, "benchmark"))
-    return docs.withColumn("_found", found).where(~decontamination.is_contaminated(F.col("_found"))).select(*docs.columns)
+    found = decontamination.contamination(docs, table(spark, sf_dir, "benchmark"), found="_found")
+    return found.where(~decontamination.is_contaminated(F.col("_found"))).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

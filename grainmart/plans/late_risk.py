@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainmart.functions.stats import ratio
@@ -66,10 +67,8 @@ def late_risk_at_purchase(fct: DataFrame, lines: DataFrame, since: str = "2018-0
     new = described(orders.where(F.col("purchased_at") >= start))
     if past.select("is_late").distinct().count() < 2:
         return new.select("order_id", F.col("late_share").alias("late_probability"), "is_late")
-    vector = VectorAssembler(inputCols=columns, outputCol="raw")
-    learning = vector.transform(described(past).withColumn("label", F.col("is_late").cast("double")))
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(learning)
-    model = LogisticRegression(regParam=0.02, maxIter=50).fit(scaler.transform(learning))
-    scored = model.transform(scaler.transform(vector.transform(new)))
+    learning = VectorAssembler(inputCols=columns, outputCol="features").transform(described(past).withColumn("label", F.col("is_late").cast("double")))
+    model = LogisticRegression(regParam=0.02, maxIter=50).fit(learning)
+    log_odds = reduce(Column.__add__, [F.col(c) * float(weight) for c, weight in zip(columns, model.coefficients, strict=True)], F.lit(float(model.intercept)))
     # Sums of fractions depend on the order of adding in their last digits.
-    return scored.select("order_id", F.round(vector_to_array("probability")[1], 6).alias("late_probability"), "is_late")
+    return new.select("order_id", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("late_probability"), "is_late")
