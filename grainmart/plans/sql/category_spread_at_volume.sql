@@ -12,6 +12,6 @@ FROM (SELECT category, count(DISTINCT order_id) AS n_orders,
   median(delay_days)::DOUBLE AS median_delay_days, round(quantile_cont(delay_days, 0.9), 1) AS p90_delay_days,
   median(delivery_days)::DOUBLE AS median_delivery_days, sum(item_price) AS items_value,
   sum(item_price) FILTER (WHERE is_late) AS items_value_late_orders,
-  round(avg(item_price::DOUBLE), 2) AS avg_item_price,
+  round(sum(item_price)::DOUBLE / count(item_price), 2) AS avg_item_price,
   round(100.0 * (count(*) FILTER (WHERE is_interstate))::DOUBLE / count(*), 1) AS interstate_pct
 FROM measured_lines GROUP BY category HAVING count(DISTINCT order_id) >= 100) c, benchmark) WHERE n_orders >= 1000

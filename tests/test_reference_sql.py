@@ -32,8 +32,9 @@ def duck(spark, folder):
     con = duckdb.connect()
     for name, table in p.folders.items():
         if not name.startswith("raw_"):
-            # Months are in the names of the folders.
-            files = f"read_parquet('{table.removeprefix('file:')}/**/*.parquet', hive_types = {{purchase_month: DATE}})"
+            # The facts' months are in the names of their folders.
+            months = ", hive_types = {purchase_month: DATE}" if name.startswith("fct_") else ""
+            files = f"read_parquet('{table.removeprefix('file:')}/**/*.parquet'{months})"
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM {files}")
     deliveries, sales = "has_delivery_measurement AND in_analysis_window", "is_sale_eligible AND in_analysis_window"
     con.execute(f"CREATE VIEW measured AS SELECT * FROM fct_orders WHERE {deliveries}")
