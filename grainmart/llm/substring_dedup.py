@@ -13,6 +13,7 @@ so a passage that a third of all documents share arrives once per batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,9 @@ from grainmart.llm.arrow_text import Words, encoded, mixed, pieces, strings, win
 
 FLUSH_WINDOWS = 2 << 20
 WINDOWS_PER_BUCKET = 4 << 20
+BUCKETS_AT_ONCE = FLUSH_WINDOWS // 1024
 BYTES_PER_WORD = 5
-FOUND = -1  # bucket of repeats that a batch has found within itself
+FOUND = -1  # buckets from here down hold repeats that are already found
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -63,47 +65,59 @@ def by_document(hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
                                       ["id", "hashes"])
 
 
-def ranges(hashes: np.ndarray, n: int) -> list[slice]:
-    """The slices of sorted hashes that fall into n equal ranges of 64-bit numbers."""
-    limits = (np.arange(1, n, dtype=object) * (1 << 64) // n).astype(np.uint64)
-    cuts = [0, *np.searchsorted(hashes, limits).tolist(), len(hashes)]
-    return [slice(x, y) for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
+def by_range(hashes: np.ndarray, n: int) -> Iterator[tuple[int, slice]]:
+    """The slices of sorted hashes that fall into each of n equal ranges of 64-bit numbers, empty ones left out."""
+    number = ((hashes >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
+    cuts = [*np.flatnonzero(np.diff(number)) + 1, len(hashes)]
+    start = 0
+    for end in cuts if len(hashes) else []:
+        yield int(number[start]), slice(start, end)
+        start = end
 
 
-def rows_of(buckets: list[int], hashes: list[bytes], ids: list[bytes]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64()), pa.array(hashes, pa.binary()), pa.array(ids, pa.binary())],
-                                      ["bucket", "hashes", "ids"])
-
-
-def repeats_by_part(hashes: np.ndarray, ids: np.ndarray, parts: int) -> Iterator[tuple[int, bytes, bytes]]:
-    """Pairs of hash and id, packed by a part number that depends on the id alone."""
-    if not len(ids):
-        return
+def repeats_by_part(hashes: np.ndarray, ids: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Pairs of hash and id, one row for each part of the ids. Their buckets are the numbers from ``FOUND`` down."""
     part = (mixed(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
-    numbers, starts = np.unique(part[order], return_index=True)
-    for number, rows in zip(numbers.tolist(), np.split(order, starts[1:]), strict=True):
-        yield number, packed(hashes[rows].view(np.int64)), packed(ids[rows])
+    part = part[order]
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    sizes = np.diff(np.append(starts, len(part))) * 8
+    return pa.RecordBatch.from_arrays([pa.array(FOUND - part[starts]), *(strings(x[order].view(np.uint8), sizes, pa.binary()) for x in (hashes, ids))],
+                                      ["bucket", "hashes", "ids"])
+
 
+def dealt(hashes: np.ndarray, ids: np.ndarray, buckets: int, groups: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """The smallest id of each hash, by bucket, and the repeats found here, by part.
 
-def repeated_windows(docs: DataFrame, size: int, id: str, text: str) -> DataFrame:
+    Each bucket has several groups; all hashes of one call go to the same one.
+    """
+    own, owner, later, later_ids = split_owners(hashes, ids)
+    group = int(mixed(own[:1])[0] % np.uint64(groups)) if len(own) else 0
+    rows = [(b * groups + group, packed(own[x].view(np.int64)), packed(owner[x])) for b, x in by_range(own, buckets)]
+    for start in range(0, len(rows), 1000):
+        columns = zip(*rows[start:start + 1000], strict=True)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)],
+                                         ["bucket", "hashes", "ids"])
+    yield repeats_by_part(later, later_ids, parts)
+
+
+def repeated_windows(docs: DataFrame, size: int, id: str, text: str, windows_per_bucket: int = WINDOWS_PER_BUCKET,
+                     buckets_at_once: int = BUCKETS_AT_ONCE) -> DataFrame:
     """Rows ``id, hashes``: the windows of a document that also stand in a document with a smaller id.
 
-    Rows without an id or a text take no part.
+    Rows without an id or a text take no part. The number of buckets follows
+    the size of the corpus. A batch of texts fills at most ``buckets_at_once``;
+    where that is too few, a second shuffle splits them, so that a row holds
+    many hashes at any size.
     """
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text")).dropna()
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                  total // BYTES_PER_WORD // WINDOWS_PER_BUCKET)
+    wanted = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BYTES_PER_WORD // windows_per_bucket)
+    groups = -(-wanted // buckets_at_once)
+    first_buckets = -(-wanted // groups)
+    buckets = first_buckets * groups
     packed_rows = "bucket long, hashes binary, ids binary"
 
-    def flush(hashes: list[np.ndarray], ids: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        own, owner, later, later_ids = split_owners(np.concatenate(hashes), np.concatenate(ids))
-        out = [(b, packed(own[x].view(np.int64)), packed(owner[x])) for b, x in enumerate(ranges(own, buckets)) if x.stop > x.start]
-        out += [(FOUND - part, h, i) for part, h, i in repeats_by_part(later, later_ids, buckets)]
-        for start in range(0, len(out), 1000):
-            yield rows_of(*map(list, zip(*out[start:start + 1000], strict=True)))
-
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, ids, held = [], [], 0
         for batch in batches:
@@ -116,30 +130,37 @@ def repeated_windows(docs: DataFrame, size: int, id: str, text: str) -> DataFram
                 start += len(piece)
                 held += len(h)
                 if held >= FLUSH_WINDOWS:
-                    yield from flush(hashes, ids)
+                    yield from dealt(np.concatenate(hashes), np.concatenate(ids), first_buckets, groups, buckets)
                     hashes, ids, held = [], [], 0
         if held:
-            yield from flush(hashes, ids)
+            yield from dealt(np.concatenate(hashes), np.concatenate(ids), first_buckets, groups, buckets)
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+        rows = [row for batch in batches for row in zip(batch["hashes"].to_pylist(), batch["ids"].to_pylist(), strict=True)]
+        return np.concatenate([unpacked(h).view(np.uint64) for h, _ in rows]), np.concatenate([unpacked(i) for _, i in rows])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        if first["bucket"][0].as_py() <= FOUND:
+            yield from chain([first], batches)
+        else:
+            yield from dealt(*gathered(chain([first], batches)), buckets, 1, buckets)
 
     def later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for batch in batches:
-            for b, h, i in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if b <= FOUND:
-                    yield rows_of([FOUND - b], [h], [i])
-                else:
-                    hashes.append(unpacked(h).view(np.uint64))
-                    ids.append(unpacked(i))
-        later = split_owners(np.concatenate(hashes), np.concatenate(ids))[2:]
-        for part, h, i in repeats_by_part(*later, buckets):
-            yield rows_of([part], [h], [i])
+        first = next(batches)
+        if first["bucket"][0].as_py() <= FOUND:
+            yield from chain([first], batches)
+        else:
+            yield repeats_by_part(*split_owners(*gathered(chain([first], batches)))[2:], buckets)
 
     def per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in zip(batch["hashes"].to_pylist(), batch["ids"].to_pylist(), strict=True)]
-        yield by_document(np.concatenate([unpacked(h).view(np.uint64) for h, _ in rows]),
-                          np.concatenate([unpacked(i) for _, i in rows]))
+        hashes, ids = zip(*((b"".join(batch["hashes"].to_pylist()), b"".join(batch["ids"].to_pylist())) for batch in batches), strict=True)
+        yield by_document(np.frombuffer(b"".join(hashes), np.uint64), np.frombuffer(b"".join(ids), np.int64))
 
-    return (rows.mapInArrow(hashed, packed_rows).groupBy("bucket").applyInArrow(later_copies, packed_rows)
+    by_bucket = rows.mapInArrow(hashed, packed_rows)
+    if groups > 1:
+        by_bucket = by_bucket.groupBy("bucket").applyInArrow(split, packed_rows)
+    return (by_bucket.groupBy("bucket").applyInArrow(later_copies, packed_rows)
             .groupBy("bucket").applyInArrow(per_document, "id long, hashes binary"))
 
 
