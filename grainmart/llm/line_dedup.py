@@ -30,8 +30,10 @@ def remove_repeated_lines(docs: DataFrame, size: int = 3, id: str = "doc_id", te
     windows = (docs.select(F.col(id).alias("id"), same_text.alias("text_hash"), F.explode(line_windows(F.col(text), size)).alias("w"))
                .select("id", "text_hash", "w.h", "w.at"))
     place = F.struct("id", "text_hash", "at")
-    repeated = windows.groupBy("h").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("h", "first")
-    cuts = (windows.join(repeated, "h").where(place > F.col("first"))
+    repeated = (windows.groupBy("h").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+                .select(F.col("h").alias("same"), "first"))
+    # Null-safe, so that both sides get a shuffle of their own: only then can Spark split a passage that very many documents share.
+    cuts = (windows.join(repeated, windows["h"].eqNullSafe(repeated["same"])).where(place > F.col("first"))
             .groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash")).agg(F.collect_set("at").alias("_cuts")))
     left = F.array_join(F.transform(F.filter(
         F.transform(F.split(text, "\n"), lambda line, i: F.struct(line.alias("line"), i.alias("i"))),
