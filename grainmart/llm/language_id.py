@@ -1,10 +1,10 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
 One table of cells holds the Bloom filters of all languages at once: bit l of
-a cell belongs to language l, and a cell has as many 64-bit words as that takes. Looking up an n-gram ANDs its few cells, and the
-bits left are the languages that contain it. A text's language is the one that
-contains the largest share of its n-grams, after taking off the hits that the
-filter's false positives explain.
+a cell belongs to language l, and a cell has as many 64-bit words as that takes.
+Looking up an n-gram ANDs its few cells, and the bits left are the languages
+that contain it. A text's language is the one that contains the largest share of
+its n-grams, after taking off the hits that the filter's false positives explain.
 """
 
 from __future__ import annotations
@@ -99,16 +99,19 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per
           grams_per_language: int = 2000) -> LanguageModel:
     """Learn the most frequent n-grams of each language from labelled texts.
 
-    About ``texts_per_language`` texts of each language are used (a bounded
-    sample, chosen by a hash of the text), and the ``grams_per_language`` most
-    frequent n-grams are kept. Rows whose text or label is null teach nothing.
+    About ``texts_per_language`` different texts of each language are used (a
+    bounded sample, chosen by a hash of the text; copies count once), and the
+    ``grams_per_language`` most frequent n-grams are kept. Rows whose text or
+    label is null teach nothing.
     """
     rows = labelled.select(F.lower(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    counts = (rows.groupBy("lang").agg(F.count("*").alias("count"), F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+              .orderBy(F.desc("count"), "lang").collect())
     if not counts:
         return LanguageModel.of({})
-    share = F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], min(1.0, texts_per_language / r["count"]))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    share = F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], min(1.0, texts_per_language / max(r["texts"], 1)))])
+    sample = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+              .groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.first("text").alias("text")).select("text", "lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -45,7 +45,6 @@ def texts():
 
 @pytest.fixture(scope="module")
 def docs(spark, texts):
-    # The extra column has the name of a result column, to see that it isn't mistaken for it.
     rows = [(i, t, "en", "s", "kept") for i, t in texts.items()]
     return spark.createDataFrame([*rows, (3, texts[3], "en", "s", "kept")], SCHEMA).repartition(5)
 
@@ -77,6 +76,15 @@ def test_substring_dedup(docs, texts, no_docs):
     assert substring_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_small_buckets_find_the_same_windows(docs, monkeypatch):
+    """Many buckets, filled in two shuffles from many small batches, as in a very large corpus."""
+    found = lambda **sizes: {r.id: sorted(r.hashes[k:k + 8] for k in range(0, len(r.hashes), 8))
+                             for r in substring_dedup.repeated_windows(docs, 13, "doc_id", "text", **sizes).collect()}
+    at_once = found()
+    monkeypatch.setattr(substring_dedup, "FLUSH_WINDOWS", 100)
+    assert at_once and found(windows_per_bucket=300, buckets_at_once=7) == at_once
+
+
 @pytest.mark.parametrize("words_at_once", [decontamination.TEST_WORDS_AT_ONCE, 60])
 def test_decontamination(spark, docs, texts, no_docs, words_at_once):
     """The same matches, whether all phrases are searched at once or in many parts."""
@@ -220,6 +228,23 @@ def test_line_dedup(spark, docs, texts, no_docs):
     assert {r.doc_id: r.text for r in left} == {None: "a\nb\nc", 1: "", 2: "\nd"}
 
 
+def test_a_passage_that_all_documents_share_is_split(spark):
+    """Spark must be able to deal one very frequent passage out to several tasks."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k) for k in settings}
+    docs = spark.range(20000).selectExpr("id doc_id", "concat_ws('\n', 'a', 'b', 'c', id, id + 1, id * 7) text").repartition(8)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        left = line_dedup.remove_repeated_lines(docs)
+        assert len([r for r in left.collect() if r.n_lines_removed == 3]) == 19999
+        assert "skew=true" in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_mixing_meets_all_marginals(spark, no_docs):
     rng = random.Random(2)
     rows = [(i, rng.choice(["hot"] * 6 + ["a", "b", None]), rng.choice(["en"] * 4 + ["fr", "de"]), rng.choice(["x", "x", "y"]), rng.randint(0, 90))
@@ -285,6 +310,17 @@ def test_languages(spark, no_docs):
     assert docs.select(language_id.detect(F.col("text"), nothing).alias("f")).where("f.lang <> 'und'").count() == 0
 
 
+def test_a_language_of_copies_is_learned(spark):
+    # Made-up words; nearly all German rows are copies of one text.
+    rng = random.Random(8)
+    rows = [(" ".join(rng.choices("the river and house with which they would".split(), k=12)), "en") for _ in range(300)]
+    rows += [("der fluss und das haus mit welchem sie würden durch", "de")] * 3000
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    for texts in (5, 20, 100):
+        model = language_id.learn(docs, texts_per_language=texts)
+        assert set(model.languages) == {"en", "de"}
+
+
 def test_more_languages_than_bits_of_a_word(spark):
     # Made-up languages, each with words of its own; the last ones have the fewest texts.
     rng = random.Random(6)
