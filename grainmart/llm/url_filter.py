@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from grainmart.llm.url_terms import VOCABULARY
+from grainmart.llm.columns import let
+from grainmart.llm.url_terms import VOCABULARY, Term
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -45,7 +46,7 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return reduce(lambda rest, fit: F.when(fit[0], fit[1]).otherwise(rest), reversed(fits), none)
 
 
-def terms(url: Column, vocabulary: dict[str, float] = VOCABULARY) -> Column:
+def terms(url: Column, vocabulary: dict[str, Term] = VOCABULARY) -> Column:
     """Distinct terms of the vocabulary in a URL, in order of the alphabet; null has none.
 
     A term counts only between characters that are no letters or digits.
@@ -69,7 +70,15 @@ def terms(url: Column, vocabulary: dict[str, float] = VOCABULARY) -> Column:
     return search(url) if vocabulary else F.array().cast("array<string>")
 
 
-def weight(found: Column, vocabulary: dict[str, float] = VOCABULARY) -> Column:
-    """Sum of the found terms' weights. A URL is rejected from 1 on."""
-    weights = F.create_map(*[F.lit(x) for item in vocabulary.items() for x in item])
-    return F.aggregate(found, F.lit(0.0), lambda total, term: total + weights[term])
+def weight(found: Column, vocabulary: dict[str, Term] = VOCABULARY) -> Column:
+    """Weight of the found terms of the heaviest subject; forms of one term count once. A URL is rejected from 1 on."""
+    if not vocabulary:
+        return F.lit(0.0)
+    known = F.create_map(*[x for spelling, term in vocabulary.items() for x in (F.lit(spelling), F.struct(*map(F.lit, term)))])
+
+    def heaviest(distinct: Column) -> Column:
+        sums = [F.aggregate(F.filter(distinct, lambda term: term["col1"] == subject), F.lit(0.0), lambda total, term: total + term["col3"])
+                for subject in sorted({term.subject for term in vocabulary.values()})]
+        return F.array_max(F.array(*sums))
+
+    return F.when(F.size(found) > 0, let(F.array_distinct(F.transform(found, lambda spelling: known[spelling])), heaviest)).otherwise(0.0)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 import time
 
 from pyspark.sql import functions as F
 
 from grainmart.llm import html_text, queries, revisits, url_filter
 from grainmart.llm.url_filter import Rule
+from grainmart.llm.url_terms import VOCABULARY
 
 RULES = [Rule("org", "/", "allow"), Rule("news.org", "/ads/", "block"), Rule("shop.com", "/de", "block")]
 
@@ -23,7 +26,7 @@ def test_hosts_rules_and_terms(spark):
         ("http://shop.com?de", "shop.com", "", None, []),
         ("//news.org/ads/", "", "", None, ["ads"]),
         ("http://a.net/http://news.org/ads/", "a.net", "/http://news.org/ads/", None, ["ads"]),
-        ("http://free-bets.net/winter/casinos", "free-bets.net", "/winter/casinos", None, ["bets", "free"]),
+        ("http://free-bets.net/winter/casinos", "free-bets.net", "/winter/casinos", None, ["bets", "casinos"]),
         ("http://CASINO.net/", "casino.net", "/", None, ["casino"]),
         ("", "", "", None, []), (None, "", "", None, []),
     ]
@@ -44,14 +47,32 @@ def test_unwanted_urls_in_all_languages(spark):
     unwanted = ["http://sexkontakte-heute.de/", "http://a.fr/femmes-nues/1", "http://a.es/chicas_desnudas", "http://nude-adult.com/",
                 "http://sportwetten.a.de/", "http://machines-a-sous.fr/", "http://a.es/apuestas/hoy", "http://slot-jackpot.com/",
                 "http://potenzmittel.a.de/", "http://a.fr/acheter-cannabis", "http://a.es/comprar-marihuana", "http://canadianpharmacy.com/",
-                "http://a.de/kredit-ohne-schufa", "http://a.fr/argent-facile", "http://dinerofacil.es/", "http://a.com/buy_followers",
+                "http://a.de/kredit-ohne-schufa", "http://a.fr/argent-facile", "http://dinerofacil.es/", "http://a.com/buy_followers", "http://casinos.com/",
                 "http://a.de/raubkopien", "http://a.fr/film-streaming-gratuit", "http://a.es/peliculas-gratis", "http://a.com/keygen.exe"]
     harmless = ["http://adult-education.org/", "http://essex.ac.uk/sex-ratio", "http://wetter.de/", "http://a.fr/paris/sport", "http://stadt.de/apotheke",
-                "http://a.es/farmacia", "http://a.org/torrent/linux.iso", "http://free-software.org/", "http://a.com/analysis/cocktails"]
+                "http://a.es/farmacia", "http://a.org/torrent/linux.iso", "http://free-software.org/", "http://a.com/analysis/cocktails",
+                "http://a.com/track/free-bird", "http://a.com/free/adult-education", "http://a.com/slot/slots-overview", "http://a.com/blog/spam-filter",
+                "http://a.com/ford/escort", "http://a.com/poker/pirate-story"]
     df = spark.createDataFrame([(u,) for u in unwanted + harmless], "url string")
     assert [r.url for r in df.where(url_filter.weight(url_filter.terms(F.col("url"))) >= 1).collect()] == unwanted
 
 
+def test_url_weights_by_brute_force(spark):
+    """Random URLs, made up from terms and other words, against a search of every spelling with a regular expression."""
+    rng = random.Random(9)
+    some = rng.sample(sorted(VOCABULARY), 60) + ["slot", "slots", "bet", "ads", "track"]
+    parts = some + ["winter", "a1", "é", "übung", "essex"]
+    urls = ["http://" + "".join(rng.choice(parts) + rng.choice(["-", "/", ".", "_", "", "?"]) for _ in range(rng.randint(1, 6))) for _ in range(400)]
+
+    def expected(url):
+        found = {term for spelling, term in VOCABULARY.items() if re.search(rf"(?<![^\W_]){re.escape(spelling)}(?![^\W_])", url.lower())}
+        return max((sum(t.weight for t in found if t.subject == subject) for subject in {t.subject for t in found}), default=0)
+
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = {r.url: r.w for r in df.select("url", url_filter.weight(url_filter.terms(F.col("url"))).alias("w")).collect()}
+    assert got == {u: expected(u) for u in urls} and len(set(got.values())) > 3
+
+
 PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>x = "<p>no</p>"</script></head><body class="home">
 <header><h1>Site name</h1></header><nav><ul><li><a href="/">Home</a></li><li><a href='/b>c'>More</a></li></ul></nav>
 <div class="cookie-notice">We use cookies.</div><article class="no-sidebar"><h1>A &amp; B</h1><p>First   <b>bo</b>ld
