@@ -10,9 +10,25 @@ from grainmart.llm.columns import let, words
 SENTENCE_END = r"""[.!?:;…。][\s)\]"'»”’]*$"""
 NOISE = r"[#*$%&|<>]+|[!?]{2,}"
 SEPARATORS = r"[|»›•·]"
-NAVIGATION = r"(?i)^\W*(home|menu|log ?in|sign (in|up)|next( page)?|previous( page)?|read more|back to top|share( this)?|search)\W*$"
-BOILERPLATE = (r"(?i)all rights reserved|accept (all )?cookies|cookie policy|privacy policy|terms of (use|service)|enable javascript"
-               r"|licen[sc]ed under|released under the|subscribe to our")
+#: Whole lines that are menu labels, and phrases that mark boilerplate, in English, German, French and Spanish.
+MENU_LABELS = [
+    r"home|menu|log ?in|sign (in|up)|next( page)?|previous( page)?|read more|back to top|share( this)?|search|contact( us)?|about us|site ?map",
+    r"startseite|menü|anmelden|registrieren|weiter(lesen)?|nächste seite|zurück|nach oben|teilen|suchen?|kontakt|impressum|über uns|mehr lesen",
+    r"accueil|connexion|se connecter|s.inscrire|page (suivante|précédente)|suivante?|lire la suite|haut de page|partager|recherche(r)?|plan du site",
+    r"inicio|iniciar sesión|registrarse|(página )?siguiente|anterior|leer más|volver arriba|compartir|buscar|contacto|quiénes somos|mapa del sitio",
+]
+BOILERPLATE_PHRASES = [
+    r"all rights reserved|accept (all )?cookies|cookie policy|privacy policy|terms of (use|service)|enable javascript|licen[sc]ed under"
+    r"|released under the|subscribe to our",
+    r"alle rechte vorbehalten|cookies (akzeptieren|zustimmen)|datenschutzerklärung|nutzungsbedingungen|javascript (aktivieren|einschalten)"
+    r"|newsletter (abonnieren|bestellen)|veröffentlicht unter der",
+    r"tous droits réservés|accepter (tous )?les cookies|politique de (confidentialité|cookies)|conditions (générales )?d.utilisation"
+    r"|activer javascript|abonnez-vous|publié sous (la )?licence",
+    r"todos los derechos reservados|aceptar (todas )?(las )?cookies|política de (privacidad|cookies)|(condiciones|términos) de uso"
+    r"|(activar?|habilitar?|active|habilite) javascript|suscríb[ae](se|te) a|publicado bajo (la )?licencia",
+]
+NAVIGATION = rf"(?iu)^\W*({'|'.join(MENU_LABELS)})\W*$"
+BOILERPLATE = rf"(?iu)\b({'|'.join(BOILERPLATE_PHRASES)})"
 REPEAT_WINDOW = 8
 
 
@@ -55,7 +71,8 @@ def quality(docs: DataFrame, text: str = "text", min_words: int = 20, max_repeat
     ``n_repeat_words``, ``base_failed`` (under ``min_words``, or too many words
     in repeated runs), ``clean_text`` (lines that pass, null for a null text),
     ``lost`` (share of the characters in other lines; 0 for a text without
-    lines) and ``kept``. Null and empty texts have no words, and so fail.
+    lines) and ``kept``. Null and empty texts have no words, and so fail. An
+    input column with one of these names is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))

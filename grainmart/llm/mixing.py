@@ -101,6 +101,7 @@ def mix(docs: DataFrame, targets: dict[str, float | dict[str | None, float]], id
     exponent that the actual shares are raised to: 1 keeps them, 0 makes them
     equal. Null is a value like any other. Documents without tokens are not
     sampled. The choice depends on the id alone, so a rerun makes the same one.
+    Input columns named ``probability`` or ``sampled`` are replaced.
 
     ``budget`` is the part of the tokens to sample, from 0 to 1. Values with fewer
     tokens than their share of it are kept whole, and the others fill the gap.

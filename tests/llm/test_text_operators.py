@@ -195,18 +195,28 @@ def test_quality_figures(docs, texts, no_docs):
 
 def test_line_rules(spark):
     # Made-up lines of each kind.
-    good = ["The river was low that year, and the mill stood still.", "« C'est vrai ? »", "He said: “Come in!”"]
-    bad = ["Home", "News | Sport | Weather | More.", "All rights reserved.", "### buy *** now $$$ here &&& ok.", "no end to this line"]
+    good = ["The river was low that year, and the mill stood still.", "« C'est vrai ? »", "He said: “Come in!”", "Nach oben führte nur ein Weg.", "El siguiente día llovió."]
+    bad = ["Home", "News | Sport | Weather | More.", "All rights reserved.", "### buy *** now $$$ here &&& ok.", "no end to this line",
+           "Über uns.", "» Lire la suite.", "LEER MÁS…", "© Alle Rechte vorbehalten.", "TOUS DROITS RÉSERVÉS.", "Lea nuestra Política de Privacidad."]
     df = spark.createDataFrame([(x,) for x in good + bad], "line string")
     assert {r.line for r in df.where(line_quality.line_passes(F.col("line"))).collect()} == set(good)
     body = "\n".join(good * 4)
-    rows = [(1, body), (2, "\n".join([*good * 3, "Home"])), (3, "\n".join([good[0], *[b + " " + b for b in bad[3:]] * 5]))]
+    rows = [(1, body), (2, "\n".join([*good * 3, "Home"])), (3, "\n".join([good[0], *[b + " " + b for b in bad[3:5]] * 5]))]
     judged = {r.doc_id: r for r in line_quality.quality(spark.createDataFrame(rows, "doc_id long, text string"), max_repeated=1.0).collect()}
     assert judged[1].kept and judged[1].lost == 0 and judged[1].clean_text == body
     assert judged[2].kept and judged[2].clean_text == "\n".join(good * 3)
     assert not judged[3].kept and judged[3].lost > 0.5
 
 
+def test_columns_with_names_of_results_are_replaced(spark):
+    text = " ".join(f"word{i}" for i in range(30)) + "."
+    docs = spark.createDataFrame([(1, text, "x", "y", "z", 5)], "doc_id long, text string, lost string, kept string, probability string, tokens long")
+    judged = line_quality.quality(docs)
+    assert judged.columns.count("lost") == 1 and judged.select("lost", "kept", "probability").first() == (0.0, True, "z")
+    mixed = mixing.mix(docs.withColumn("sampled", F.lit("x")), {"lost": 1.0})
+    assert mixed.columns.count("probability") == 1 and mixed.select("probability", "sampled", "lost").first() == (1.0, True, "x")
+
+
 def test_line_dedup(spark, docs, texts, no_docs):
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
