@@ -27,8 +27,9 @@ BOILERPLATE_PHRASES = [
     r"todos los derechos reservados|aceptar (todas )?(las )?cookies|política de (privacidad|cookies)|(condiciones|términos) de uso"
     r"|(activar?|habilitar?|active|habilite) javascript|suscríb[ae](se|te) a|publicado bajo (la )?licencia",
 ]
-NAVIGATION = rf"(?iu)^\W*({'|'.join(MENU_LABELS)})\W*$"
-BOILERPLATE = rf"(?iu)\b({'|'.join(BOILERPLATE_PHRASES)})"
+# For lines in lower case.
+NAVIGATION = rf"^\W*({'|'.join(MENU_LABELS)})\W*$"
+BOILERPLATE = rf"\b({'|'.join(BOILERPLATE_PHRASES)})"
 REPEAT_WINDOW = 8
 
 
@@ -37,7 +38,8 @@ def line_passes(line: Column) -> Column:
 
     Noise means more than one run of symbols for five words; navigation, three separators or a menu label.
     """
-    return (line.rlike(SENTENCE_END) & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE)
+    plain_text = let(F.lower(line), lambda x: ~x.rlike(NAVIGATION) & ~x.rlike(BOILERPLATE))
+    return (line.rlike(SENTENCE_END) & plain_text
             & (F.regexp_count(line, F.lit(SEPARATORS)) < 3)
             & (5 * F.regexp_count(line, F.lit(NOISE)) <= F.regexp_count(line, F.lit(r"\S+"))))
 
