@@ -17,6 +17,8 @@ TOPICS = {
     "commerce": ["buy", "kaufen", "order", "precio", "preis", "price", "prix", "sale", "shop", "shipping"],
 }
 OTHER_TOPIC = "other"
+#: Up to this many combinations of values, a few dozen megabytes, go to every executor, so that the documents needn't be shuffled.
+BROADCAST_ROWS = 200_000
 
 
 def tokens_and_topic(text: Column, topics: dict[str, list[str]] = TOPICS) -> Column:
@@ -110,6 +112,8 @@ def mix(docs: DataFrame, targets: dict[str, float | dict[str | None, float]], id
     """
     rates = sampling_rates(docs, targets, budget)
     rates = rates.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate(targets)], F.col("probability").alias("_probability"))
+    if rates.count() <= BROADCAST_ROWS:
+        rates = F.broadcast(rates)
     same = [docs[c].eqNullSafe(F.col(f"_{i}")) for i, c in enumerate(targets)]
     chance = F.pmod(F.xxhash64(F.lit("mix"), F.col(id)), F.lit(1 << 52)) / float(1 << 52)
     return (docs.join(rates, reduce(lambda a, b: a & b, same), "left")
