@@ -278,6 +278,15 @@ def test_mixing_meets_all_marginals(spark, no_docs):
     assert none.count() == 0
 
 
+def test_mixing_is_the_same_without_a_broadcast(spark, monkeypatch):
+    docs = spark.range(200).selectExpr("id AS doc_id", "if(id % 3 = 0, null, concat('s', id % 5)) AS source", "id % 7 AS tokens")
+    small = mixing.mix(docs, {"source": 0.5}, budget=0.5)
+    monkeypatch.setattr(mixing, "BROADCAST_ROWS", 0)
+    large = mixing.mix(docs, {"source": 0.5}, budget=0.5)
+    assert sorted(r.doc_id for r in small.where("sampled").collect()) == sorted(r.doc_id for r in large.where("sampled").collect())
+    assert small.count() == large.count() == 200
+
+
 def test_mixing_with_a_tiny_source_keeps_its_budget(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice(["hot"] * 6 + ["a", "b"]), rng.choice(["en"] * 4 + ["fr"]), rng.randint(1, 900)) for i in range(4000)]
