@@ -50,11 +50,39 @@ def test_step_does_not_change_a_median(spark):
         _check_medians(spark, step=step)
 
 
+def test_median_of_a_split_key(spark):
+    for step in (1e-6, 0.01, 0.5, 1e12):
+        _check_medians(spark, step=step, large=20)
+
+
+def _shuffled_rows(df) -> int:
+    """Rows that all shuffles of a result have written."""
+    df.collect()
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        metric = node.metrics().get("shuffleRecordsWritten")
+        below = node.children()
+        return (metric.get().value() if metric.isDefined() else 0) + sum(written(below.apply(i)) for i in range(below.size()))
+    return written(df._jdf.queryExecution().executedPlan())
+
+
+def test_median_shuffles_every_row_once(spark):
+    df = spark.range(20000).selectExpr("id % 100 AS k", "id * 0.5 AS v", "id * 0.25 AS w")
+    keys_per_task = 100 * df.rdd.getNumPartitions()
+    assert 20000 <= _shuffled_rows(exact_quantile_by_key(df, "k", ["v", "w"])) <= 20000 + 2 * keys_per_task
+
+
 def test_exact_p90_interpolates(spark):
     df = spark.createDataFrame([("k", float(x)) for x in [1, 2, 3, 4, 10]], "k string, v double")
     # position 0.9 * 4 = 3.6 -> 4 + 0.6 * (10 - 4)
     assert abs(exact_quantile_by_key(df, "k", ["v"], 0.9).first().v - 7.6) < 1e-9
     assert abs(exact_quantile_by_key(df, "k", ["v"], 0.9, step=100.0).first().v - 7.6) < 1e-9
+    assert abs(exact_quantile_by_key(df, "k", ["v"], 0.9, step=100.0, large=1).first().v - 7.6) < 1e-9
 
 
 def test_payments_by_order_ties_and_nulls(spark):
