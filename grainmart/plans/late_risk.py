@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainmart.functions.stats import ratio
-from grainmart.operators.joins import attach_scalars
+from grainmart.operators.joins import attach_scalars, lookup
 from grainmart.plans.kpis import measured
+from grainmart.sources.store import checkpointed
 
 #: Groups whose late rate among the learning orders is a feature.
 GROUPS = {"of_customer_state": ["customer_state"], "of_seller_state": ["seller_state"], "of_route": ["seller_state", "customer_state"],
@@ -42,24 +43,24 @@ def late_risk_at_purchase(fct: DataFrame, lines: DataFrame, since: str = "2018-0
     could be learned, all get the same probability.
     """
     start = F.lit(since).cast("timestamp_ntz")
-    orders = known_at_purchase(fct, lines)
+    orders = checkpointed(known_at_purchase(fct, lines))  # read for each group of rates, and by the model
     past = orders.where((F.col("purchased_at") < start) & (F.col("delivered_customer_at") < start))
     late = F.count_if("is_late")
-    overall = past.agg(F.coalesce(ratio(late + 1, F.count(F.lit(1)) + 2), F.lit(0.5)).alias("late_share"), *[F.avg(c).alias(f"mean_{c}") for c in NUMBERS])
+    overall = lookup(past.agg(F.coalesce(ratio(late + 1, F.count(F.lit(1)) + 2), F.lit(0.5)).alias("late_share"), *[F.avg(c).alias(f"mean_{c}") for c in NUMBERS]))
 
-    months = attach_scalars(past.groupBy("purchase_month").agg(late.alias("_late"), F.count(F.lit(1)).alias("_n")), overall).select(
-        "purchase_month", ((F.col("_late") + PRIOR_ORDERS * F.col("late_share")) / (F.col("_n") + PRIOR_ORDERS)).alias("month_rate"))
+    months = lookup(attach_scalars(past.groupBy("purchase_month").agg(late.alias("_late"), F.count(F.lit(1)).alias("_n")), overall).select(
+        "purchase_month", ((F.col("_late") + PRIOR_ORDERS * F.col("late_share")) / (F.col("_n") + PRIOR_ORDERS)).alias("month_rate")))
     typical = months.agg(F.median("month_rate").alias("typical_rate"))
+    counts = {name: lookup(past.groupBy(*[F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"_{k}") for k in keys]).agg(
+        late.alias("_late"), F.count(F.lit(1)).alias("_n"))) for name, keys in GROUPS.items()}
 
     def described(rows: DataFrame) -> DataFrame:
         rows = attach_scalars(attach_scalars(rows, overall), typical).join(months, "purchase_month", "left")
         month = F.coalesce("month_rate", "typical_rate", "late_share")
         rows = rows.withColumn("of_month", F.log(month / (1 - month)))
         for name, keys in GROUPS.items():
-            rates = past.groupBy(*[F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"_{k}") for k in keys]).agg(
-                late.alias("_late"), F.count(F.lit(1)).alias("_n"))
             rate = (F.coalesce("_late", F.lit(0)) + PRIOR_ORDERS * F.col("late_share")) / (F.coalesce("_n", F.lit(0)) + PRIOR_ORDERS)
-            rows = (rows.withColumns({f"_{k}": F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys}).join(rates, [f"_{k}" for k in keys], "left")
+            rows = (rows.withColumns({f"_{k}": F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys}).join(counts[name], [f"_{k}" for k in keys], "left")
                     .withColumn(name, F.log(rate / (1 - rate))).drop("_late", "_n", *[f"_{k}" for k in keys]))
         return rows.withColumns({c: F.coalesce(c, f"mean_{c}", F.lit(0.0)) for c in NUMBERS})
 

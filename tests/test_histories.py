@@ -119,3 +119,9 @@ def test_late_risk(spark):
     assert got.keys() == new.keys() and min(p for o, p in got.items() if new[o] == "F") > 2 * max(p for o, p in got.items() if new[o] == "N")
     untaught = late_risk_at_purchase(fct.where(F.col("purchased_at") >= "2018-06-01"), sold).select("late_probability").distinct().collect()
     assert [r[0] for r in untaught] == [0.5]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:  # as with large tables: orders stay where they are when they get the late rates of their groups
+        assert "SortMergeJoin" not in late_risk_at_purchase(fct, sold)._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
