@@ -9,7 +9,7 @@ from grainmart.operators.collapse import collapse_latest, exact_quantile_by_key,
 from grainmart.functions.parse import parse_int, parse_money, parse_time
 from grainmart.operators.audit import profile_columns
 from grainmart.operators.reshape import pivot_top_n
-from grainmart.plans.orders import payments_by_order
+from grainmart.plans.orders import items_by_order, payments_by_order
 from grainmart.sources.export import read_back, write_csv
 
 
@@ -177,3 +177,11 @@ def test_pivot_top_n_ties_and_null_series(spark):
     assert with_null == {("m1", "card"): 6, ("m1", "debit"): 0, ("m1", "other"): 9,
                          ("m2", "card"): 0, ("m2", "debit"): 6, ("m2", "other"): 1,
                          ("m3", "card"): 0, ("m3", "debit"): 0, ("m3", "other"): 2}
+
+
+def test_lines_are_shuffled_once_to_become_orders(spark):
+    items = spark.createDataFrame([], "order_id string, product_id string, seller_id string, item_price decimal(12,2), "
+                                      "freight_value decimal(12,2), shipping_limit_at timestamp_ntz")
+    payments = spark.createDataFrame([], "order_id string, payment_type string, payment_value decimal(12,2), payment_installments int")
+    for orders in (items_by_order(items), payments_by_order(payments)):
+        assert orders._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
