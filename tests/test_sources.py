@@ -1,13 +1,16 @@
-"""CSV files with line breaks inside quoted values, read by many tasks."""
+"""CSV files with line breaks inside quoted values, read by many tasks; tables as a build writes them."""
 
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from grainmart.plans.rejects import rejected_values
 from grainmart.sources.raw import SOURCES, read_source
+from grainmart.sources.store import TableStore
 from tests.test_fixture_pipeline import ROWS
 
 
@@ -54,3 +57,11 @@ def test_rejected_values(spark):
         ("market_orders", "o8", "order_estimated_delivery_date", "", True, 2)}
     assert {r[1:] for r in got if r[0] != "market_orders"} == {
         ("o5", "price", "12,50", False, 1), ("v6", "review_score", "five", False, 2), ("20000", "geolocation_lat", "-23,5", False, 1)}
+
+
+def test_every_task_writes_its_part_of_a_month(spark, tmp_path):
+    """Rows go to the folder of their month without a shuffle, and are well compressed."""
+    rows = spark.range(0, 4, 1, 4).select("id", F.lit("2017-03-01").cast("date").alias("month"))
+    folder, written = TableStore(spark, str(tmp_path)).write("mart", "sales", rows, "month")
+    assert len(list(Path(folder, "month=2017-03-01").glob("*.zstd.parquet"))) == 4
+    assert sorted(r.id for r in written.collect()) == [0, 1, 2, 3]
