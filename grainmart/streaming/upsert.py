@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainmart.sources.raw import path_exists
-from grainmart.sources.store import checkpointed
+from grainmart.sources.store import COMPRESSION, TableStore
 
 BATCH_COLUMN = "_batch"
 MONTH_COLUMN = "_month"
@@ -39,8 +39,8 @@ def semi_join(df: DataFrame, keys: DataFrame, key: str, anti: bool = False) -> D
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Replace the partitions that ``df`` has rows for, and no others."""
-    (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+    """Replace the partitions that ``df`` has rows for, and no others. Every task writes its part of each; no row is shuffled for it."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION).partitionBy(partition).parquet(path))
 
 
 #: Reads the stored rows of a source: all, or those whose key is among the given ones.
@@ -96,21 +96,23 @@ class UpsertTable:
 
     def apply(self, batch: int, rows: dict[str, DataFrame]) -> DataFrame:
         """Upsert one batch of source rows; applying it again changes nothing."""
-        touched = []
+        # What a batch works with is written as tables: a checkpoint would compute every row twice.
+        work, touched = TableStore(self.spark, f"{self.root}/work"), []
         for name, df in rows.items():
             texts = df.select(*[F.col(c).cast("string") for c in self.sources[name].columns], F.lit(batch).cast("bigint").alias(BATCH_COLUMN))
             overwrite_partitions(texts, f"{self.root}/sources/{name}", BATCH_COLUMN)
             stored = self.rows(name).where(F.col(BATCH_COLUMN) == batch)
             touched.append(self.sources[name].touched(stored, self.rows).select(self.key))
-        keys = checkpointed(reduce(DataFrame.unionByName, touched).distinct())
+        _, keys = work.write("batch", "keys", reduce(DataFrame.unionByName, touched).distinct())
         fresh = self.compute(self.rows, keys)
-        fresh = checkpointed(fresh.withColumns({GONE_COLUMN: F.lit(False), MONTH_COLUMN: self.month_of(fresh)}))
+        _, fresh = work.write("batch", "fresh", fresh.withColumns({GONE_COLUMN: F.lit(False), MONTH_COLUMN: self.month_of(fresh)}))
 
         stored = self._stored()
         place = [self.key, MONTH_COLUMN]
-        before = checkpointed(semi_join(stored.where(~F.col(GONE_COLUMN)).select(*place), keys, self.key))
+        _, before = work.write("batch", "before", semi_join(stored.where(~F.col(GONE_COLUMN)).select(*place), keys, self.key))
         months = [r[0] for r in fresh.select(MONTH_COLUMN).union(before.select(MONTH_COLUMN)).distinct().collect()]
         kept = semi_join(stored.where(F.col(MONTH_COLUMN).isin(months) & ~F.col(GONE_COLUMN)), keys, self.key, anti=True)
         left = before.join(fresh.select(*place), place, "left_anti").withColumn(GONE_COLUMN, F.lit(True))
         overwrite_partitions(kept.unionByName(fresh).unionByName(left, allowMissingColumns=True), f"{self.root}/table", MONTH_COLUMN)
+        work.keep_only([])
         return self.current()

@@ -117,3 +117,11 @@ def test_batch_rewrites_only_the_months_it_touches(spark):
         got = {r.k: (r.n, r.month) for r in table.apply(1, batch).collect()}
         assert len(got) == 23 and (got["key1"], got["alone"], got["new"], got[None], got["key7"]) == ((2, 1), (2, 2), (1, 9), (1, 1), (1, 2))
     assert {m for m, files in months().items() if files != before.get(m)} == {"_month=1", "_month=2", "_month=7", "_month=9"}
+
+
+def test_a_batch_is_stored_without_a_shuffle(spark, tmp_path):
+    for batch in (1, 2, 2):
+        rows = spark.range(0, 4, 1, 4).withColumn("batch", F.lit(batch))
+        upsert.overwrite_partitions(rows, str(tmp_path), "batch")
+    assert [len(list(Path(tmp_path, f"batch={batch}").glob("*.parquet"))) for batch in (1, 2)] == [4, 4]
+    assert spark.read.parquet(str(tmp_path)).count() == 8
