@@ -106,9 +106,11 @@ def run_stream(spark: SparkSession, table: UpsertTable, folders: dict[str, str],
         merged = merged.unionByName(s)
 
     def apply(batch: DataFrame, epoch: int) -> None:
+        batch.persist()  # Every source takes its rows from it; the files are read once.
         present = {r[0] for r in batch.select("source").distinct().collect()}
         if present:
             table.apply(epoch, {name: _unwrap(batch, name) for name in folders if name in present})
+        batch.unpersist()
 
     return (merged.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
