@@ -12,8 +12,8 @@ from decimal import Decimal
 import pytest
 
 from grainmart import jobs
-from grainmart.plans import build
-from grainmart.plans.pipeline import pipeline_for
+from grainmart.plans import build, quality
+from grainmart.plans.pipeline import Pipeline, pipeline_for
 from grainmart.sources.export import ReconciliationError
 from grainmart.sources.raw import SOURCES, MissingSourcesError, check_sources
 
@@ -267,3 +267,11 @@ def test_two_builds_agree(spark, folder):
     rows = jobs.rebuild_reproducibility(spark, folder).collect()
     assert len(rows) == 20 and all(r.identical and r.n_rows_first == r.n_rows_second for r in rows)
     assert {r.result_name: r.n_rows_first for r in rows}["fct_orders"] == len(ROWS["market_orders"])
+
+
+def test_facts_are_built_without_writing_the_tables_before_them(spark, folder):
+    direct, layered = Pipeline(spark, folder), Pipeline(spark, folder)
+    build.build_layers(layered, build.LAYERS[:-1])
+    for name in ("fct_orders", "fct_order_items"):
+        assert quality.compare_rows(name, getattr(direct, name)(), getattr(layered, name)()).first().identical
+    assert set(direct.built) == {"stg_geolocation", "fct_orders", "fct_order_items"}
