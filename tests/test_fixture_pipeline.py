@@ -275,3 +275,9 @@ def test_facts_are_built_without_writing_the_tables_before_them(spark, folder):
     for name in ("fct_orders", "fct_order_items"):
         assert quality.compare_rows(name, getattr(direct, name)(), getattr(layered, name)()).first().identical
     assert set(direct.built) == {"stg_geolocation", "fct_orders", "fct_order_items"}
+
+
+def test_definitions_write_only_the_audits_that_they_quote(spark, folder):
+    p = Pipeline(spark, folder)
+    assert dict(build.kpi_builders(p))["kpi_definitions"]().count() == 10
+    assert set(p.built) == {"referential_checks", "business_checks"}
