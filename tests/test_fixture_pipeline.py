@@ -281,3 +281,31 @@ def test_definitions_write_only_the_audits_that_they_quote(spark, folder):
     p = Pipeline(spark, folder)
     assert dict(build.kpi_builders(p))["kpi_definitions"]().count() == 10
     assert set(p.built) == {"referential_checks", "business_checks"}
+
+
+def test_source_rows_are_dealt_out_anew_without_a_shuffle(spark, folder, monkeypatch):
+    p = Pipeline(spark, folder, source_partitions=3)
+    plans, write = [], p.store.write
+
+    def noted(layer, name, df, partition_by=None):
+        plans.append(df._jdf.queryExecution().toString())
+        return write(layer, name, df, partition_by)
+
+    monkeypatch.setattr(p.store, "write", noted)
+    p.ingest_source("market_orders")
+    rows = p.raw("market_orders")
+    assert "Exchange" not in plans[0] and "Repartition" not in plans[0]
+    assert len(rows.inputFiles()) >= 3 and sorted(map(tuple, rows.collect()), key=repr) == sorted(ROWS["market_orders"], key=repr)
+
+
+def test_compared_rows_travel_as_digests_and_differ_by_any_value(spark):
+    def rows(*values):
+        return spark.createDataFrame(values, "a string, b string, x double")
+
+    first = rows(("1", None, 0.5), (None, "1", 0.5), ("", None, 0.5), ("a", "1:b", None), ("a", "a", 0.1), ("a", "a", 0.1))
+    second = rows((None, "1", 0.5), ("1", None, 0.5), (None, "", 0.5), ("a1:", "b", None), ("a", "a", 0.1), ("a ", "a", 0.1))
+    compared = quality.compare_rows("made", first, second)
+    assert tuple(compared.first()) == ("made", 6, 6, 6, False)
+    assert tuple(quality.compare_rows("made", first, first.repartition(3)).first()) == ("made", 6, 6, 0, True)
+    shuffles = [line for line in compared._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all("digest" in line for line in shuffles)
