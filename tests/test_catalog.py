@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from grainmart import jobs
 from grainmart.functions.sql import register
 from grainmart.functions.stats import mean_money, wilson_bounds
-from grainmart.plans import build, kpis
+from grainmart.plans import build, kpis, orders
+from grainmart.plans.pipeline import COLLAPSES, Pipeline
 from tests.test_fixture_pipeline import ROWS, folder
 
 __all__ = ["folder"]  # the marketplace fixture, shared with these tests
@@ -42,6 +43,28 @@ def test_a_kpi_reads_only_the_months_of_the_window(spark, folder):
     assert "purchase_month" in filters and "2017-01-01" in filters
 
 
+def test_order_rows_are_not_shuffled_for_coordinates(spark, folder):
+    """As with large tables: buyers, whose rows are short, travel to the gazetteer."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = Pipeline(spark, folder)
+        fact = orders.fct_orders(*[p.rows(name) for name in ("stg_orders", "stg_customers", *COLLAPSES)], p.stg("stg_geolocation"))
+        plan = fact._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    joins = [line.split("SortMergeJoin [")[1].split("#")[0] for line in plan.splitlines() if "SortMergeJoin [" in line]
+    assert joins.index("customer_id") < joins.index("customer_zip_prefix")  # the plan begins with its last join
+
+
+def test_results_on_categories_share_one_table(spark, folder):
+    p = Pipeline(spark, folder)
+    results = dict(build.kpi_builders(p))
+    for name in ("kpi_category_priority", "kpi_category_late_rate_ci"):
+        plan = results[name]()._jdf.queryExecution().optimizedPlan().toString()
+        assert "order_item_id" not in plan and "n_late_orders" in plan and "kpi_delay_by_category" in p.built
+
+
 def test_wilson_functions_equal_the_column_helpers(spark):
     register(spark)
     df = spark.createDataFrame([(0, 0), (0, 5), (5, 5), (5, 40), (41, 346), (None, 3), (1, None)], "k int, n int")

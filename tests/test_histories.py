@@ -96,6 +96,8 @@ def test_key_audits(spark):
     b = spark.createDataFrame([("x",), ("x",), ("z",), (None,)], "j string")
     found = key_presence([(a, "k"), (b, "j")])
     assert tuple(found.agg(rows_without(0, 1), rows_without(1, 0), keys_without(0, 1), keys_without(1, 0)).first()) == (3, 2, 1, 1)
+    ids = spark.createDataFrame([("0123456789abcdef" * 2,)], "k string")  # an id made up for this test
+    assert len(key_presence([(ids, "k"), (b, "j")]).where("n0 = 1").first().key) == 16
     assert tuple(found.where("false").agg(rows_without(0, 1), keys_without(0, 1)).first()) == (0, 0)
     assert tuple(key_profile(a, [("k", "n"), ("k",)]).first()) == (6, 5, 2) == tuple(key_profile(a, [("k", "n"), ("k",)]).select("rows", "k0", "k1").first())
     assert tuple(key_profile(a, [("k",), ("n",)]).first()) == (6, 2, 2)
